@@ -478,3 +478,99 @@ def approx_distinct_borrowers(spark: SparkSession, root: str, rsd: float = 0.02)
         .groupBy("industry")
         .agg(F.approx_count_distinct("user_id", rsd).alias("borrowers"))
     )
+
+# ---------------------------------------------------------------- profile and quality
+
+NUMERIC_TYPES = ("int", "bigint", "double")
+
+
+def profile_columns(df: DataFrame) -> DataFrame:
+    """Per column: records, nulls, NaNs, distinct non-null values and numeric range.
+
+    One scan fans each row out to (column, value) pairs, with values keyed as
+    exact text (doubles normalised so that 0.0 and -0.0 are one value). The
+    first grouping collapses repeated values map-side; the second summarises
+    each column from its distinct values only.
+    """
+    pairs = []
+    for field in df.schema.fields:
+        c, t = F.col(f"`{field.name}`"), field.dataType.simpleString()
+        if t == "double":
+            key = F.when(c == 0.0, F.lit(0.0)).otherwise(c).cast("string")
+        else:
+            key = c.cast("string")
+        num = c.cast("double") if t in NUMERIC_TYPES else F.lit(None).cast("double")
+        pairs.append(F.struct(F.lit(field.name).alias("column_name"), key.alias("key"), num.alias("num")))
+    fanned = df.select(F.inline(F.array(*pairs)))
+    values = fanned.groupBy("column_name", "key").agg(
+        F.count(F.lit(1)).alias("n"), F.first("num").alias("num")
+    )
+    clean = F.when(~F.isnan("num"), F.col("num"))
+    return values.groupBy("column_name").agg(
+        F.sum("n").alias("records"),
+        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(F.isnan("num"), F.col("n"))), F.lit(0)).alias("nans"),
+        F.count("key").alias("distinct_values"),
+        F.min(clean).alias("min_value"),
+        F.max(clean).alias("max_value"),
+    )
+
+
+def loan_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    return profile_columns(loan_records(spark, root))
+
+
+TEXT_COLUMNS = ("class", "sub_class", "work_type", "employer_type", "industry", "work_year")
+PRINCIPAL_LIMIT = 41000.0
+LATE_DAYS = 180
+MICROS_PER_DAY = 86_400_000_000
+
+
+def quality_rule_counts(loans: DataFrame) -> DataFrame:
+    """rule, records, share for each data-quality rule, every rule listed.
+
+    One grouping by the whole row counts exact repeats; a second, by loan_id
+    over those distinct rows, counts repeated ids. Row rules ride along as
+    counts weighted by each distinct row's multiplicity, so a single final
+    aggregation yields every rule without joins.
+    """
+    tl, label = F.col("total_loan"), F.col("is_default")
+    untrimmed = None
+    for c in TEXT_COLUMNS:
+        hit = F.col(c).rlike(r"^[ \t\n\r]|[ \t\n\r]$")
+        untrimmed = hit if untrimmed is None else (untrimmed | hit)
+    late = (F.unix_micros("received_at") > (F.unix_date("issue_date") + F.lit(LATE_DAYS)).cast("long")
+            * F.lit(MICROS_PER_DAY))
+    flags = {
+        "missing_principal": is_missing(tl),
+        "principal_out_of_range": is_finite(tl) & ((tl < 0) | (tl >= PRINCIPAL_LIMIT)),
+        "missing_label": label.isNull(),
+        "non_binary_label": label.isNotNull() & ~label.isin(0, 1),
+        "unparsed_tenure": F.col("work_year").isNotNull() & ~F.col("work_year").rlike("[0-9]"),
+        "late_arrival": F.coalesce(late, F.lit(False)),
+        "untrimmed_text": F.coalesce(untrimmed, F.lit(False)),
+    }
+    distinct_rows = loans.groupBy(*[F.col(f"`{c}`") for c in loans.columns]).agg(F.count(F.lit(1)).alias("_n"))
+    weighted = {k: F.sum(F.when(v, F.col("_n")).otherwise(F.lit(0))).alias(k) for k, v in flags.items()}
+    per_loan = distinct_rows.groupBy("loan_id").agg(
+        F.sum("_n").alias("_rows"), F.sum(F.col("_n") - 1).alias("_repeats"), *weighted.values()
+    )
+    totals = per_loan.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("all_rows"),
+        F.coalesce(F.sum(F.when(F.col("_rows") > 1, F.col("_rows"))), F.lit(0)).alias("repeated_loan_id"),
+        F.coalesce(F.sum("_repeats"), F.lit(0)).alias("exact_repeat"),
+        *[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in flags],
+    )
+    names = ["repeated_loan_id", "exact_repeat", *flags]
+    rows = totals.select(
+        "all_rows",
+        F.inline(F.array(*[F.struct(F.lit(n).alias("rule"), F.col(n).alias("records")) for n in names])),
+    )
+    return rows.select(
+        "rule", F.col("records").cast("long").alias("records"),
+        F.when(F.col("all_rows") > 0, F.col("records") / F.col("all_rows")).alias("share"),
+    )
+
+
+def loan_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality_rule_counts(loan_records(spark, root))
