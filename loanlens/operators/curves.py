@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col, is_positive
-from loanlens.operators.ordering import running_totals
+from loanlens.operators.ordering import bounds_from, range_bounds_agg, running_totals
 
 
 class MissingClassError(ValueError):
@@ -37,25 +37,33 @@ def score_points(df: DataFrame, score: str, label: str, groups: Sequence[str] =
     )
 
 
-def class_counts(points: DataFrame) -> tuple[int, int]:
-    """(positives, negatives); fails when either class is absent."""
-    row = points.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+def summarize(points: DataFrame) -> tuple[int, int, list[float]]:
+    """(positives, negatives, score range bounds) in one pass; fails when a class is absent."""
+    row = points.agg(
+        F.sum("pos").alias("p"), F.sum("neg").alias("n"), range_bounds_agg("threshold").alias("q")
+    ).first()
     p, n = int(row["p"] or 0), int(row["n"] or 0)
     if p == 0 or n == 0:
         raise MissingClassError(f"both classes are needed: {p} positives, {n} negatives")
+    return p, n, bounds_from(row["q"])
+
+
+def class_counts(points: DataFrame) -> tuple[int, int]:
+    """(positives, negatives); fails when either class is absent."""
+    p, n, _ = summarize(points)
     return p, n
 
 
-def cumulative_points(points: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
+def cumulative_points(points: DataFrame, groups: Sequence[str] = (), bounds=None) -> DataFrame:
     """Adds cum_pos and cum_neg: counts with score >= threshold (per group)."""
-    return running_totals(points, "threshold", ["pos", "neg"], descending=True, groups=groups)
+    return running_totals(points, "threshold", ["pos", "neg"], descending=True, groups=groups, bounds=bounds)
 
 
 def roc_curve(df: DataFrame, score: str, label: str) -> DataFrame:
     """threshold, fpr, tpr: one point per distinct score plus the (null, 0, 0) origin."""
     points = score_points(df, score, label)
-    p, n = class_counts(points)
-    cum = cumulative_points(points)
+    p, n, bounds = summarize(points)
+    cum = cumulative_points(points, bounds=bounds)
     curve = cum.select(
         "threshold",
         (F.col("cum_neg") / F.lit(float(n))).alias("fpr"),
@@ -75,8 +83,8 @@ def _auc_terms(cum: DataFrame) -> F.Column:
 def roc_auc(df: DataFrame, score: str, label: str) -> DataFrame:
     """auc, positives, negatives: the exact trapezoid area under the ROC curve."""
     points = score_points(df, score, label)
-    p, n = class_counts(points)
-    cum = cumulative_points(points)
+    p, n, bounds = summarize(points)
+    cum = cumulative_points(points, bounds=bounds)
     return cum.agg(
         (F.sum(_auc_terms(cum)) / F.lit(2.0 * p * n)).alias("auc"),
     ).select("auc", F.lit(p).cast("long").alias("positives"), F.lit(n).cast("long").alias("negatives"))
@@ -115,8 +123,8 @@ def f_measure_curve(df: DataFrame, score: str, label: str) -> DataFrame:
     over the counts tpc and fpc, so both classes weigh exactly the same.
     """
     points = score_points(df, score, label)
-    p, n = class_counts(points)
-    cum = cumulative_points(points)
+    p, n, bounds = summarize(points)
+    cum = cumulative_points(points, bounds=bounds)
     tpc = F.col("cum_pos").cast("double")
     fpc = F.col("cum_neg").cast("double")
     big_p, big_n = F.lit(float(p)), F.lit(float(n))

@@ -73,11 +73,20 @@ def category_index(df: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     return coded.unionByName(nulls)
 
 
+def dictionary_summary(dictionary: DataFrame, columns=CATEGORY_COLUMNS) -> tuple[dict[str, int], int]:
+    """(code of null and unseen values per column, total dictionary entries), in one pass.
+
+    A column's null code is its number of non-null values.
+    """
+    rows = dictionary.groupBy("column_name").agg(
+        F.count("value").alias("present"), F.count(F.lit(1)).alias("entries")
+    ).collect()
+    sizes = {r["column_name"]: int(r["present"]) for r in rows}
+    return {c: sizes.get(c, 0) for c in columns}, sum(int(r["entries"]) for r in rows)
+
+
 def null_codes(dictionary: DataFrame, columns=CATEGORY_COLUMNS) -> dict[str, int]:
-    """The code of null and unseen values per column: its number of non-null values."""
-    rows = dictionary.where(F.col("value").isNotNull()).groupBy("column_name").count().collect()
-    sizes = {r["column_name"]: int(r["count"]) for r in rows}
-    return {c: sizes.get(c, 0) for c in columns}
+    return dictionary_summary(dictionary, columns)[0]
 
 
 def apply_dictionary(df: DataFrame, dictionary: DataFrame, codes_for_null: dict[str, int],

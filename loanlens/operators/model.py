@@ -28,11 +28,11 @@ from loanlens.operators.features import (
     balance_ratio,
     category_index,
     class_counts,
+    dictionary_summary,
     feature_slots,
     filled_features,
     fit_fill_values,
     labelled,
-    null_codes,
     with_class_weights,
 )
 
@@ -42,8 +42,13 @@ REG_PARAM = 0.3
 ELASTIC_NET = 0.8
 
 
-def dictionary_size(dictionary: DataFrame) -> int:
-    return dictionary.count()
+def spread(df: DataFrame) -> DataFrame:
+    """Rows that the solver passes over many times, on at least one partition per core.
+
+    Large inputs already have more partitions than cores and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 @dataclass
@@ -71,8 +76,7 @@ def prepare(loans: DataFrame, keep: tuple[str, ...] = ("loan_id",)) -> PreparedR
     if p == 0 or p == n:
         raise curves.MissingClassError(f"both classes are needed: {p} positives of {n} labelled rows")
     dictionary = category_index(train).persist(StorageLevel.MEMORY_AND_DISK)
-    size = dictionary_size(dictionary)
-    codes = null_codes(dictionary)
+    codes, size = dictionary_summary(dictionary)
     fills = fit_fill_values(train)
     built = apply_dictionary(filled_features(train, fills), dictionary, codes, size)
     built = with_class_weights(built, balance_ratio(n, p))
@@ -82,7 +86,8 @@ def prepare(loans: DataFrame, keep: tuple[str, ...] = ("loan_id",)) -> PreparedR
         is_positive(LABEL).cast("double").alias("label"),
         "weight",
         F.array(*feature_slots()).alias("features"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     return PreparedRows(rows, dictionary, codes, size, fills, n, p)
 
 

@@ -19,13 +19,21 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKETS = 64
 
 
+def range_bounds_agg(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
+    """An aggregate giving the approximate quantiles that cut ``key`` into ranges."""
+    probs = [i / buckets for i in range(1, max(buckets, 2))]
+    return F.percentile_approx(F.col(key).cast("double"), probs, 10_000)
+
+
+def bounds_from(values) -> list[float]:
+    return sorted({float(v) for v in (values or []) if v is not None})
+
+
 def _range_bounds(df: DataFrame, key: str, buckets: int) -> list[float]:
     if buckets <= 1:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
-    row = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10_000).alias("q")).first()
-    values = row["q"] if row is not None else None
-    return sorted({float(v) for v in (values or []) if v is not None})
+    row = df.agg(range_bounds_agg(key, buckets).alias("q")).first()
+    return bounds_from(row["q"] if row is not None else None)
 
 
 def _range_index(key: str, bounds: Sequence[float]) -> Column:
@@ -46,13 +54,16 @@ def running_totals(
     groups: Sequence[str] = (),
     buckets: int = DEFAULT_BUCKETS,
     prefix: str = "cum_",
+    bounds: Sequence[float] | None = None,
 ) -> DataFrame:
     """Add ``<prefix><value>``: the sum of ``value`` over all rows of the same group up
     to and including this row, in the order key (desc or asc), then ``tiebreak``.
 
     ``key`` must be a non-null number. Group keys may be null (null is a group).
+    ``bounds`` may carry range bounds already computed with :func:`range_bounds_agg`.
     """
-    bounds = _range_bounds(df, key, buckets)
+    if bounds is None:
+        bounds = _range_bounds(df, key, buckets)
     ranged = df.withColumn("_range", _range_index(key, bounds))
     key_order = F.desc(key) if descending else F.asc(key)
     within = (

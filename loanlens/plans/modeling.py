@@ -127,8 +127,7 @@ def feature_vector(spark: SparkSession, root: str) -> DataFrame:
     loans = loan_records(spark, root)
     train = feats.labelled(loans)
     dictionary = feats.category_index(train)
-    size = dictionary.count()
-    codes = feats.null_codes(dictionary)
+    codes, size = feats.dictionary_summary(dictionary)
     fills = feats.fit_fill_values(train)
     built = feats.apply_dictionary(feats.filled_features(train, fills), dictionary, codes, size)
     return built.select("loan_id", LABEL, F.array(*feats.feature_slots()).alias("features"))
