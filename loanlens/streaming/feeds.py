@@ -40,6 +40,10 @@ from loanlens.sources.tables import (
 HISTOGRAM_WIDTH = 1000
 # Months close once the newest issue month seen is this far past them.
 ISSUE_MONTH_WATERMARK = "62 days"
+PENDING_SCHEMA = "file_name string, line_no bigint, value string"
+HEADER_TABLE_SCHEMA = (
+    "_h_file string, header_text string, header_fields array<string>, header_count int, batch_id long"
+)
 
 
 # ---------------------------------------------------------------- sources and sinks
@@ -247,25 +251,62 @@ def streaming_default_scoring(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- loading export lines
 
 
-def csv_ingest_batch(headers_table: str, loans_table: str, quarantine_table: str) -> Callable[[DataFrame, int], None]:
+def _batch_folders(spark: SparkSession, path: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append(int(name.split("=", 1)[1]))
+    return sorted(found)
+
+
+def _held_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The complete set of held lines as it stood after the latest batch before ``batch_id``."""
+    earlier = [b for b in _batch_folders(spark, path) if b < batch_id]
+    if not earlier:
+        return spark.createDataFrame([], PENDING_SCHEMA)
+    return spark.read.schema(PENDING_SCHEMA).parquet(f"{path}/batch_id={earlier[-1]}")
+
+
+def _write_held(lines: DataFrame, batch_id: int, path: str) -> None:
+    """Write the full set of held lines after a batch, even when empty."""
+    lines.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+
+def csv_ingest_batch(headers_table: str, loans_table: str, quarantine_table: str,
+                     pending_table: str) -> Callable[[DataFrame, int], None]:
     """The per-batch step: remember headers, then bind and load or quarantine lines.
 
-    A file's header may arrive in an earlier batch than its data lines: headers
-    are kept in their own table, and every batch binds against all headers
-    seen so far, including its own.
+    Headers are kept in their own table and every batch binds against all
+    headers seen so far, including its own. Lines whose file header has not
+    arrived yet are held in a pending table and bound in the batch that brings
+    the header. Every write replaces only the batch's own partition, so a
+    re-run batch gives the same tables.
     """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = ingest.parse_lines(batch).persist()
+        held = _held_before(spark, pending_table, batch_id)
+        lines = batch.select("file_name", "line_no", "value").unionByName(held)
+        parsed = ingest.parse_lines(lines).persist()
         try:
             write_batch_partition(ingest.file_headers(parsed), batch_id, headers_table)
-            headers = spark.read.parquet(headers_table).drop("batch_id").dropDuplicates(["_h_file"])
+            headers = (
+                spark.read.schema(HEADER_TABLE_SCHEMA).parquet(headers_table)
+                .drop("batch_id").dropDuplicates(["_h_file"])
+            )
             kinds = ingest.classify(parsed, ingest.sized_for_broadcast(headers, ingest.BROADCAST_HEADER_ROWS))
-            rows = ingest.bind_fields(kinds.where(F.col("kind") == "loaded"))
-            rejected = kinds.where(F.col("kind") == "rejected").select("file_name", "line_no", "value")
+            waiting = F.col("header_text").isNull()
+            rows = ingest.bind_fields(kinds.where(~waiting & (F.col("kind") == "loaded")))
+            rejected = kinds.where(~waiting & (F.col("kind") == "rejected")).select("file_name", "line_no", "value")
             write_batch_partition(rows, batch_id, loans_table)
             write_batch_partition(rejected, batch_id, quarantine_table)
+            _write_held(kinds.where(waiting).select("file_name", "line_no", "value"), batch_id, pending_table)
         finally:
             parsed.unpersist()
 
@@ -277,7 +318,8 @@ def run_csv_ingest(spark: SparkSession, source: str, base: str, checkpoint: str,
     stream = stream_parquet(spark, source, files_per_trigger)
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(csv_ingest_batch(f"{base}/headers", f"{base}/loans", f"{base}/quarantine"))
+        .foreachBatch(csv_ingest_batch(f"{base}/headers", f"{base}/loans", f"{base}/quarantine",
+                                       f"{base}/pending"))
         .trigger(availableNow=True)
         .start()
     )
