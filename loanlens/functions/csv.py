@@ -51,6 +51,8 @@ def parse_field(text: Column, spark_type: str) -> Column:
         return F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), text.try_cast(spark_type))
     if spark_type == "double":
         return text.try_cast("double")
+    if spark_type == "timestamp":
+        return text.try_cast("timestamp")
     if spark_type == "date":
         return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
     raise ValueError(f"unsupported column type {spark_type}")

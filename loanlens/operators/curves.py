@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col, is_positive
 from loanlens.operators.ordering import bounds_from, range_bounds_agg, running_totals
+from loanlens.session import materialize
 
 
 class MissingClassError(ValueError):
@@ -30,11 +31,14 @@ def usable_rows(df: DataFrame, score: str, label: str) -> DataFrame:
 
 def score_points(df: DataFrame, score: str, label: str, groups: Sequence[str] = ()) -> DataFrame:
     """One row per (group, distinct score): pos and neg row counts."""
-    return (
-        usable_rows(df, score, label)
-        .groupBy(*groups, F.col(score).cast("double").alias("threshold"))
-        .agg(F.count_if(is_positive(label)).alias("pos"), F.count_if(~is_positive(label)).alias("neg"))
+    rows = usable_rows(df, score, label).select(
+        *groups, F.col(score).cast("double").alias("threshold"), is_positive(label).alias("_positive")
     )
+    points = rows.groupBy(*groups, "threshold").agg(
+        F.count_if(F.col("_positive")).alias("pos"), F.count_if(~F.col("_positive")).alias("neg")
+    )
+    # One row per distinct score: small, and read by several passes below.
+    return materialize(points)
 
 
 def summarize(points: DataFrame) -> tuple[int, int, list[float]]:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import first_digit_run, float32, is_missing, is_positive, uniform_hash
 from loanlens.operators.ordering import positions
+from loanlens.session import materialize
 
 # The model's numeric inputs, in vector order.
 NUMERIC_FEATURES = (
@@ -62,9 +63,11 @@ def category_counts(df: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
 def category_index(df: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     """column_name, value, loans, code: codes 0.. by loans descending, then value in
     code-point order; null gets the number of non-null values of its column."""
-    counts = category_counts(df, columns)
+    # One row per distinct value, read by the three branches below: computed once.
+    counts = materialize(category_counts(df, columns))
     present = counts.where(F.col("value").isNotNull())
-    coded = positions(present, "loans", descending=True, tiebreak=[F.asc("value")], groups=["column_name"])
+    coded = positions(present, "loans", descending=True, tiebreak=[F.asc("value")], groups=["column_name"],
+                      materialized=True)
     coded = coded.select("column_name", "value", "loans", (F.col("position") - 1).cast("int").alias("code"))
     sizes = present.groupBy("column_name").agg(F.count(F.lit(1)).cast("int").alias("code"))
     nulls = counts.where(F.col("value").isNull()).join(sizes, "column_name", "left").select(

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loanlens.session import materialize
+
 DEFAULT_BUCKETS = 64
 
 
@@ -55,13 +57,18 @@ def running_totals(
     buckets: int = DEFAULT_BUCKETS,
     prefix: str = "cum_",
     bounds: Sequence[float] | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """Add ``<prefix><value>``: the sum of ``value`` over all rows of the same group up
     to and including this row, in the order key (desc or asc), then ``tiebreak``.
 
     ``key`` must be a non-null number. Group keys may be null (null is a group).
-    ``bounds`` may carry range bounds already computed with :func:`range_bounds_agg`.
+    ``bounds`` may carry range bounds already computed with :func:`range_bounds_agg`;
+    the caller then passes rows that are already materialized.
     """
+    if not materialized and bounds is None:
+        # The rows feed the bounds pass and both branches below: read them once.
+        df = materialize(df)
     if bounds is None:
         bounds = _range_bounds(df, key, buckets)
     ranged = df.withColumn("_range", _range_index(key, bounds))
@@ -103,6 +110,7 @@ def positions(
     groups: Sequence[str] = (),
     name: str = "position",
     buckets: int = DEFAULT_BUCKETS,
+    materialized: bool = False,
 ) -> DataFrame:
     """1-based positions without gaps in the order (key, tiebreak), per group.
 
@@ -111,6 +119,7 @@ def positions(
     """
     ones = df.withColumn("_one", F.lit(1))
     ranked = running_totals(
-        ones, key, ["_one"], descending=descending, tiebreak=tiebreak, groups=groups, buckets=buckets, prefix="_pos"
+        ones, key, ["_one"], descending=descending, tiebreak=tiebreak, groups=groups, buckets=buckets,
+        prefix="_pos", materialized=materialized,
     )
     return ranked.withColumn(name, F.col("_pos_one").cast("int")).drop("_one", "_pos_one")

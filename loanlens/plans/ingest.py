@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import bucket_lower, is_finite
 from loanlens.functions.csv import parse_field, split_fields, strip_carriage_return
-from loanlens.sources.tables import loan_csv_lines
+from loanlens.session import fresh_folder
+from loanlens.sources.loan_csv import cast_by_name, read_csv_text
+from loanlens.sources.sinks import NULL_TEXT, write_header_csv
+from loanlens.sources.tables import loan_csv_lines, loan_records
 
 # Typed columns of a loaded loan row, in output order, with their Spark types.
 LOAN_COLUMNS = (
@@ -146,3 +149,13 @@ def positional_amount_histogram(lines: DataFrame, field: int = AMOUNT_FIELD, wid
 
 def csv_amount_histogram(spark: SparkSession, root: str) -> DataFrame:
     return positional_amount_histogram(loan_csv_lines(spark, root))
+
+
+def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Export loan_records as header CSV to a fresh folder in shared storage and load it
+    back, binding columns by header name and casting each by its table type."""
+    loans = loan_records(spark, root)
+    folder = fresh_folder(spark, "loan_records_csv")
+    write_header_csv(loans, folder)
+    types = {f.name: f.dataType.simpleString() for f in loans.schema.fields}
+    return cast_by_name(read_csv_text(spark, folder, null_text=NULL_TEXT), types).select(*loans.columns)

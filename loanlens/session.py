@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def storage_root(spark: SparkSession) -> str:
@@ -33,6 +33,17 @@ def storage_root(spark: SparkSession) -> str:
     )
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it from there.
+
+    Used for small aggregated tables that several branches of a plan read: the
+    input behind them is scanned once, and the lineage is cut, so a lost
+    executor does not send the job back to the source.
+    """
+    storage_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the shared storage root."""
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

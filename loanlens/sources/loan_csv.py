@@ -14,10 +14,16 @@ from pyspark.sql import functions as F
 from loanlens.functions.csv import parse_field
 
 
-def read_csv_text(spark: SparkSession, path: str, header: bool = True, multiline: bool = False) -> DataFrame:
-    """All columns as strings; quoted commas kept and doubled quotes unescaped."""
+def read_csv_text(spark: SparkSession, path: str, header: bool = True, multiline: bool = False,
+                  null_text: str = "") -> DataFrame:
+    """All columns as strings; quoted commas kept and doubled quotes unescaped.
+
+    ``null_text`` is the spelling of a missing value; with the default, empty
+    fields are null.
+    """
     return (
         spark.read.option("header", str(header).lower())
+        .option("nullValue", null_text)
         .option("escape", '"')
         .option("multiLine", str(multiline).lower())
         .option("ignoreLeadingWhiteSpace", "false")

@@ -43,6 +43,26 @@ def write_headerless_csv(df: DataFrame, path: str, order: Sequence[Column] = ())
     )
 
 
+# Timestamps keep their microseconds and offset in text form.
+TIMESTAMP_TEXT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+# Null as written in exports, so that an empty text stays distinct from a missing one.
+NULL_TEXT = "\\N"
+
+
+def write_header_csv(df: DataFrame, path: str, null_text: str = NULL_TEXT) -> None:
+    """CSV with a header line, text written exactly and timestamps to the microsecond."""
+    (
+        df.write.mode("errorifexists")
+        .option("header", "true")
+        .option("nullValue", null_text)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", "false")
+        .option("ignoreTrailingWhiteSpace", "false")
+        .option("timestampFormat", TIMESTAMP_TEXT)
+        .csv(path)
+    )
+
+
 def read_headerless_csv(spark, path: str, schema: str) -> DataFrame:
     """Read back what :func:`write_headerless_csv` wrote."""
     return (

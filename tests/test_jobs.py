@@ -89,3 +89,11 @@ def test_upsert_outcomes_versions(spark, sf001, scratch):
     got = sorted(map(tuple, jobs.read_outcome_table(spark, table).collect()))
     want = sorted(map(tuple, modeling.current_outcomes(spark, sf001).collect()))
     assert got == want
+
+
+def test_csv_round_trip_is_exact(spark, odd):
+    back = ingest.csv_round_trip(spark, odd)
+    original = spark.read.parquet(f"{odd}/loan_records.parquet")
+    assert back.schema == original.schema
+    assert back.count() == original.count()
+    assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
