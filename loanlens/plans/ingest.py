@@ -52,12 +52,20 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 def file_headers(parsed: DataFrame) -> DataFrame:
-    """One row per file: its line 1 as text, as fields and its field count."""
+    """One row per file: its line 1 as text, as fields, its field count, and the
+    0-based field position of each loan column (-1 when the header lacks it).
+
+    Positions are resolved here, once per file, so binding a data line is plain
+    array access."""
+    positions = F.array(*[
+        (F.array_position("fields", F.lit(name)) - 1).cast("int") for name, _ in LOAN_COLUMNS
+    ])
     return parsed.where(F.col("line_no") == 1).select(
         F.col("file_name").alias("_h_file"),
         F.col("text").alias("header_text"),
         F.col("fields").alias("header_fields"),
         F.col("n_fields").alias("header_count"),
+        positions.alias("header_positions"),
     )
 
 
@@ -88,9 +96,8 @@ def classified_lines(lines: DataFrame) -> DataFrame:
 def bind_fields(loaded: DataFrame) -> DataFrame:
     """Typed loan rows: each column takes the field its file's header names, or null."""
     cols = []
-    for name, spark_type in LOAN_COLUMNS:
-        position = F.array_position("header_fields", F.lit(name)).cast("int")
-        text = F.get(F.col("fields"), position - 1)
+    for i, (name, spark_type) in enumerate(LOAN_COLUMNS):
+        text = F.get(F.col("fields"), F.col("header_positions")[i])
         cols.append(parse_field(text, spark_type).alias(name))
     return loaded.select("file_name", "line_no", *cols)
 

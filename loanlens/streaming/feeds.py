@@ -42,7 +42,8 @@ HISTOGRAM_WIDTH = 1000
 ISSUE_MONTH_WATERMARK = "62 days"
 PENDING_SCHEMA = "file_name string, line_no bigint, value string"
 HEADER_TABLE_SCHEMA = (
-    "_h_file string, header_text string, header_fields array<string>, header_count int, batch_id long"
+    "_h_file string, header_text string, header_fields array<string>, header_count int, "
+    "header_positions array<int>, batch_id long"
 )
 
 
