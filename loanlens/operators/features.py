@@ -64,7 +64,11 @@ def category_index(df: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame:
     """column_name, value, loans, code: codes 0.. by loans descending, then value in
     code-point order; null gets the number of non-null values of its column."""
     # One row per distinct value, read by the three branches below: computed once.
-    counts = materialize(category_counts(df, columns))
+    return index_counts(materialize(category_counts(df, columns)))
+
+
+def index_counts(counts: DataFrame) -> DataFrame:
+    """Dictionary codes from materialized (column_name, value, loans) counts."""
     present = counts.where(F.col("value").isNotNull())
     coded = positions(present, "loans", descending=True, tiebreak=[F.asc("value")], groups=["column_name"],
                       materialized=True)
@@ -121,6 +125,11 @@ def mode_impute(df: DataFrame, columns=FILLED_COLUMNS) -> DataFrame:
     """
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), float32(filled_source(c)).alias("value")) for c in columns])
     counts = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return modes_of_counts(counts)
+
+
+def modes_of_counts(counts: DataFrame) -> DataFrame:
+    """column_name, fill_value, missing from (column_name, value, n) value counts."""
     missing = is_missing("value")
     best = F.max(F.when(~missing, F.struct(F.col("n").alias("n"), (-F.col("value")).alias("neg"))))
     agg = counts.groupBy("column_name").agg(
@@ -130,13 +139,60 @@ def mode_impute(df: DataFrame, columns=FILLED_COLUMNS) -> DataFrame:
 
 
 def fit_fill_values(df: DataFrame, columns=FILLED_COLUMNS) -> dict[str, float]:
-    rows = {r["column_name"]: r["fill_value"] for r in mode_impute(df, columns).collect()}
+    return fills_from_modes(mode_impute(df, columns), columns)
+
+
+def fills_from_modes(modes: DataFrame, columns=FILLED_COLUMNS) -> dict[str, float]:
+    """The fill values as numbers; fails when a column has no usable value."""
+    rows = {r["column_name"]: r["fill_value"] for r in modes.collect()}
     empty = [c for c in columns if rows.get(c) is None]
     if empty:
         raise NoValueError(f"no value to fill with in column(s) {', '.join(empty)}")
     return {c: float(rows[c]) for c in columns}
 
 
+# ---------------------------------------------------------------- all fitted state in one scan
+
+_LABEL_KEY = "__label__"
+
+
+def fitting_counts(df: DataFrame) -> DataFrame:
+    """column_name, text, num, n: value counts of the category columns (text), the
+    32-bit-rounded fill columns (num) and the label, from a single scan.
+
+    The result has one row per distinct value, bounded by the columns' value
+    domains rather than by the number of rows.
+    """
+    pairs = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("text"),
+                      F.lit(None).cast("double").alias("num")) for c in CATEGORY_COLUMNS]
+    pairs += [F.struct(F.lit(c).alias("column_name"), F.lit(None).cast("string").alias("text"),
+                       float32(filled_source(c)).alias("num")) for c in FILLED_COLUMNS]
+    pairs.append(F.struct(F.lit(_LABEL_KEY).alias("column_name"), F.col(LABEL).cast("string").alias("text"),
+                          F.lit(None).cast("double").alias("num")))
+    return df.select(F.inline(F.array(*pairs))).groupBy("column_name", "text", "num").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+
+
+def fitted_state(df: DataFrame):
+    """(n, positives, dictionary, fill values) of labelled rows, scanning them once."""
+    counts = materialize(fitting_counts(df))
+    labels = counts.where(F.col("column_name") == _LABEL_KEY).agg(
+        F.sum(F.when(F.col("text").isNotNull(), F.col("n"))).alias("n"),
+        F.sum(F.when(F.col("text") == "1", F.col("n"))).alias("p"),
+    ).first()
+    n, p = int(labels["n"] or 0), int(labels["p"] or 0)
+    categories = counts.where(F.col("column_name").isin(*CATEGORY_COLUMNS)).select(
+        "column_name", F.col("text").alias("value"), F.col("n").alias("loans")
+    )
+    dictionary = index_counts(categories)
+    numbers = counts.where(F.col("column_name").isin(*FILLED_COLUMNS)).select(
+        "column_name", F.col("num").alias("value"), "n"
+    )
+    fills = fills_from_modes(modes_of_counts(numbers))
+    return n, p, dictionary, fills
+
+
 # ---------------------------------------------------------------- class weights
 
 

@@ -26,17 +26,15 @@ from loanlens.operators.features import (
     LABEL,
     apply_dictionary,
     balance_ratio,
-    category_index,
-    class_counts,
     dictionary_summary,
     feature_slots,
     filled_features,
-    fit_fill_values,
+    fitted_state,
     labelled,
     with_class_weights,
 )
 
-# The reference settings: 10 iterations, penalty 0.3, elastic-net mixing 0.8.
+# Default settings: 10 iterations, penalty 0.3, elastic-net mixing 0.8.
 MAX_ITER = 10
 REG_PARAM = 0.3
 ELASTIC_NET = 0.8
@@ -72,12 +70,11 @@ class PreparedRows:
 def prepare(loans: DataFrame, keep: tuple[str, ...] = ("loan_id",)) -> PreparedRows:
     """Fit dictionaries and fill values on the labelled rows and build their inputs."""
     train = labelled(loans)
-    n, p = class_counts(train)
+    n, p, dictionary, fills = fitted_state(train)
     if p == 0 or p == n:
         raise curves.MissingClassError(f"both classes are needed: {p} positives of {n} labelled rows")
-    dictionary = category_index(train).persist(StorageLevel.MEMORY_AND_DISK)
+    dictionary = dictionary.persist(StorageLevel.MEMORY_AND_DISK)
     codes, size = dictionary_summary(dictionary)
-    fills = fit_fill_values(train)
     built = apply_dictionary(filled_features(train, fills), dictionary, codes, size)
     built = with_class_weights(built, balance_ratio(n, p))
     rows = built.select(

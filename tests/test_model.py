@@ -39,7 +39,7 @@ def _objective(model, prepared, reg, mix=0.8):
     return loss + reg * (mix * np.sum(np.abs(std_beta)) + (1 - mix) / 2 * np.sum(std_beta ** 2))
 
 
-def test_reference_penalty_zeroes_the_model(fitted):
+def test_default_penalty_zeroes_the_model(fitted):
     model, _, prepared = fitted
     assert model.nonzero_coefficients() == 0
     assert model.objective_history[0] == pytest.approx(LN2, abs=1e-9)
