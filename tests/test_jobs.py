@@ -97,3 +97,42 @@ def test_csv_round_trip_is_exact(spark, odd):
     assert back.schema == original.schema
     assert back.count() == original.count()
     assert back.exceptAll(original).count() == 0 and original.exceptAll(back).count() == 0
+
+
+def test_ingest_job_writes_rows_and_quarantine(spark, odd, scratch):
+    loans, quarantine = os.path.join(scratch, "loans"), os.path.join(scratch, "quarantine")
+    jobs.loan_csv_ingest_job(spark, f"{odd}/loan_csv_lines.parquet", loans, quarantine)
+    audit = ingest.csv_file_audit(spark, odd).collect()
+    assert spark.read.parquet(loans).count() == sum(r.loaded for r in audit)
+    assert spark.read.parquet(quarantine).count() == sum(r.rejected for r in audit)
+    assert spark.read.parquet(quarantine).columns == ["file_name", "line_no", "value"]
+
+
+def test_scoring_job_keeps_the_fitted_model(spark, sf0001, scratch):
+    scores, model_dir = os.path.join(scratch, "scores"), os.path.join(scratch, "model")
+    model = jobs.default_scoring_job(spark, f"{sf0001}/loan_records.parquet",
+                                     f"{sf0001}/loan_applications.parquet", scores, model_dir)
+    again = os.path.join(scratch, "again")
+    jobs.score_with_saved_model(spark, model_dir, f"{sf0001}/loan_applications.parquet", again)
+    a = sorted(map(tuple, spark.read.parquet(scores).collect()))
+    b = sorted(map(tuple, spark.read.parquet(again).collect()))
+    assert a == b and len(a) == spark.read.parquet(f"{sf0001}/loan_applications.parquet").count()
+    assert model.threshold is not None
+
+
+def test_model_job_reports(spark, sf0001):
+    report = jobs.default_model_job(spark, f"{sf0001}/loan_records.parquet")
+    assert report.coefficients.count() == 27
+    assert report.objective_history.count() == len(report.model.objective_history) >= 1
+    roc = report.roc.where("threshold IS NOT NULL").orderBy("threshold").first()
+    assert (roc.fpr, roc.tpr) == (1.0, 1.0)
+    assert 0.0 <= report.auc <= 1.0
+
+
+def test_command_line(spark, sf0001, scratch):
+    from loanlens.__main__ import main
+
+    out = os.path.join(scratch, "cli_ranking")
+    assert main(["industry_ranking", f"{sf0001}/loan_records.parquet", out]) == 0
+    assert len(_lines(out)) == reports.industry_ranking(spark, sf0001).count()
+    assert main(["no_such_job", "x"]) == 2
