@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import TOKEN_SEPARATORS, bucket_lower, col, is_finite
 from loanlens.operators.ordering import positions
+from loanlens.session import materialize
 
 
 def value_counts(df: DataFrame, keys: Sequence[str | Column], name: str = "loans") -> DataFrame:
@@ -26,10 +27,16 @@ def rank_by_count(
 def shares(counts: DataFrame, count: str = "loans", within: Sequence[str] = (), name: str = "fraction") -> DataFrame:
     """Each group's count over the total count (of its ``within`` parent group).
 
-    The window runs over the grouped counts, one row per group, not over raw rows.
+    Within parent groups a window partitioned by the parent sums the grouped
+    counts. For shares of the whole table the grouped counts are materialized
+    once and their total is read as a number, so no window or join spans all
+    groups.
     """
-    total = F.sum(count).over(Window.partitionBy(*within))
-    return counts.withColumn(name, F.col(count) / total)
+    if within:
+        return counts.withColumn(name, F.col(count) / F.sum(count).over(Window.partitionBy(*within)))
+    grouped = materialize(counts)
+    total = grouped.agg(F.sum(count)).first()[0]
+    return grouped.withColumn(name, F.col(count) / F.lit(float(total)) if total else F.lit(None).cast("double"))
 
 
 def histogram(df: DataFrame, value: str | Column, width: int = 1000, keys: Sequence[str] = (), name: str = "loans") -> DataFrame:
