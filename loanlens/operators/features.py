@@ -175,7 +175,10 @@ def fitting_counts(df: DataFrame) -> DataFrame:
 
 
 def fitted_state(df: DataFrame):
-    """(n, positives, dictionary, fill values) of labelled rows, scanning them once."""
+    """(labelled rows, positives, dictionary, fill values) of ``df``, in one scan.
+
+    Dictionaries and fill values count every row; the class counts count the
+    labelled ones."""
     counts = materialize(fitting_counts(df))
     labels = counts.where(F.col("column_name") == _LABEL_KEY).agg(
         F.sum(F.when(F.col("text").isNotNull(), F.col("n"))).alias("n"),

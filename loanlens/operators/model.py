@@ -68,9 +68,10 @@ class PreparedRows:
 
 
 def prepare(loans: DataFrame, keep: tuple[str, ...] = ("loan_id",)) -> PreparedRows:
-    """Fit dictionaries and fill values on the labelled rows and build their inputs."""
+    """Fit dictionaries and fill values on every row of ``loans`` and build the
+    inputs, label and class weight of its labelled rows."""
     train = labelled(loans)
-    n, p, dictionary, fills = fitted_state(train)
+    n, p, dictionary, fills = fitted_state(loans)
     if p == 0 or p == n:
         raise curves.MissingClassError(f"both classes are needed: {p} positives of {n} labelled rows")
     dictionary = dictionary.persist(StorageLevel.MEMORY_AND_DISK)
@@ -206,7 +207,8 @@ def choose_threshold(model: DefaultRiskModel, prepared: PreparedRows) -> tuple[f
 
 
 def fit_default_model(loans: DataFrame, reg_param: float = REG_PARAM, keep_prepared: bool = False):
-    """Fit on the labelled rows of ``loans`` and set the best-F threshold.
+    """Fit on ``loans`` (dictionaries and fill values from all its rows, the solver on
+    its labelled rows) and set the best-F threshold.
 
     Returns the model, or (model, prepared rows) when ``keep_prepared``; the caller
     then releases the prepared rows.

@@ -40,6 +40,7 @@ QUARANTINE_SCHEMA = "file_name string, line_no bigint, value string"
 # Header tables up to this many files are broadcast to the line tasks.
 BROADCAST_HEADER_ROWS = 1_000_000
 AMOUNT_FIELD = 2
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 HISTOGRAM_WIDTH = 1000
 
 
@@ -144,7 +145,8 @@ def positional_amount_histogram(lines: DataFrame, field: int = AMOUNT_FIELD, wid
     usable = parsed.where((F.col("text") != "") & (F.size("fields") > field) & amount_text.isNotNull())
     if header_values:
         usable = usable.where(~amount_text.isin(header_values))
-    amount = amount_text.try_cast("double")
+    # A finite decimal number: digits with an optional fraction, nothing else.
+    amount = F.when(amount_text.rlike(DECIMAL_TEXT), amount_text.try_cast("double"))
     usable = usable.withColumn("_amount", amount).where(is_finite("_amount"))
     lo = bucket_lower("_amount", width)
     return (

@@ -15,6 +15,7 @@ from loanlens.functions.columns import is_positive, uniform_hash
 from loanlens.operators import curves
 from loanlens.operators import features as feats
 from loanlens.operators import model as mdl
+from loanlens.session import materialize
 from loanlens.sources.tables import application_outcomes, loan_applications, loan_records
 
 SCORE = "interest"
@@ -108,8 +109,10 @@ FROM counts
 
 
 def mode_impute(spark: SparkSession, root: str) -> DataFrame:
-    result = feats.mode_impute(loan_records(spark, root))
-    return result
+    """Fill values; fails when a column has no usable value at all."""
+    modes = materialize(feats.mode_impute(loan_records(spark, root)))
+    feats.fills_from_modes(modes)
+    return modes
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -124,11 +127,11 @@ SELECT loan_id, is_default, CASE WHEN is_default = 1 THEN r.r ELSE 1.0 - r.r END
 
 
 def feature_vector(spark: SparkSession, root: str) -> DataFrame:
+    """The 26 inputs of each labelled row, with codes and fill values fitted on all rows."""
     loans = loan_records(spark, root)
     train = feats.labelled(loans)
-    dictionary = feats.category_index(train)
+    _, _, dictionary, fills = feats.fitted_state(loans)
     codes, size = feats.dictionary_summary(dictionary)
-    fills = feats.fit_fill_values(train)
     built = feats.apply_dictionary(feats.filled_features(train, fills), dictionary, codes, size)
     return built.select("loan_id", LABEL, F.array(*feats.feature_slots()).alias("features"))
 

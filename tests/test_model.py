@@ -137,3 +137,19 @@ def test_feature_class_separation(spark, sf0001):
     assert r.stddev == pytest.approx(pdf.interest.std(ddof=1), rel=1e-9)
     gap = (pdf[pdf.is_default == 1].interest.mean() - pdf[pdf.is_default != 1].interest.mean()) / pdf.interest.std()
     assert r.gap == pytest.approx(gap, rel=1e-9)
+
+
+def test_feature_vector_uses_all_row_fills_and_codes(spark, sf001):
+    fills = {r.column_name: r.fill_value for r in M.mode_impute(spark, sf001).collect()}
+    codes = {(r.column_name, r.value): r.code for r in M.category_index(spark, sf001).collect()}
+    loans = spark.read.parquet(f"{sf001}/loan_records.parquet").where("is_default IS NOT NULL")
+    raw = {r.loan_id: r for r in loans.select("loan_id", "monthly_payment", "industry").collect()}
+    slot_payment = feats.FEATURE_NAMES.index("monthly_payment")
+    slot_industry = feats.FEATURE_NAMES.index("industry_index")
+    null_code = sum(1 for (c, v) in codes if c == "industry" and v is not None)
+    for r in M.feature_vector(spark, sf001).collect():
+        src = raw[r.loan_id]
+        if src.monthly_payment is None or src.monthly_payment != src.monthly_payment:
+            assert r.features[slot_payment] == fills["monthly_payment"]
+        want = codes.get(("industry", src.industry), null_code) if src.industry is not None else null_code
+        assert r.features[slot_industry] == want
