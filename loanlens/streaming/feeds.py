@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loanlens.functions.columns import bucket_lower, is_finite
 from loanlens.operators import model as mdl
 from loanlens.plans import ingest
+from loanlens.plans.modeling import outcome_state
 from loanlens.session import fresh_folder
 from loanlens.sources.tables import (
     APPLICATION_OUTCOMES,
@@ -202,11 +203,9 @@ def streaming_issue_month_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def outcome_updates(reports: DataFrame) -> DataFrame:
-    """Per loan: the latest report (label 1 wins at equal times) and the report count."""
-    return reports.groupBy("loan_id").agg(
-        F.max(F.struct("observed_at", "is_default")).alias("_latest"), F.count(F.lit(1)).alias("reports")
-    ).select("loan_id", F.col("_latest.is_default").alias("is_default"),
-             F.col("_latest.observed_at").alias("observed_at"), "reports")
+    """Per loan: the latest report (label 1 wins at equal times) and the report count,
+    kept up to date by the state store as reports arrive."""
+    return outcome_state(reports)
 
 
 def run_current_outcomes(spark: SparkSession, source: str, table: str, checkpoint: str,
