@@ -112,11 +112,13 @@ def ingest(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def loan_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Typed loan rows loaded from raw export lines."""
     rows, _ = ingest(loan_csv_lines(spark, root))
     return rows
 
 
 def csv_file_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per export file: its lines counted by kind, and whether it uses the older layout."""
     kinds = classified_lines(loan_csv_lines(spark, root))
     return kinds.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -157,6 +159,7 @@ def positional_amount_histogram(lines: DataFrame, field: int = AMOUNT_FIELD, wid
 
 
 def csv_amount_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """The principal histogram read by field position from raw export lines."""
     return positional_amount_histogram(loan_csv_lines(spark, root))
 
 

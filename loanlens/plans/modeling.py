@@ -28,10 +28,12 @@ REGULARIZATION_PATH = (0.3, 0.21, 0.18, 0.01)
 
 
 def roc_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ROC curve of interest rate as a default score."""
     return curves.roc_curve(loan_records(spark, root), SCORE, LABEL)
 
 
 def roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact area under the ROC curve of interest rate as a default score."""
     return curves.roc_auc(loan_records(spark, root), SCORE, LABEL)
 
 
@@ -66,19 +68,23 @@ UNION ALL SELECT NULL, 0.0, 0.0
 
 
 def f_measure_curve(spark: SparkSession, root: str) -> DataFrame:
+    """Class-weighted F-measure at every distinct interest rate."""
     return curves.f_measure_curve(loan_records(spark, root), SCORE, LABEL)
 
 
 def best_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """The interest-rate threshold with the best class-weighted F-measure."""
     return curves.best_threshold(curves.f_measure_curve(loan_records(spark, root), SCORE, LABEL))
 
 
 def binned_roc_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Area under a ROC curve of at most 1,000 score bins."""
     auc = curves.binned_auc(loan_records(spark, root), SCORE, LABEL, bins=1000)
     return curves.scalar_frame(spark, "auc double", (auc,))
 
 
 def segment_auc(spark: SparkSession, root: str) -> DataFrame:
+    """Exact ROC area of interest rate within each industry."""
     return curves.segment_auc(loan_records(spark, root), SCORE, LABEL, "industry")
 
 
@@ -86,6 +92,7 @@ def segment_auc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_index(spark: SparkSession, root: str) -> DataFrame:
+    """Frequency-ordered codes for the four categorical model inputs."""
     return feats.category_index(loan_records(spark, root))
 
 
@@ -116,6 +123,7 @@ def mode_impute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Class-balancing weight of every labelled loan record."""
     return feats.class_weights(loan_records(spark, root))
 
 
@@ -137,6 +145,7 @@ def feature_vector(spark: SparkSession, root: str) -> DataFrame:
 
 
 def undersample_majority(spark: SparkSession, root: str) -> DataFrame:
+    """All minority-class rows and an id-hashed share of the majority."""
     return feats.undersample_majority(loan_records(spark, root))
 
 
@@ -172,11 +181,13 @@ def feature_class_separation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def default_model_training(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficients of the class-weighted default-risk model."""
     model = mdl.fit_default_model(loan_records(spark, root))
     return model.coefficient_rows(spark)
 
 
 def objective_history(spark: SparkSession, root: str) -> DataFrame:
+    """Training loss of the default-risk model per solver iteration."""
     model = mdl.fit_default_model(loan_records(spark, root))
     rows = [(i, float(v)) for i, v in enumerate(model.objective_history)]
     return spark.createDataFrame(rows, "iteration int, loss double")
@@ -190,6 +201,7 @@ def training_report(model: mdl.DefaultRiskModel, prepared: mdl.PreparedRows) ->
 
 
 def model_training_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, iterations, non-zero coefficients, AUC and best F-measure of the training fit."""
     model, prepared = mdl.fit_default_model(loan_records(spark, root), keep_prepared=True)
     try:
         auc, f, t = training_report(model, prepared)
@@ -219,10 +231,12 @@ def regularization_path(spark: SparkSession, root: str, reg_params=REGULARIZATIO
 
 
 def fitted_model(spark: SparkSession, root: str) -> mdl.DefaultRiskModel:
+    """The default-risk model fitted on the loan records under ``root``."""
     return mdl.fit_default_model(loan_records(spark, root))
 
 
 def default_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Score and prediction of every loan application from the model fitted on loan records."""
     model = fitted_model(spark, root)
     return model.predict(loan_applications(spark, root))
 
@@ -248,6 +262,7 @@ def confusion(scored: DataFrame, label: str) -> DataFrame:
 
 
 def holdout_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts, accuracy and AUC on loans held out from training."""
     training, held_out = holdout_split(loan_records(spark, root))
     model = mdl.fit_default_model(training)
     scored = model.predict(held_out, keep=(LABEL,))
@@ -283,6 +298,7 @@ def merge_outcome_states(current: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def current_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The latest reported outcome per application loan."""
     return outcome_state(application_outcomes(spark, root))
 
 
@@ -296,6 +312,7 @@ GROUP BY loan_id, latest, reports
 
 
 def application_outcome_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Application predictions checked against outcomes reported later."""
     predictions = default_scoring(spark, root)
     truth = current_outcomes(spark, root).select("loan_id", F.col("is_default").alias("outcome"))
     joined = predictions.join(truth, "loan_id", "inner")
@@ -308,6 +325,7 @@ def application_outcome_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 
 def application_risk_by_industry(spark: SparkSession, root: str) -> DataFrame:
+    """Predicted default share and mean score of applications per industry."""
     model = fitted_model(spark, root)
     scored = model.predict(loan_applications(spark, root), keep=("industry",))
     agg = scored.groupBy("industry").agg(

@@ -40,6 +40,7 @@ def rank_industries(loans: DataFrame) -> DataFrame:
 
 
 def industry_ranking(spark: SparkSession, root: str) -> DataFrame:
+    """Loans per industry value with 1-based positions, largest first."""
     return rank_industries(loan_records(spark, root))
 
 
@@ -56,6 +57,7 @@ def count_industry_tokens(loans: DataFrame) -> DataFrame:
 
 
 def industry_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each whitespace-separated token over all industry values."""
     return count_industry_tokens(loan_records(spark, root))
 
 
@@ -69,6 +71,7 @@ GROUP BY token
 
 
 def distinct_industries(spark: SparkSession, root: str) -> DataFrame:
+    """The distinct industry values, null included once if present."""
     return loan_records(spark, root).select("industry").distinct()
 
 
@@ -89,6 +92,7 @@ def rank_industries_by_issue_year(loans: DataFrame) -> DataFrame:
 
 
 def industry_ranking_by_issue_year(spark: SparkSession, root: str) -> DataFrame:
+    """The industry ranking within each issue year."""
     return rank_industries_by_issue_year(loan_records(spark, root))
 
 
@@ -108,6 +112,7 @@ def amount_histogram_of(loans: DataFrame, width: int = HISTOGRAM_WIDTH) -> DataF
 
 
 def amount_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Loans per 1,000-wide principal bucket."""
     return amount_histogram_of(loan_records(spark, root))
 
 
@@ -122,6 +127,7 @@ GROUP BY 1, 2
 
 
 def amount_histogram_by_industry(spark: SparkSession, root: str) -> DataFrame:
+    """The principal histogram per industry value."""
     hist = histogram(loan_records(spark, root), "total_loan", HISTOGRAM_WIDTH, keys=["industry"])
     return hist.select("industry", "lo", "hi", "loans")
 
@@ -138,6 +144,7 @@ GROUP BY 1, 2, 3
 
 
 def default_rate_by_amount_bucket(spark: SparkSession, root: str) -> DataFrame:
+    """Loans, defaults and default rate per principal bucket, labelled rows only."""
     labelled = loan_records(spark, root).where(F.col("is_default").isNotNull() & is_finite("total_loan"))
     lo = (F.floor(F.col("total_loan") / F.lit(float(HISTOGRAM_WIDTH))) * F.lit(HISTOGRAM_WIDTH)).cast("long")
     agg = labelled.groupBy(lo.alias("lo")).agg(
@@ -170,6 +177,7 @@ def employer_shares(loans: DataFrame) -> DataFrame:
 
 
 def employer_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of all loan records per employer type."""
     return employer_shares(loan_records(spark, root))
 
 
@@ -180,6 +188,7 @@ FROM loan_records GROUP BY employer_type
 
 
 def employer_share_by_industry(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each employer type within its industry."""
     counts = value_counts(loan_records(spark, root), ["industry", "employer_type"])
     return shares(counts, within=["industry"]).select("industry", "employer_type", "loans", "fraction")
 
@@ -199,6 +208,7 @@ def interest_owed_rows(loans: DataFrame) -> DataFrame:
 
 
 def interest_owed(spark: SparkSession, root: str) -> DataFrame:
+    """Interest owed per loan record, keyed by borrower."""
     return interest_owed_rows(loan_records(spark, root))
 
 
@@ -218,6 +228,7 @@ def interest_owed_per_user_of(loans: DataFrame) -> DataFrame:
 
 
 def interest_owed_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Loans and total interest owed per borrower."""
     return interest_owed_per_user_of(loan_records(spark, root))
 
 
@@ -250,6 +261,7 @@ LIMIT 100
 
 
 def interest_owed_by_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Count, priced count, total and mean interest owed per grade and term."""
     rows = loan_records(spark, root).select("class", "year_of_loan", interest_owed_expr().alias("m"))
     priced = ~is_missing("m")
     agg = rows.groupBy("class", "year_of_loan").agg(
@@ -290,6 +302,7 @@ def long_tenure_rows(loans: DataFrame, cutoff: int = TENURE_CUTOFF) -> DataFrame
 
 
 def long_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """Records whose first tenure number is over five years."""
     return long_tenure_rows(loan_records(spark, root))
 
 
@@ -323,6 +336,7 @@ def tenure_status_shares(loans: DataFrame, cutoff: int = TENURE_CUTOFF) -> DataF
 
 
 def tenure_status_share(spark: SparkSession, root: str) -> DataFrame:
+    """Count and share of each censor status among long-tenure records."""
     return tenure_status_shares(loan_records(spark, root))
 
 
@@ -336,6 +350,7 @@ GROUP BY censor_status
 
 
 def tenure_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Each tenure spelling with the number read from it and whether it counts as long."""
     counts = value_counts(loan_records(spark, root), ["work_year"])
     years = first_digit_run("work_year").try_cast("int")
     return counts.select(
@@ -357,6 +372,7 @@ FROM (SELECT work_year, TRY_CAST(NULLIF(regexp_extract(work_year, '[0-9]+', 0),
 
 
 def default_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Records, labelled records, defaults and the overall default rate."""
     agg = loan_records(spark, root).agg(
         F.count(F.lit(1)).alias("records"),
         F.count("is_default").alias("labelled"),
@@ -377,6 +393,7 @@ FROM (SELECT count(*) AS records, count(is_default) AS labelled,
 
 
 def issue_month_volume(spark: SparkSession, root: str) -> DataFrame:
+    """Loans, principal, labelled rows, defaults and default rate per issue month."""
     loans = loan_records(spark, root)
     agg = loans.groupBy(F.trunc("issue_date", "month").alias("issue_month")).agg(
         F.count(F.lit(1)).alias("loans"),
@@ -517,6 +534,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
 
 
 def loan_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per column of the loan records: nulls, NaNs, distinct values and numeric range."""
     return profile_columns(loan_records(spark, root))
 
 
@@ -573,4 +591,5 @@ def quality_rule_counts(loans: DataFrame) -> DataFrame:
 
 
 def loan_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Loan records breaking each data-quality rule."""
     return quality_rule_counts(loan_records(spark, root))

@@ -141,6 +141,7 @@ def industry_counts_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def streaming_industry_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Loans per industry kept by a streaming job over the loan-record feed."""
     base = fresh_folder(spark, "industry_counts")
     run_industry_counts(spark, table_path(root, LOAN_RECORDS), f"{base}/table", f"{base}/checkpoint")
     return industry_counts_table(spark, f"{base}/table")
@@ -159,6 +160,7 @@ def amount_histogram_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def streaming_amount_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """The principal histogram kept by a streaming job over the loan-record feed."""
     base = fresh_folder(spark, "amount_histogram")
     run_amount_histogram(spark, table_path(root, LOAN_RECORDS), f"{base}/table", f"{base}/checkpoint")
     return amount_histogram_table(spark, f"{base}/table")
@@ -192,6 +194,7 @@ def run_issue_month_counts(spark: SparkSession, source: str, table: str, checkpo
 
 
 def streaming_issue_month_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Loans per issue month, each month closed by a watermark; late records dropped."""
     base = fresh_folder(spark, "issue_month_counts")
     run_issue_month_counts(spark, table_path(root, LOAN_RECORDS), f"{base}/table", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/table").select(
@@ -220,6 +223,7 @@ def current_outcomes_table(spark: SparkSession, table: str) -> DataFrame:
 
 
 def streaming_current_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """The current outcome per application loan, merged batch by batch."""
     base = fresh_folder(spark, "current_outcomes")
     run_current_outcomes(spark, table_path(root, APPLICATION_OUTCOMES), f"{base}/table", f"{base}/checkpoint")
     return current_outcomes_table(spark, f"{base}/table")
@@ -242,6 +246,7 @@ def run_default_scoring(spark: SparkSession, model: mdl.DefaultRiskModel, source
 
 
 def streaming_default_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Arriving applications scored with a model fitted once beforehand."""
     model = mdl.fit_default_model(loan_records(spark, root))
     base = fresh_folder(spark, "default_scoring")
     run_default_scoring(spark, model, table_path(root, LOAN_APPLICATIONS), f"{base}/table", f"{base}/checkpoint")
@@ -335,6 +340,7 @@ def quarantined_lines(spark: SparkSession, base: str) -> DataFrame:
 
 
 def streaming_csv_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Export lines loaded continuously into typed loan rows, with quarantine."""
     base = fresh_folder(spark, "csv_ingest")
     run_csv_ingest(spark, table_path(root, LOAN_CSV_LINES), base, f"{base}/checkpoint")
     return ingested_loans(spark, base)
