@@ -593,3 +593,24 @@ def quality_rule_counts(loans: DataFrame) -> DataFrame:
 def loan_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Loan records breaking each data-quality rule."""
     return quality_rule_counts(loan_records(spark, root))
+
+
+def grade_default_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Default rate per grade and issue year, to follow how each grade's risk moves.
+
+    Labelled rows only; grade exact as stored and null grade or issue year are groups.
+    """
+    labelled = loan_records(spark, root).where(F.col("is_default").isNotNull())
+    agg = labelled.groupBy("class", F.year("issue_date").cast("int").alias("issue_year")).agg(
+        F.count(F.lit(1)).alias("loans"), F.count_if(F.col("is_default") == 1).alias("defaults")
+    )
+    return agg.withColumn("default_rate", F.col("defaults") / F.col("loans"))
+
+
+GRADE_DEFAULT_TREND_SQL = """
+SELECT class, CAST(year(issue_date) AS INTEGER) AS issue_year, count(*) AS loans,
+       count(*) FILTER (WHERE is_default = 1) AS defaults,
+       CAST(count(*) FILTER (WHERE is_default = 1) AS DOUBLE) / count(*) AS default_rate
+FROM loan_records WHERE is_default IS NOT NULL
+GROUP BY 1, 2
+"""

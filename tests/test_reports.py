@@ -30,6 +30,7 @@ CASES = [
     (R.issue_month_volume, R.ISSUE_MONTH_VOLUME_SQL),
     (R.segment_default_rates, R.SEGMENT_DEFAULT_RATES_SQL),
     (R.borrower_loan_counts, R.BORROWER_LOAN_COUNTS_SQL),
+    (R.grade_default_trend, R.GRADE_DEFAULT_TREND_SQL),
 ]
 
 
