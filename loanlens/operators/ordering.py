@@ -19,31 +19,56 @@ from pyspark.sql import functions as F
 from loanlens.session import materialize
 
 DEFAULT_BUCKETS = 64
+# Ranges grow with the data: about this many rows per range, up to MAX_RANGES ranges.
+ROWS_PER_RANGE = 1_000_000
+MAX_RANGES = 4096
+# Bounds are looked up in chunks of this size: two short scans per row instead of one long one.
+CHUNK = 64
 
 
-def range_bounds_agg(key: str, buckets: int = DEFAULT_BUCKETS) -> Column:
+def range_bounds_agg(key: str, buckets: int = MAX_RANGES) -> Column:
     """An aggregate giving the approximate quantiles that cut ``key`` into ranges."""
     probs = [i / buckets for i in range(1, max(buckets, 2))]
     return F.percentile_approx(F.col(key).cast("double"), probs, 10_000)
 
 
-def bounds_from(values) -> list[float]:
-    return sorted({float(v) for v in (values or []) if v is not None})
+def bounds_from(values, rows: int | None = None, buckets: int | None = None) -> list[float]:
+    """Range bounds from quantiles at 1/MAX_RANGES steps, keeping as many ranges as
+    the row count calls for (``buckets`` overrides the choice)."""
+    values = list(values or [])
+    if not values:
+        return []
+    wanted = buckets or max(DEFAULT_BUCKETS, min(MAX_RANGES, -(-(rows or 0) // ROWS_PER_RANGE)))
+    step = max(1, (len(values) + 1) // max(wanted, 1))
+    picked = values[step - 1::step]
+    return sorted({float(v) for v in picked if v is not None})
 
 
-def _range_bounds(df: DataFrame, key: str, buckets: int) -> list[float]:
-    if buckets <= 1:
+def _range_bounds(df: DataFrame, key: str, buckets: int | None) -> list[float]:
+    if buckets is not None and buckets <= 1:
+        return []
+    row = df.agg(range_bounds_agg(key).alias("q"), F.count(F.lit(1)).alias("n")).first()
+    if row is None:
         return []
-    row = df.agg(range_bounds_agg(key, buckets).alias("q")).first()
-    return bounds_from(row["q"] if row is not None else None)
+    return bounds_from(row["q"], rows=row["n"], buckets=buckets)
 
 
 def _range_index(key: str, bounds: Sequence[float]) -> Column:
+    """Number of bounds below the key: the key's range, in ascending key order."""
     if not bounds:
         return F.lit(0)
-    arr = F.array(*[F.lit(b) for b in bounds])
     value = F.col(key).cast("double")
-    return F.size(F.filter(arr, lambda b: b < value))
+
+    def below(arr: Column) -> Column:
+        return F.size(F.filter(arr, lambda b: b < value))
+
+    if len(bounds) <= CHUNK:
+        return below(F.lit(list(bounds)))
+    chunks = [list(bounds[i:i + CHUNK]) for i in range(0, len(bounds), CHUNK)]
+    # Chunks wholly below the key, then the bounds below it within the next chunk.
+    whole = below(F.lit([c[-1] for c in chunks]))
+    partial = F.get(F.lit(chunks), whole)
+    return whole * F.lit(CHUNK) + F.when(partial.isNull(), F.lit(0)).otherwise(below(partial))
 
 
 def running_totals(
@@ -54,7 +79,7 @@ def running_totals(
     descending: bool = True,
     tiebreak: Sequence[Column] = (),
     groups: Sequence[str] = (),
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     prefix: str = "cum_",
     bounds: Sequence[float] | None = None,
     materialized: bool = False,
@@ -89,7 +114,7 @@ def running_totals(
         *[F.coalesce(F.sum(f"_total_{v}").over(earlier), F.lit(0)).alias(f"_offset_{v}") for v in values],
     )
     if not groups:
-        # One row per range: at most `buckets` rows, so broadcasting it is safe.
+        # One row per range: at most MAX_RANGES rows, so broadcasting it is safe.
         offsets = F.broadcast(offsets)
     cond = [local["_range"] == offsets["_orange"]]
     cond += [local[g].eqNullSafe(offsets[f"_g{i}"]) for i, g in enumerate(groups)]
@@ -109,7 +134,7 @@ def positions(
     tiebreak: Sequence[Column] = (),
     groups: Sequence[str] = (),
     name: str = "position",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = None,
     materialized: bool = False,
 ) -> DataFrame:
     """1-based positions without gaps in the order (key, tiebreak), per group.

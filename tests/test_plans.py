@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanlens.operators import curves
 from loanlens.operators import features as feats
@@ -46,3 +47,24 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     ranked_a = sorted(map(tuple, reports.rank_industries(loans).collect()), key=str)
     ranked_b = sorted(map(tuple, reports.rank_industries(spread.repartition(3)).collect()), key=str)
     assert ranked_a == ranked_b
+
+
+def test_running_sums_with_many_ranges_match_brute_force(spark):
+    from loanlens.operators.ordering import positions, running_totals
+
+    # Made-up keys with ties, spread over more ranges than one lookup chunk holds.
+    rows = [(float((i * 7919) % 1000) / 10.0, i % 3) for i in range(5000)]
+    df = spark.createDataFrame(rows, "k double, v long")
+    got = running_totals(df, "k", ["v"], descending=True, buckets=512, tiebreak=[F.asc("v")])
+    ordered = sorted(rows, key=lambda r: (-r[0], r[1]))
+    want, acc = {}, 0
+    for k, v in ordered:
+        acc += v
+        want.setdefault((k, v), []).append(acc)
+    have = {}
+    for r in got.collect():
+        have.setdefault((r.k, r.v), []).append(r.cum_v)
+    assert {k: sorted(v) for k, v in have.items()} == {k: sorted(v) for k, v in want.items()}
+    pos = positions(df.dropDuplicates(["k"]), "k", descending=False, buckets=300)
+    keys = sorted({r[0] for r in rows})
+    assert sorted((r.position, r.k) for r in pos.collect()) == list(enumerate(keys, start=1))
