@@ -29,9 +29,9 @@ FILLED_COLUMNS = NUMERIC_FEATURES + (TENURE_NUMBER,)
 FEATURE_NAMES = NUMERIC_FEATURES + tuple(f"{c}_index" for c in CATEGORY_COLUMNS) + (TENURE_NUMBER,)
 
 LABEL = "is_default"
-# Dictionaries up to this many entries are broadcast to the scoring tasks;
+# Dictionaries up to this many entries (tens of MB even for long texts) are broadcast;
 # larger ones are joined by shuffle.
-BROADCAST_DICTIONARY_ROWS = 2_000_000
+BROADCAST_DICTIONARY_ROWS = 100_000
 
 
 class NoValueError(ValueError):

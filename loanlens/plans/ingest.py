@@ -37,8 +37,8 @@ LOAN_COLUMNS = (
 )
 LOAN_SCHEMA = "file_name string, line_no bigint, " + ", ".join(f"{c} {t}" for c, t in LOAN_COLUMNS)
 QUARANTINE_SCHEMA = "file_name string, line_no bigint, value string"
-# Header tables up to this many files are broadcast to the line tasks.
-BROADCAST_HEADER_ROWS = 1_000_000
+# Header tables up to this many files (a few KB each) are broadcast to the line tasks.
+BROADCAST_HEADER_ROWS = 20_000
 AMOUNT_FIELD = 2
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 HISTOGRAM_WIDTH = 1000
