@@ -88,16 +88,28 @@ def running_totals(
     to and including this row, in the order key (desc or asc), then ``tiebreak``.
 
     ``key`` must be a non-null number. Group keys may be null (null is a group).
-    ``bounds`` may carry range bounds already computed with :func:`range_bounds_agg`;
-    the caller then passes rows that are already materialized.
+    Without a tiebreak, rows fall into ranges of the key (ties always share a range);
+    ``bounds`` may carry range bounds already computed with :func:`range_bounds_agg`,
+    and the caller then passes rows that are already materialized. With a tiebreak,
+    Spark's range partitioner cuts the whole order, so even a key value shared by
+    most rows spreads over many ranges.
     """
-    if not materialized and bounds is None:
-        # The rows feed the bounds pass and both branches below: read them once.
-        df = materialize(df)
-    if bounds is None:
-        bounds = _range_bounds(df, key, buckets)
-    ranged = df.withColumn("_range", _range_index(key, bounds))
     key_order = F.desc(key) if descending else F.asc(key)
+    if tiebreak:
+        src = df if materialized else materialize(df)
+        parts = buckets or max(1, min(MAX_RANGES, -(-src.count() // ROWS_PER_RANGE)))
+        cut = src.repartitionByRange(parts, *[F.asc_nulls_first(g) for g in groups], key_order, *tiebreak)
+        # The partition id is the range; materializing fixes it for every later read.
+        ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
+        range_order = F.asc("_range")
+    else:
+        if not materialized and bounds is None:
+            # The rows feed the bounds pass and both branches below: read them once.
+            df = materialize(df)
+        if bounds is None:
+            bounds = _range_bounds(df, key, buckets)
+        ranged = df.withColumn("_range", _range_index(key, bounds))
+        range_order = F.desc("_range") if descending else F.asc("_range")
     within = (
         Window.partitionBy(*groups, "_range")
         .orderBy(key_order, *tiebreak)
@@ -105,8 +117,7 @@ def running_totals(
     )
     local = ranged.select("*", *[F.sum(v).over(within).alias(f"_local_{v}") for v in values])
 
-    totals = local.groupBy(*groups, "_range").agg(*[F.max(f"_local_{v}").alias(f"_total_{v}") for v in values])
-    range_order = F.desc("_range") if descending else F.asc("_range")
+    totals = local.groupBy(*groups, "_range").agg(*[F.sum(v).alias(f"_total_{v}") for v in values])
     earlier = Window.partitionBy(*groups).orderBy(range_order).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         *[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)],

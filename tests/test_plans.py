@@ -68,3 +68,19 @@ def test_running_sums_with_many_ranges_match_brute_force(spark):
     pos = positions(df.dropDuplicates(["k"]), "k", descending=False, buckets=300)
     keys = sorted({r[0] for r in rows})
     assert sorted((r.position, r.k) for r in pos.collect()) == list(enumerate(keys, start=1))
+
+
+def test_ranking_with_a_huge_tie_group_spread_over_ranges(spark):
+    from loanlens.operators.distributions import rank_by_count
+
+    # Made-up counts: most values share the count 1, as rare free-text values do.
+    rows = [(f"v{i:05d}", 1) for i in range(3000)] + [(None, 1), ("big", 50), ("mid", 7), ("mid2", 7)]
+    counts = spark.createDataFrame(rows, "industry string, loans long")
+    got = [(r.position, r.industry) for r in rank_by_count(counts, "industry").collect()]
+    want = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
+    assert sorted(got) == [(i + 1, r[0]) for i, r in enumerate(want)]
+    forced = rank_by_count(counts, "industry").collect()
+    assert len(forced) == len(rows)
+    from loanlens.operators.ordering import positions
+    spread = positions(counts, "loans", tiebreak=[F.asc_nulls_last("industry")], buckets=16)
+    assert sorted((r.position, r.industry) for r in spread.collect()) == [(i + 1, r[0]) for i, r in enumerate(want)]
