@@ -11,6 +11,7 @@ left out.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
@@ -120,6 +121,36 @@ def segment_auc(df: DataFrame, score: str, label: str, group: str) -> DataFrame:
     )
 
 
+def _f_measure(p: int, n: int) -> F.Column:
+    tpc = F.col("cum_pos").cast("double")
+    fpc = F.col("cum_neg").cast("double")
+    big_p, big_n = F.lit(float(p)), F.lit(float(n))
+    return F.when(tpc == 0, F.lit(0.0)).otherwise(
+        F.lit(2.0) / (F.lit(1.0) + (big_p * fpc) / (big_n * tpc) + big_p / tpc)
+    )
+
+
+@dataclass
+class ScoreSummary:
+    """Exact ranking quality of a score: class counts, AUC and the best class-weighted F."""
+
+    positives: int
+    negatives: int
+    auc: float
+    best_f_measure: float
+    best_threshold: float
+
+
+def summarize_scores(df: DataFrame, score: str, label: str) -> ScoreSummary:
+    """AUC, best F-measure and its threshold from one pass of cumulative counts."""
+    points = score_points(df, score, label)
+    p, n, bounds = summarize(points)
+    cum = materialize(cumulative_points(points, bounds=bounds))
+    auc = cum.agg((F.sum(_auc_terms(cum)) / F.lit(2.0 * p * n)).alias("auc")).first()["auc"]
+    best = best_threshold(cum.select("threshold", _f_measure(p, n).alias("f_measure"))).first()
+    return ScoreSummary(p, n, float(auc), float(best["f_measure"]), float(best["threshold"]))
+
+
 def f_measure_curve(df: DataFrame, score: str, label: str) -> DataFrame:
     """Class-weighted F-measure at every distinct threshold (score >= t predicts default).
 
@@ -130,13 +161,7 @@ def f_measure_curve(df: DataFrame, score: str, label: str) -> DataFrame:
     points = score_points(df, score, label)
     p, n, bounds = summarize(points)
     cum = cumulative_points(points, bounds=bounds)
-    tpc = F.col("cum_pos").cast("double")
-    fpc = F.col("cum_neg").cast("double")
-    big_p, big_n = F.lit(float(p)), F.lit(float(n))
-    f = F.when(tpc == 0, F.lit(0.0)).otherwise(
-        F.lit(2.0) / (F.lit(1.0) + (big_p * fpc) / (big_n * tpc) + big_p / tpc)
-    )
-    return cum.select("threshold", f.alias("f_measure"))
+    return cum.select("threshold", _f_measure(p, n).alias("f_measure"))
 
 
 def best_threshold(curve: DataFrame) -> DataFrame:

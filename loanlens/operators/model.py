@@ -116,6 +116,8 @@ class DefaultRiskModel:
     objective_history: list[float] = field(default_factory=list)
     training_rows: int = 0
     reg_param: float = REG_PARAM
+    training_auc: float | None = None
+    training_best_f_measure: float | None = None
 
     # -------------------------------------------------------------- scoring
 
@@ -158,7 +160,8 @@ class DefaultRiskModel:
             "fills": self.fills, "coefficients": self.coefficients, "intercept": self.intercept,
             "threshold": self.threshold, "iterations": self.iterations,
             "objective_history": self.objective_history, "training_rows": self.training_rows,
-            "reg_param": self.reg_param,
+            "reg_param": self.reg_param, "training_auc": self.training_auc,
+            "training_best_f_measure": self.training_best_f_measure,
         }
         spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode(
             "errorifexists"
@@ -199,11 +202,20 @@ def training_scores(model: DefaultRiskModel, prepared: PreparedRows) -> DataFram
     return model.score_features(prepared.rows)
 
 
+def evaluate_training(model: DefaultRiskModel, prepared: PreparedRows) -> curves.ScoreSummary:
+    """Set the best-F threshold, training AUC and best F-measure from the model's own
+    scores on its training rows, all from one pass of cumulative counts."""
+    summary = curves.summarize_scores(training_scores(model, prepared), "score", LABEL)
+    model.threshold = summary.best_threshold
+    model.training_auc = summary.auc
+    model.training_best_f_measure = summary.best_f_measure
+    return summary
+
+
 def choose_threshold(model: DefaultRiskModel, prepared: PreparedRows) -> tuple[float, float]:
     """(threshold, f_measure) with the best class-weighted F-measure on the training scores."""
-    curve = curves.f_measure_curve(training_scores(model, prepared), "score", LABEL)
-    best = curves.best_threshold(curve).first()
-    return float(best["threshold"]), float(best["f_measure"])
+    summary = evaluate_training(model, prepared)
+    return summary.best_threshold, summary.best_f_measure
 
 
 def fit_default_model(loans: DataFrame, reg_param: float = REG_PARAM, keep_prepared: bool = False):
@@ -215,7 +227,7 @@ def fit_default_model(loans: DataFrame, reg_param: float = REG_PARAM, keep_prepa
     """
     prepared = prepare(loans)
     model = fit_prepared(prepared, reg_param=reg_param)
-    model.threshold, _ = choose_threshold(model, prepared)
+    evaluate_training(model, prepared)
     if keep_prepared:
         return model, prepared
     prepared.rows.unpersist()

@@ -194,10 +194,10 @@ def objective_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def training_report(model: mdl.DefaultRiskModel, prepared: mdl.PreparedRows) -> tuple:
-    scored = mdl.training_scores(model, prepared)
-    auc = curves.roc_auc(scored, "score", LABEL).first()["auc"]
-    best = curves.best_threshold(curves.f_measure_curve(scored, "score", LABEL)).first()
-    return auc, float(best["f_measure"]), float(best["threshold"])
+    """(AUC, best F-measure, its threshold) of the model's scores on its training rows."""
+    if model.training_auc is None:
+        mdl.evaluate_training(model, prepared)
+    return model.training_auc, model.training_best_f_measure, model.threshold
 
 
 def model_training_summary(spark: SparkSession, root: str) -> DataFrame:
