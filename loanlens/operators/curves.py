@@ -62,7 +62,9 @@ def class_counts(points: DataFrame) -> tuple[int, int]:
 
 def cumulative_points(points: DataFrame, groups: Sequence[str] = (), bounds=None) -> DataFrame:
     """Adds cum_pos and cum_neg: counts with score >= threshold (per group)."""
-    return running_totals(points, "threshold", ["pos", "neg"], descending=True, groups=groups, bounds=bounds)
+    # Points come materialized from score_points, so they are not written again.
+    return running_totals(points, "threshold", ["pos", "neg"], descending=True, groups=groups, bounds=bounds,
+                          materialized=True)
 
 
 def roc_curve(df: DataFrame, score: str, label: str) -> DataFrame:
