@@ -104,3 +104,48 @@ def test_approx_distinct_within_tolerance(spark, odd):
     for r in R.approx_distinct_borrowers(spark, odd).collect():
         e = exact[r.industry]
         assert abs(r.borrowers - e) <= max(1, 0.1 * e)
+
+
+def test_column_profile_matches_pandas(spark, odd):
+    import math
+
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(f"{odd}/loan_records.parquet")
+    got = {r.column_name: r for r in R.loan_column_profile(spark, odd).collect()}
+    assert set(got) == set(table.column_names)
+    for name in table.column_names:
+        arrow_type = str(table.schema.field(name).type)
+        values = table.column(name).to_pylist()
+        present = [v for v in values if v is not None]
+        row = got[name]
+        assert row.records == len(values)
+        assert row.nulls == len(values) - len(present)
+        is_double = arrow_type == "double"
+        nans = sum(1 for v in present if is_double and math.isnan(v))
+        assert row.nans == nans
+        distinct = {("nan" if is_double and math.isnan(v) else (0.0 if is_double and v == 0 else v)) for v in present}
+        assert row.distinct_values == len(distinct), name
+        numeric = arrow_type in ("int32", "int64", "double")
+        clean = [v for v in present if not (is_double and math.isnan(v))]
+        if numeric and clean:
+            assert (row.min_value, row.max_value) == (float(min(clean)), float(max(clean)))
+        else:
+            assert row.min_value is None and row.max_value is None
+
+
+def test_quality_report_matches_pandas(spark, odd):
+    import pandas as pd
+
+    pdf = pd.read_parquet(f"{odd}/loan_records.parquet")
+    got = {r.rule: r.records for r in R.loan_quality_report(spark, odd).collect()}
+    ids = pdf.loan_id.value_counts()
+    assert got["repeated_loan_id"] == int(ids[ids > 1].sum())
+    assert got["exact_repeat"] == len(pdf) - len(pdf.astype(str).drop_duplicates())
+    assert got["missing_label"] == int(pdf.is_default.isna().sum())
+    assert got["missing_principal"] == int(pdf.total_loan.isna().sum())
+    text = pdf[["class", "sub_class", "work_type", "employer_type", "industry", "work_year"]]
+    untrimmed = text.apply(lambda s: s.str.contains(r"^[ \t\n\r]|[ \t\n\r]$", regex=True, na=False)).any(axis=1)
+    assert got["untrimmed_text"] == int(untrimmed.sum())
+    tenure = pdf.work_year
+    assert got["unparsed_tenure"] == int((tenure.notna() & ~tenure.str.contains("[0-9]", na=False)).sum())
