@@ -501,6 +501,33 @@ def approx_distinct_borrowers(spark: SparkSession, root: str, rsd: float = 0.02)
 NUMERIC_TYPES = ("int", "bigint", "double")
 
 
+def approximate_profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """The column profile with HyperLogLog distinct counts, in one pass and no shuffle of
+    values: the cheap variant for a whole feed, where exact distinct counts would
+    move every distinct value of every column."""
+    aggs = [F.count(F.lit(1)).alias("records")]
+    structs = []
+    for i, field in enumerate(df.schema.fields):
+        c, t = F.col(f"`{field.name}`"), field.dataType.simpleString()
+        is_double = t == "double"
+        clean = F.when(~F.isnan(c), c) if is_double else c
+        numeric = t in NUMERIC_TYPES
+        key = F.when(c == 0.0, F.lit(0.0)).otherwise(c) if is_double else c
+        aggs += [
+            F.count_if(c.isNull()).alias(f"n{i}"),
+            (F.count_if(F.isnan(c)) if is_double else F.lit(0).cast("long")).alias(f"x{i}"),
+            F.approx_count_distinct(key, rsd).alias(f"d{i}"),
+            (F.min(clean).cast("double") if numeric else F.lit(None).cast("double")).alias(f"lo{i}"),
+            (F.max(clean).cast("double") if numeric else F.lit(None).cast("double")).alias(f"hi{i}"),
+        ]
+        structs.append(F.struct(
+            F.lit(field.name).alias("column_name"), F.col("records"), F.col(f"n{i}").alias("nulls"),
+            F.col(f"x{i}").alias("nans"), F.col(f"d{i}").alias("distinct_values"),
+            F.col(f"lo{i}").alias("min_value"), F.col(f"hi{i}").alias("max_value"),
+        ))
+    return df.agg(*aggs).select(F.inline(F.array(*structs)))
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: records, nulls, NaNs, distinct non-null values and numeric range.
 

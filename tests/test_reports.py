@@ -149,3 +149,13 @@ def test_quality_report_matches_pandas(spark, odd):
     assert got["untrimmed_text"] == int(untrimmed.sum())
     tenure = pdf.work_year
     assert got["unparsed_tenure"] == int((tenure.notna() & ~tenure.str.contains("[0-9]", na=False)).sum())
+
+
+def test_approximate_profile_close_to_exact(spark, sf001):
+    loans = spark.read.parquet(f"{sf001}/loan_records.parquet")
+    exact = {r.column_name: r for r in R.profile_columns(loans).collect()}
+    for r in R.approximate_profile(loans).collect():
+        e = exact[r.column_name]
+        assert (r.records, r.nulls, r.nans, r.min_value, r.max_value) == \
+            (e.records, e.nulls, e.nans, e.min_value, e.max_value)
+        assert abs(r.distinct_values - e.distinct_values) <= max(1, 0.1 * e.distinct_values)
