@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -83,8 +83,10 @@ def prepare(loans: DataFrame, keep: tuple[str, ...] = ("loan_id",)) -> PreparedR
         F.col(LABEL),
         is_positive(LABEL).cast("double").alias("label"),
         "weight",
-        F.array(*feature_slots()).alias("features"),
+        array_to_vector(F.array(*feature_slots())).alias("vec"),
     )
+    # Persisted in the solver's vector form and handed to it as is, so MLlib does not
+    # cache a second copy of the training rows.
     rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
     return PreparedRows(rows, dictionary, codes, size, fills, n, p)
 
@@ -177,7 +179,7 @@ class DefaultRiskModel:
 def fit_prepared(prepared: PreparedRows, reg_param: float = REG_PARAM, elastic_net: float = ELASTIC_NET,
                  max_iter: int = MAX_ITER) -> DefaultRiskModel:
     """Fit weighted logistic regression with intercept and standardized features."""
-    data = prepared.rows.select(array_to_vector("features").alias("vec"), "label", "weight")
+    data = prepared.rows
     lr = LogisticRegression(
         featuresCol="vec", labelCol="label", weightCol="weight", maxIter=max_iter, regParam=reg_param,
         elasticNetParam=elastic_net, standardization=True, fitIntercept=True, family="binomial",
@@ -199,7 +201,7 @@ def fit_prepared(prepared: PreparedRows, reg_param: float = REG_PARAM, elastic_n
 
 
 def training_scores(model: DefaultRiskModel, prepared: PreparedRows) -> DataFrame:
-    return model.score_features(prepared.rows)
+    return model.score_features(prepared.rows.withColumn("features", vector_to_array("vec")))
 
 
 def evaluate_training(model: DefaultRiskModel, prepared: PreparedRows) -> curves.ScoreSummary:

@@ -27,7 +27,9 @@ def fitted(spark, sf001):
 
 def _objective(model, prepared, reg, mix=0.8):
     """Weighted mean log-loss plus the elastic-net penalty on standardized coefficients."""
-    pdf = prepared.rows.select("features", "label", "weight").toPandas()
+    from pyspark.ml.functions import vector_to_array
+
+    pdf = prepared.rows.select(vector_to_array("vec").alias("features"), "label", "weight").toPandas()
     x = np.array(pdf["features"].tolist())
     y, w = pdf["label"].to_numpy(), pdf["weight"].to_numpy()
     beta = np.array(model.coefficients)
