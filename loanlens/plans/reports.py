@@ -80,15 +80,12 @@ DISTINCT_INDUSTRIES_SQL = "SELECT DISTINCT industry FROM loan_records"
 
 def rank_industries_by_issue_year(loans: DataFrame) -> DataFrame:
     """Industry ranking within each issue year (null issue date is a year group)."""
-    counts = value_counts(loans.withColumn("issue_year", F.year("issue_date")), ["issue_year", "industry"])
-    # One window partition per year holds that year's distinct industries only.
-    order = Window.partitionBy("issue_year").orderBy(F.desc("loans"), F.asc_nulls_last("industry"))
-    return counts.select(
-        F.col("issue_year").cast("int").alias("issue_year"),
-        "industry",
-        "loans",
-        F.row_number().over(order).cast("int").alias("position"),
-    )
+    years = loans.withColumn("issue_year", F.year("issue_date").cast("int"))
+    counts = value_counts(years, ["issue_year", "industry"])
+    # Ranked within each year over ranges of the whole order, so a year with many
+    # rare values is not ranked in a single task.
+    ranked = rank_by_count(counts, "industry", groups=["issue_year"])
+    return ranked.select("issue_year", "industry", "loans", "position")
 
 
 def industry_ranking_by_issue_year(spark: SparkSession, root: str) -> DataFrame:
