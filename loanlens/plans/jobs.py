@@ -120,7 +120,8 @@ def score_with_saved_model(spark: SparkSession, model_path: str, applications_pa
 # ---------------------------------------------------------------- keyed outcome table
 
 
-def _versions(spark: SparkSession, table_path: str) -> list[int]:
+def _versions(spark: SparkSession, table_path: str, complete_only: bool = True) -> list[int]:
+    """Version numbers under a keyed table; complete ones carry a _SUCCESS marker."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table_path)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -129,8 +130,11 @@ def _versions(spark: SparkSession, table_path: str) -> list[int]:
     found = []
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            found.append(int(name.split("=", 1)[1]))
+        if not name.startswith("version="):
+            continue
+        if complete_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            continue
+        found.append(int(name.split("=", 1)[1]))
     return sorted(found)
 
 
@@ -149,7 +153,9 @@ def upsert_outcomes(spark: SparkSession, reports_path: str, table_path: str) ->
     incoming = modeling.outcome_state(spark.read.parquet(reports_path))
     current = read_outcome_table(spark, table_path)
     merged = incoming if current is None else modeling.merge_outcome_states(current, incoming)
-    versions = _versions(spark, table_path)
+    # Number past every version folder, complete or not: an upsert that died half-way
+    # leaves its folder unread and in place, and this one never writes into it.
+    versions = _versions(spark, table_path, complete_only=False)
     version = (versions[-1] + 1) if versions else 0
     merged.write.mode("errorifexists").parquet(f"{table_path}/version={version}")
     return version
