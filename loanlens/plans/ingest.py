@@ -171,3 +171,53 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     write_header_csv(loans, folder)
     types = {f.name: f.dataType.simpleString() for f in loans.schema.fields}
     return cast_by_name(read_csv_text(spark, folder, null_text=NULL_TEXT), types).select(*loans.columns)
+
+
+CSV_FILE_AUDIT_SQL = """
+WITH lines AS (
+  SELECT file_name, line_no, regexp_replace(value, '\\r$', '') AS text FROM loan_csv_lines
+), parsed AS (
+  SELECT file_name, line_no, text,
+         regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+  FROM lines
+), headers AS (
+  SELECT file_name, text AS header_text, len(fields) AS header_count,
+         list_contains(fields, 'f4') AS has_f4
+  FROM parsed WHERE line_no = 1
+), kinds AS (
+  SELECT p.file_name, h.has_f4,
+         CASE WHEN h.header_text IS NULL THEN 'rejected'
+              WHEN p.text = h.header_text THEN 'header'
+              WHEN p.text = '' THEN 'blank'
+              WHEN len(p.fields) <> h.header_count THEN 'rejected'
+              ELSE 'loaded' END AS kind
+  FROM parsed p LEFT JOIN headers h ON p.file_name = h.file_name
+)
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE kind = 'header') AS headers,
+       count(*) FILTER (WHERE kind = 'blank') AS blanks,
+       count(*) FILTER (WHERE kind = 'rejected') AS rejected,
+       count(*) FILTER (WHERE kind = 'loaded') AS loaded,
+       coalesce(NOT bool_or(has_f4), true) AS legacy
+FROM kinds GROUP BY file_name
+"""
+
+
+CSV_AMOUNT_HISTOGRAM_SQL = """
+WITH parsed AS (
+  SELECT line_no, text, regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+  FROM (SELECT line_no, regexp_replace(value, '\\r$', '') AS text FROM loan_csv_lines) AS l
+), amounts AS (
+  SELECT line_no, CASE WHEN f LIKE '"%"' AND length(f) >= 2
+                       THEN replace(f[2:length(f) - 1], '""', '"') ELSE f END AS a
+  FROM (SELECT line_no, fields[3] AS f FROM parsed WHERE text <> '' AND len(fields) >= 3) AS t
+), usable AS (
+  SELECT TRY_CAST(a AS DOUBLE) AS x FROM amounts
+  WHERE a <> '' AND a NOT IN (SELECT a FROM amounts WHERE line_no = 1 AND a <> '')
+    AND regexp_full_match(a, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+)
+SELECT CAST(floor(x / 1000.0) * 1000 AS BIGINT) AS lo, CAST(floor(x / 1000.0) * 1000 AS BIGINT) + 1000 AS hi,
+       count(*) AS loans
+FROM usable WHERE NOT isinf(x) AND NOT isnan(x)
+GROUP BY 1, 2
+"""

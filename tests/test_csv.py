@@ -71,3 +71,19 @@ def test_positional_histogram_skips_repeated_headers(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no long, value string")
     got = {r.lo: r.loans for r in ingest.positional_amount_histogram(lines).collect()}
     assert got == {0: 1, 1000: 1, -1000: 1}
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_file_audit_matches_sql(spark, request, folder):
+    from tests.compare import assert_same_rows, duckdb_rows
+
+    root = request.getfixturevalue(folder)
+    assert_same_rows(ingest.csv_file_audit(spark, root), duckdb_rows(root, ingest.CSV_FILE_AUDIT_SQL))
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_positional_histogram_matches_sql(spark, request, folder):
+    from tests.compare import assert_same_rows, duckdb_rows
+
+    root = request.getfixturevalue(folder)
+    assert_same_rows(ingest.csv_amount_histogram(spark, root), duckdb_rows(root, ingest.CSV_AMOUNT_HISTOGRAM_SQL))
