@@ -83,6 +83,26 @@ def binned_roc_auc(spark: SparkSession, root: str) -> DataFrame:
     return curves.scalar_frame(spark, "auc double", (auc,))
 
 
+# Per industry: share of (positive, negative) pairs ranked correctly, ties one half.
+SEGMENT_AUC_SQL = """
+WITH rows AS (
+  SELECT industry, interest AS s, is_default = 1 AS pos FROM loan_records
+  WHERE is_default IS NOT NULL AND interest IS NOT NULL AND NOT isnan(interest)
+), pts AS (
+  SELECT industry, s, count(*) FILTER (WHERE pos) AS p, count(*) FILTER (WHERE NOT pos) AS n
+  FROM rows GROUP BY industry, s
+), cum AS (
+  SELECT industry, s, p, n,
+         sum(n) OVER (PARTITION BY industry ORDER BY s ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS below
+  FROM pts
+)
+SELECT industry, CAST(sum(p) + sum(n) AS BIGINT) AS loans, CAST(sum(p) AS BIGINT) AS defaults,
+       CASE WHEN sum(p) > 0 AND sum(n) > 0
+            THEN sum(p * (coalesce(below, 0) + 0.5 * n)) / (CAST(sum(p) AS DOUBLE) * sum(n)) END AS auc
+FROM cum GROUP BY industry
+"""
+
+
 def segment_auc(spark: SparkSession, root: str) -> DataFrame:
     """Exact ROC area of interest rate within each industry."""
     return curves.segment_auc(loan_records(spark, root), SCORE, LABEL, "industry")

@@ -18,6 +18,7 @@ CASES = [
     (M.category_index, M.CATEGORY_INDEX_SQL),
     (M.class_weights, M.CLASS_WEIGHTS_SQL),
     (M.current_outcomes, M.CURRENT_OUTCOMES_SQL),
+    (M.segment_auc, M.SEGMENT_AUC_SQL),
 ]
 
 
