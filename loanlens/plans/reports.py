@@ -638,3 +638,33 @@ SELECT class, CAST(year(issue_date) AS INTEGER) AS issue_year, count(*) AS loans
 FROM loan_records WHERE is_default IS NOT NULL
 GROUP BY 1, 2
 """
+
+
+LOAN_QUALITY_REPORT_SQL = """
+WITH t AS (SELECT count(*) AS all_rows FROM loan_records),
+ids AS (SELECT loan_id, count(*) AS c FROM loan_records GROUP BY loan_id),
+rules AS (
+  SELECT 'repeated_loan_id' AS rule, coalesce((SELECT sum(c) FROM ids WHERE c > 1), 0) AS records
+  UNION ALL SELECT 'exact_repeat',
+         (SELECT count(*) FROM loan_records) - (SELECT count(*) FROM (SELECT DISTINCT * FROM loan_records) AS d)
+  UNION ALL SELECT 'missing_principal', count(*) FILTER (WHERE total_loan IS NULL OR isnan(total_loan))
+         FROM loan_records
+  UNION ALL SELECT 'principal_out_of_range', count(*) FILTER (WHERE NOT isnan(total_loan) AND NOT isinf(total_loan)
+         AND (total_loan < 0 OR total_loan >= 41000)) FROM loan_records
+  UNION ALL SELECT 'missing_label', count(*) FILTER (WHERE is_default IS NULL) FROM loan_records
+  UNION ALL SELECT 'non_binary_label', count(*) FILTER (WHERE is_default NOT IN (0, 1)) FROM loan_records
+  UNION ALL SELECT 'unparsed_tenure', count(*) FILTER (WHERE work_year IS NOT NULL
+         AND NOT regexp_matches(work_year, '[0-9]')) FROM loan_records
+  UNION ALL SELECT 'late_arrival', count(*) FILTER (WHERE epoch_us(received_at)
+         > (CAST(issue_date - DATE '1970-01-01' AS BIGINT) + 180) * 86400000000) FROM loan_records
+  UNION ALL SELECT 'untrimmed_text', count(*) FILTER (WHERE
+         regexp_matches(class, '^[ \\t\\n\\r]|[ \\t\\n\\r]$') OR regexp_matches(sub_class, '^[ \\t\\n\\r]|[ \\t\\n\\r]$')
+         OR regexp_matches(work_type, '^[ \\t\\n\\r]|[ \\t\\n\\r]$')
+         OR regexp_matches(employer_type, '^[ \\t\\n\\r]|[ \\t\\n\\r]$')
+         OR regexp_matches(industry, '^[ \\t\\n\\r]|[ \\t\\n\\r]$')
+         OR regexp_matches(work_year, '^[ \\t\\n\\r]|[ \\t\\n\\r]$')) FROM loan_records
+)
+SELECT rule, CAST(records AS BIGINT) AS records,
+       CASE WHEN all_rows > 0 THEN CAST(records AS DOUBLE) / all_rows END AS share
+FROM rules, t
+"""

@@ -31,6 +31,7 @@ CASES = [
     (R.segment_default_rates, R.SEGMENT_DEFAULT_RATES_SQL),
     (R.borrower_loan_counts, R.BORROWER_LOAN_COUNTS_SQL),
     (R.grade_default_trend, R.GRADE_DEFAULT_TREND_SQL),
+    (R.loan_quality_report, R.LOAN_QUALITY_REPORT_SQL),
 ]
 
 
