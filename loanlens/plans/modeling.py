@@ -357,3 +357,48 @@ def application_risk_by_industry(spark: SparkSession, root: str) -> DataFrame:
         "industry", "applications", "predicted_defaults",
         (F.col("predicted_defaults") / F.col("applications")).alias("predicted_share"), "mean_score",
     )
+
+
+def _filled_value_sql(column: str) -> str:
+    if column == feats.TENURE_NUMBER:
+        return "TRY_CAST(NULLIF(regexp_extract(work_year, '[0-9]+', 0), '') AS DOUBLE)"
+    return f"CAST({column} AS DOUBLE)"
+
+
+# Most frequent 32-bit-rounded value per model input (ties to the smallest), and missing counts.
+MODE_IMPUTE_SQL = (
+    "WITH pairs AS (\n"
+    + "\n  UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, CAST(CAST({_filled_value_sql(c)} AS FLOAT) AS DOUBLE) AS v FROM loan_records"
+        for c in feats.FILLED_COLUMNS
+    )
+    + """
+), counts AS (
+  SELECT column_name, v, count(*) AS n, v IS NULL OR isnan(v) AS gap FROM pairs GROUP BY column_name, v
+), ranked AS (
+  SELECT column_name, v, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, v ASC) AS k
+  FROM counts WHERE NOT gap
+)
+SELECT c.column_name, r.v AS fill_value, CAST(coalesce(sum(c.n) FILTER (WHERE c.gap), 0) AS BIGINT) AS missing
+FROM counts c LEFT JOIN ranked r ON c.column_name = r.column_name AND r.k = 1
+GROUP BY c.column_name, r.v
+"""
+)
+
+# Class-mean gap per model input, in double precision and unfilled, over labelled rows.
+FEATURE_CLASS_SEPARATION_SQL = (
+    "WITH pairs AS (\n"
+    + "\n  UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {_filled_value_sql(c)} AS v, is_default = 1 AS pos "
+        "FROM loan_records WHERE is_default IS NOT NULL"
+        for c in feats.FILLED_COLUMNS
+    )
+    + """
+), used AS (SELECT * FROM pairs WHERE v IS NOT NULL AND NOT isnan(v))
+SELECT column_name, n, mean_default, mean_other, stddev,
+       CASE WHEN stddev <> 0 THEN (mean_default - mean_other) / stddev END AS gap
+FROM (SELECT column_name, count(*) AS n, avg(v) FILTER (WHERE pos) AS mean_default,
+             avg(v) FILTER (WHERE NOT pos) AS mean_other, stddev_samp(v) AS stddev
+      FROM used GROUP BY column_name) AS s
+"""
+)

@@ -19,6 +19,8 @@ CASES = [
     (M.class_weights, M.CLASS_WEIGHTS_SQL),
     (M.current_outcomes, M.CURRENT_OUTCOMES_SQL),
     (M.segment_auc, M.SEGMENT_AUC_SQL),
+    (M.mode_impute, M.MODE_IMPUTE_SQL),
+    (M.feature_class_separation, M.FEATURE_CLASS_SEPARATION_SQL),
 ]
 
 
