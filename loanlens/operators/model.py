@@ -40,13 +40,14 @@ REG_PARAM = 0.3
 ELASTIC_NET = 0.8
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, source: DataFrame) -> DataFrame:
     """Rows that the solver passes over many times, on at least one partition per core.
 
-    Large inputs already have more partitions than cores and are left as they are.
+    Large inputs already have more partitions than cores and are left as they are;
+    the count comes from the plain ``source`` scan, which plans without running anything.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+    return df.repartition(cores) if source.rdd.getNumPartitions() < cores else df
 
 
 @dataclass
@@ -87,7 +88,7 @@ def prepare(loans: DataFrame, keep: tuple[str, ...] = ("loan_id",)) -> PreparedR
     )
     # Persisted in the solver's vector form and handed to it as is, so MLlib does not
     # cache a second copy of the training rows.
-    rows = spread(rows).persist(StorageLevel.MEMORY_AND_DISK)
+    rows = spread(rows, loans).persist(StorageLevel.MEMORY_AND_DISK)
     return PreparedRows(rows, dictionary, codes, size, fills, n, p)
 
 
