@@ -528,33 +528,48 @@ def approximate_profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: records, nulls, NaNs, distinct non-null values and numeric range.
 
-    One scan fans each row out to (column, value) pairs, with values keyed as
-    exact text (doubles normalised so that 0.0 and -0.0 are one value). The
-    first grouping collapses repeated values map-side; the second summarises
-    each column from its distinct values only.
+    One scan fans each row out to (column, value) pairs. Numbers, dates and
+    timestamps are keyed as doubles (exact at these magnitudes; 0.0 and -0.0 are
+    one value, NaN one value), text as itself, so no value is formatted. The
+    first grouping collapses repeated values map-side; the second summarises each
+    column from its distinct values only.
     """
+    numeric_columns = []
     pairs = []
     for field in df.schema.fields:
         c, t = F.col(f"`{field.name}`"), field.dataType.simpleString()
+        text = F.lit(None).cast("string")
         if t == "double":
-            key = F.when(c == 0.0, F.lit(0.0)).otherwise(c).cast("string")
+            number = F.when(c == 0.0, F.lit(0.0)).otherwise(c)
+        elif t in NUMERIC_TYPES:
+            number = c.cast("double")
+        elif t == "date":
+            number = F.unix_date(c).cast("double")
+        elif t == "timestamp":
+            number = F.unix_micros(c).cast("double")
         else:
-            key = c.cast("string")
-        num = c.cast("double") if t in NUMERIC_TYPES else F.lit(None).cast("double")
-        pairs.append(F.struct(F.lit(field.name).alias("column_name"), key.alias("key"), num.alias("num")))
+            number, text = F.lit(None).cast("double"), c.cast("string")
+        if t in NUMERIC_TYPES:
+            numeric_columns.append(field.name)
+        pairs.append(F.struct(F.lit(field.name).alias("column_name"), text.alias("text"), number.alias("num")))
     fanned = df.select(F.inline(F.array(*pairs)))
-    values = fanned.groupBy("column_name", "key").agg(
-        F.count(F.lit(1)).alias("n"), F.first("num").alias("num")
-    )
+    values = fanned.groupBy("column_name", "text", "num").agg(F.count(F.lit(1)).alias("n"))
+    present = F.col("text").isNotNull() | F.col("num").isNotNull()
     clean = F.when(~F.isnan("num"), F.col("num"))
-    return values.groupBy("column_name").agg(
+    summary = values.groupBy("column_name").agg(
         F.sum("n").alias("records"),
-        F.coalesce(F.sum(F.when(F.col("key").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(~present, F.col("n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(F.isnan("num"), F.col("n"))), F.lit(0)).alias("nans"),
-        F.count("key").alias("distinct_values"),
+        F.count_if(present).alias("distinct_values"),
         F.min(clean).alias("min_value"),
         F.max(clean).alias("max_value"),
     )
+    is_numeric = F.col("column_name").isin(*numeric_columns)
+    return summary.select(
+        "column_name", "records", "nulls", "nans", "distinct_values",
+        F.when(is_numeric, F.col("min_value")).alias("min_value"),
+        F.when(is_numeric, F.col("max_value")).alias("max_value"),
+    )
 
 
 def loan_column_profile(spark: SparkSession, root: str) -> DataFrame:
