@@ -683,3 +683,33 @@ SELECT rule, CAST(records AS BIGINT) AS records,
        CASE WHEN all_rows > 0 THEN CAST(records AS DOUBLE) / all_rows END AS share
 FROM rules, t
 """
+
+
+def early_repayment_by_grade(spark: SparkSession, root: str) -> DataFrame:
+    """Per grade: loans repaid early at least once, their share, and the amounts repaid
+    early (in total and in the last three months), to see which grades prepay."""
+    loans = loan_records(spark, root)
+    early = F.col("early_return") > 0
+    agg = loans.groupBy("class").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if(early).alias("early_repaid"),
+        F.sum(F.when(is_finite("early_return_amount"), F.col("early_return_amount"))).alias("early_amount"),
+        F.sum(F.when(is_finite("early_return_amount_3mon"), F.col("early_return_amount_3mon"))).alias(
+            "early_amount_3mon"
+        ),
+    )
+    return agg.select(
+        "class", "loans", "early_repaid", (F.col("early_repaid") / F.col("loans")).alias("early_share"),
+        "early_amount", "early_amount_3mon",
+    )
+
+
+EARLY_REPAYMENT_BY_GRADE_SQL = """
+SELECT class, count(*) AS loans, count(*) FILTER (WHERE early_return > 0) AS early_repaid,
+       CAST(count(*) FILTER (WHERE early_return > 0) AS DOUBLE) / count(*) AS early_share,
+       sum(early_return_amount) FILTER (WHERE NOT isnan(early_return_amount) AND NOT isinf(early_return_amount))
+         AS early_amount,
+       sum(early_return_amount_3mon) FILTER (WHERE NOT isnan(early_return_amount_3mon)
+         AND NOT isinf(early_return_amount_3mon)) AS early_amount_3mon
+FROM loan_records GROUP BY class
+"""

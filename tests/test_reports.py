@@ -32,6 +32,7 @@ CASES = [
     (R.borrower_loan_counts, R.BORROWER_LOAN_COUNTS_SQL),
     (R.grade_default_trend, R.GRADE_DEFAULT_TREND_SQL),
     (R.loan_quality_report, R.LOAN_QUALITY_REPORT_SQL),
+    (R.early_repayment_by_grade, R.EARLY_REPAYMENT_BY_GRADE_SQL),
 ]
 
 
