@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col
 
-# One field: start of line or a comma, then a quoted field or a run of non-commas.
-FIELD_PATTERN = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+# One field: a comma, then a quoted field or a run of non-commas. Lines are read with
+# a comma put in front, so every match is at least one character long and an empty
+# field can never hide the field after it.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def strip_carriage_return(line: str | Column) -> Column:
@@ -31,12 +33,15 @@ def _unquote(field: Column) -> Column:
 
 def split_fields(line: str | Column) -> Column:
     """array<string> of the line's fields; a blank line gives one null field."""
-    raw = F.regexp_extract_all(col(line), F.lit(FIELD_PATTERN), F.lit(1))
-    return F.transform(raw, _unquote)
+    return F.transform(_raw_fields(line), _unquote)
+
+
+def _raw_fields(line: str | Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), col(line)), F.lit(FIELD_PATTERN), F.lit(1))
 
 
 def field_count(line: str | Column) -> Column:
-    return F.size(F.regexp_extract_all(col(line), F.lit(FIELD_PATTERN), F.lit(1)))
+    return F.size(_raw_fields(line))
 
 
 def parse_field(text: Column, spark_type: str) -> Column:

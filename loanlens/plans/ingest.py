@@ -178,7 +178,7 @@ WITH lines AS (
   SELECT file_name, line_no, regexp_replace(value, '\\r$', '') AS text FROM loan_csv_lines
 ), parsed AS (
   SELECT file_name, line_no, text,
-         regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+         regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS fields
   FROM lines
 ), headers AS (
   SELECT file_name, text AS header_text, len(fields) AS header_count,
@@ -205,7 +205,7 @@ FROM kinds GROUP BY file_name
 
 CSV_AMOUNT_HISTOGRAM_SQL = """
 WITH parsed AS (
-  SELECT line_no, text, regexp_extract_all(text, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+  SELECT line_no, text, regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS fields
   FROM (SELECT line_no, regexp_replace(value, '\\r$', '') AS text FROM loan_csv_lines) AS l
 ), amounts AS (
   SELECT line_no, CASE WHEN f LIKE '"%"' AND length(f) >= 2

@@ -87,3 +87,25 @@ def test_positional_histogram_matches_sql(spark, request, folder):
 
     root = request.getfixturevalue(folder)
     assert_same_rows(ingest.csv_amount_histogram(spark, root), duckdb_rows(root, ingest.CSV_AMOUNT_HISTOGRAM_SQL))
+
+
+def test_split_matches_python_csv_writer_on_random_lines(spark):
+    import csv
+    import io
+    import random
+
+    rng = random.Random(20270110)
+    alphabet = ['a', 'b', ' ', ',', '"', 'é', '1', '.']
+    lines, expected = [], []
+    for _ in range(400):
+        fields = ["".join(rng.choice(alphabet) for _ in range(rng.randint(0, 6))) for _ in range(rng.randint(1, 6))]
+        buf = io.StringIO()
+        csv.writer(buf, lineterminator="").writerow(fields)
+        lines.append((buf.getvalue(),))
+        expected.append([f if f != "" else None for f in fields])
+    df = spark.createDataFrame(lines, "value string")
+    got = [r.f for r in df.select(split_fields("value").alias("f")).collect()]
+    for line, want, have in zip(lines, expected, got):
+        if want == [None]:
+            continue
+        assert have == want, line
