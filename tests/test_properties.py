@@ -74,3 +74,23 @@ def test_tenure_numbers_match_python(spark):
         m = re.search("[0-9]+", text) if text is not None else None
         want = int(m.group(0)) if m and int(m.group(0)) < 2**31 else None
         assert years == want, text
+
+
+def test_weighted_f_measure_matches_brute_force(spark):
+    rng = random.Random(SEED + 4)
+    rows = [(round(rng.random(), 2), int(rng.random() < 0.25)) for _ in range(800)]
+    df = spark.createDataFrame(rows, "score double, label int")
+    n = len(rows)
+    p = sum(y for _, y in rows)
+    r = (n - p) / n
+    weights = {1: r, 0: 1 - r}
+    total_pos = r * p
+    got = {x.threshold: x.f_measure for x in curves.f_measure_curve(df, "score", "label").collect()}
+    assert set(got) == {s for s, _ in rows}
+    for t, f in got.items():
+        tp = sum(weights[1] for s, y in rows if y == 1 and s >= t)
+        fp = sum(weights[0] for s, y in rows if y != 1 and s >= t)
+        assert f == pytest.approx(2 * tp / (tp + fp + total_pos), rel=1e-9)
+    best = curves.best_threshold(curves.f_measure_curve(df, "score", "label")).first()
+    top = max(got.values())
+    assert best.f_measure == top and best.threshold == max(t for t, f in got.items() if f == top)
