@@ -136,3 +136,17 @@ def test_command_line(spark, sf0001, scratch):
     assert main(["industry_ranking", f"{sf0001}/loan_records.parquet", out]) == 0
     assert len(_lines(out)) == reports.industry_ranking(spark, sf0001).count()
     assert main(["no_such_job", "x"]) == 2
+
+
+def test_jobs_read_header_csv_input(spark, sf0001, scratch):
+    from loanlens.plans.ingest import LOAN_COLUMNS
+
+    src = os.path.join(scratch, "loans.csv")
+    records = spark.read.parquet(f"{sf0001}/loan_records.parquet")
+    # The export holds the loan columns only, as text with a header line.
+    records.select(*[c for c, _ in LOAN_COLUMNS]).write.option("header", "true").option("escape", '"').csv(src)
+    out = os.path.join(scratch, "shares_from_csv")
+    jobs.employer_share_job(spark, src, out)
+    back = read_headerless_csv(spark, out, "employer_type string, fraction double").collect()
+    want = reports.employer_share(spark, sf0001).collect()
+    assert sorted(map(tuple, back), key=str) == sorted(map(tuple, want), key=str)
