@@ -12,6 +12,14 @@ Jobs:
   default_scoring RECORDS APPLICATIONS SCORES [MODEL]
   upsert_outcomes REPORTS TABLE
 
+Streaming jobs (run until the source has no new files, then stop; rerun to resume):
+  stream_industry_counts SOURCE TABLE CHECKPOINT
+  stream_amount_histogram SOURCE TABLE CHECKPOINT
+  stream_issue_month_counts SOURCE TABLE CHECKPOINT
+  stream_current_outcomes SOURCE TABLE CHECKPOINT
+  stream_csv_ingest SOURCE OUT_DIR CHECKPOINT
+  stream_default_scoring MODEL_DIR SOURCE TABLE CHECKPOINT
+
 IN is a Parquet table or a header CSV file (path ending in .csv).
 """
 
@@ -21,7 +29,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from loanlens.operators.model import DefaultRiskModel
 from loanlens.plans import jobs
+from loanlens.streaming import feeds
 
 PATH_JOBS = {
     "industry_ranking": jobs.industry_ranking_job,
@@ -33,6 +43,11 @@ PATH_JOBS = {
     "loan_csv_ingest": jobs.loan_csv_ingest_job,
     "default_scoring": jobs.default_scoring_job,
     "upsert_outcomes": jobs.upsert_outcomes,
+    "stream_industry_counts": feeds.run_industry_counts,
+    "stream_amount_histogram": feeds.run_amount_histogram,
+    "stream_issue_month_counts": feeds.run_issue_month_counts,
+    "stream_current_outcomes": feeds.run_current_outcomes,
+    "stream_csv_ingest": feeds.run_csv_ingest,
 }
 
 
@@ -48,6 +63,10 @@ def main(argv: list[str]) -> int:
         print(f"areaUnderROC={report.auc} maxFMeasure={report.best_f_measure} bestThreshold={report.best_threshold}")
         report.coefficients.show(30, truncate=False)
         return 0
+    if name == "stream_default_scoring":
+        model_dir, *paths = args
+        feeds.run_default_scoring(spark, DefaultRiskModel.load(spark, model_dir), *paths)
+        return 0
     if name not in PATH_JOBS:
         print(__doc__)
         return 2

@@ -103,3 +103,12 @@ def test_issue_month_counts_close_with_watermark(spark, sf001, scratch):
     for month, loans in streamed.items():
         # Late records are dropped, so a closed month never counts more than the batch view.
         assert 0 < loans <= batch[month]
+
+
+def test_streaming_from_the_command_line(spark, sf0001, scratch):
+    from loanlens.__main__ import main
+
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    assert main(["stream_industry_counts", f"{sf0001}/loan_records.parquet", table, ckpt]) == 0
+    cols = ["industry", "loans"]
+    assert _rows(feeds.industry_counts_table(spark, table), cols) == _rows(reports.industry_ranking(spark, sf0001), cols)
