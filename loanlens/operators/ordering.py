@@ -29,7 +29,8 @@ CHUNK = 64
 def range_bounds_agg(key: str, buckets: int = MAX_RANGES) -> Column:
     """An aggregate giving the approximate quantiles that cut ``key`` into ranges."""
     probs = [i / buckets for i in range(1, max(buckets, 2))]
-    return F.percentile_approx(F.col(key).cast("double"), probs, 10_000)
+    # One array literal, not thousands of literal expressions: keeps code generation small.
+    return F.percentile_approx(F.col(key).cast("double"), F.lit(probs), 10_000)
 
 
 def bounds_from(values, rows: int | None = None, buckets: int | None = None) -> list[float]:
