@@ -99,9 +99,13 @@ def running_totals(
     if tiebreak:
         src = df if materialized else materialize(df)
         parts = buckets or max(1, min(MAX_RANGES, -(-src.count() // ROWS_PER_RANGE)))
-        cut = src.repartitionByRange(parts, *[F.asc_nulls_first(g) for g in groups], key_order, *tiebreak)
-        # The partition id is the range; materializing fixes it for every later read.
-        ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
+        if parts == 1:
+            # Small enough for one range: no cut needed.
+            ranged = src.withColumn("_range", F.lit(0))
+        else:
+            cut = src.repartitionByRange(parts, *[F.asc_nulls_first(g) for g in groups], key_order, *tiebreak)
+            # The partition id is the range; materializing fixes it for every later read.
+            ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
         range_order = F.asc("_range")
     else:
         if not materialized and bounds is None:
