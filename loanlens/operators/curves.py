@@ -147,10 +147,11 @@ def summarize_scores(df: DataFrame, score: str, label: str) -> ScoreSummary:
     """AUC, best F-measure and its threshold from one pass of cumulative counts."""
     points = score_points(df, score, label)
     p, n, bounds = summarize(points)
-    cum = materialize(cumulative_points(points, bounds=bounds))
-    auc = cum.agg((F.sum(_auc_terms(cum)) / F.lit(2.0 * p * n)).alias("auc")).first()["auc"]
-    best = best_threshold(cum.select("threshold", _f_measure(p, n).alias("f_measure"))).first()
-    return ScoreSummary(p, n, float(auc), float(best["f_measure"]), float(best["threshold"]))
+    cum = cumulative_points(points, bounds=bounds)
+    # The largest (F, threshold) pair is the best F with the highest threshold among ties.
+    best = F.max(F.struct(_f_measure(p, n).alias("f"), F.col("threshold").alias("t")))
+    row = cum.agg((F.sum(_auc_terms(cum)) / F.lit(2.0 * p * n)).alias("auc"), best.alias("best")).first()
+    return ScoreSummary(p, n, float(row["auc"]), float(row["best"]["f"]), float(row["best"]["t"]))
 
 
 def f_measure_curve(df: DataFrame, score: str, label: str) -> DataFrame:
