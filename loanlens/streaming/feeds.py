@@ -335,8 +335,25 @@ def ingested_loans(spark: SparkSession, base: str) -> DataFrame:
     return read_changelog(spark, f"{base}/loans", ingest.LOAN_SCHEMA).drop("batch_id")
 
 
+def quarantine_held_lines(spark: SparkSession, base: str) -> int:
+    """Once a feed has ended for good, quarantine the lines still waiting for their
+    file's header, as the batch load does; returns how many there were.
+
+    The lines go to their own table next to the quarantine, written once."""
+    batches = _batch_folders(spark, f"{base}/pending")
+    if not batches:
+        return 0
+    held = spark.read.schema(PENDING_SCHEMA).parquet(f"{base}/pending/batch_id={batches[-1]}")
+    held.write.mode("errorifexists").parquet(f"{base}/unbound")
+    return spark.read.parquet(f"{base}/unbound").count()
+
+
 def quarantined_lines(spark: SparkSession, base: str) -> DataFrame:
-    return read_changelog(spark, f"{base}/quarantine", ingest.QUARANTINE_SCHEMA).drop("batch_id")
+    """Rejected lines, and lines quarantined when their header never arrived."""
+    rejected = read_changelog(spark, f"{base}/quarantine", ingest.QUARANTINE_SCHEMA).drop("batch_id")
+    if _is_directory(spark, f"{base}/unbound"):
+        return rejected.unionByName(spark.read.schema(PENDING_SCHEMA).parquet(f"{base}/unbound"))
+    return rejected
 
 
 def streaming_csv_ingest(spark: SparkSession, root: str) -> DataFrame:

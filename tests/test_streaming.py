@@ -112,3 +112,23 @@ def test_streaming_from_the_command_line(spark, sf0001, scratch):
     assert main(["stream_industry_counts", f"{sf0001}/loan_records.parquet", table, ckpt]) == 0
     cols = ["industry", "loans"]
     assert _rows(feeds.industry_counts_table(spark, table), cols) == _rows(reports.industry_ranking(spark, sf0001), cols)
+
+
+def test_lines_without_a_header_are_quarantined_when_the_feed_ends(spark, odd, scratch):
+    lines = spark.read.parquet(f"{odd}/loan_csv_lines.parquet")
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    # The input lacks one file's header line, so that file's data lines can never be bound.
+    headless = lines.where(~((F.col("file_name") == files[0]) & (F.col("line_no") == 1)))
+    table = os.path.join(scratch, "lines")
+    headless.write.parquet(table)
+    src = os.path.join(scratch, "src")
+    _split(spark, table, src, 3, ["file_name", "line_no"])
+    base = os.path.join(scratch, "out")
+    feeds.run_csv_ingest(spark, src, base, os.path.join(scratch, "ckpt"), files_per_trigger=1)
+    held = feeds.quarantine_held_lines(spark, base)
+    rows, quarantine = ingest.ingest(headless)
+    assert held == lines.where(F.col("file_name") == files[0]).count() - 1
+    cols = ["file_name", "line_no", "value"]
+    assert _rows(feeds.quarantined_lines(spark, base), cols) == _rows(quarantine, cols)
+    got = feeds.ingested_loans(spark, base)
+    assert got.exceptAll(rows).count() == 0 and rows.exceptAll(got).count() == 0
