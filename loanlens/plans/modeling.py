@@ -402,3 +402,25 @@ FROM (SELECT column_name, count(*) AS n, avg(v) FILTER (WHERE pos) AS mean_defau
       FROM used GROUP BY column_name) AS s
 """
 )
+
+
+def _slot_sql(name: str) -> str:
+    if name.endswith("_index"):
+        column = name[: -len("_index")]
+        return (f"CAST(coalesce((SELECT code FROM codes WHERE column_name = '{column}' AND value = l.{column}), "
+                f"(SELECT c FROM null_codes WHERE column_name = '{column}')) AS DOUBLE)")
+    source = _filled_value_sql(name).replace("work_year", "l.work_year") if name == feats.TENURE_NUMBER \
+        else f"CAST(l.{name} AS DOUBLE)"
+    value = f"CAST(CAST({source} AS FLOAT) AS DOUBLE)"
+    return (f"CASE WHEN {value} IS NULL OR isnan({value}) "
+            f"THEN (SELECT fill_value FROM fills WHERE column_name = '{name}') ELSE {value} END")
+
+
+# The 26 inputs of each labelled row, with codes and fill values fitted on all rows.
+FEATURE_VECTOR_SQL = (
+    f"WITH codes AS ({CATEGORY_INDEX_SQL}), fills AS ({MODE_IMPUTE_SQL}),\n"
+    "null_codes AS (SELECT column_name, count(*) FILTER (WHERE value IS NOT NULL) AS c FROM codes GROUP BY 1)\n"
+    "SELECT l.loan_id, l.is_default, [\n  "
+    + ",\n  ".join(_slot_sql(n) for n in feats.FEATURE_NAMES)
+    + "\n] AS features\nFROM loan_records l WHERE l.is_default IS NOT NULL\n"
+)

@@ -21,6 +21,7 @@ CASES = [
     (M.segment_auc, M.SEGMENT_AUC_SQL),
     (M.mode_impute, M.MODE_IMPUTE_SQL),
     (M.feature_class_separation, M.FEATURE_CLASS_SEPARATION_SQL),
+    (M.feature_vector, M.FEATURE_VECTOR_SQL),
 ]
 
 
