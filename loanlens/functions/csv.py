@@ -40,10 +40,6 @@ def _raw_fields(line: str | Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), col(line)), F.lit(FIELD_PATTERN), F.lit(1))
 
 
-def field_count(line: str | Column) -> Column:
-    return F.size(_raw_fields(line))
-
-
 def parse_field(text: Column, spark_type: str) -> Column:
     """Typed value of a text field; text that does not parse gives null.
 

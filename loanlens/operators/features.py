@@ -92,10 +92,6 @@ def dictionary_summary(dictionary: DataFrame, columns=CATEGORY_COLUMNS) -> tuple
     return {c: sizes.get(c, 0) for c in columns}, sum(int(r["entries"]) for r in rows)
 
 
-def null_codes(dictionary: DataFrame, columns=CATEGORY_COLUMNS) -> dict[str, int]:
-    return dictionary_summary(dictionary, columns)[0]
-
-
 def apply_dictionary(df: DataFrame, dictionary: DataFrame, codes_for_null: dict[str, int],
                      dictionary_rows: int, columns=CATEGORY_COLUMNS) -> DataFrame:
     """Add ``<column>_index`` codes by joining each column with its dictionary."""

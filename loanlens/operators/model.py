@@ -215,12 +215,6 @@ def evaluate_training(model: DefaultRiskModel, prepared: PreparedRows) -> curves
     return summary
 
 
-def choose_threshold(model: DefaultRiskModel, prepared: PreparedRows) -> tuple[float, float]:
-    """(threshold, f_measure) with the best class-weighted F-measure on the training scores."""
-    summary = evaluate_training(model, prepared)
-    return summary.best_threshold, summary.best_f_measure
-
-
 def fit_default_model(loans: DataFrame, reg_param: float = REG_PARAM, keep_prepared: bool = False):
     """Fit on ``loans`` (dictionaries and fill values from all its rows, the solver on
     its labelled rows) and set the best-F threshold.
@@ -238,6 +232,6 @@ def fit_default_model(loans: DataFrame, reg_param: float = REG_PARAM, keep_prepa
 
 
 __all__ = [
-    "CATEGORY_COLUMNS", "DefaultRiskModel", "PreparedRows", "choose_threshold", "fit_default_model",
+    "CATEGORY_COLUMNS", "DefaultRiskModel", "PreparedRows", "evaluate_training", "fit_default_model",
     "fit_prepared", "prepare", "score_expr", "training_scores",
 ]
