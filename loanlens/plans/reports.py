@@ -477,7 +477,7 @@ APPROX_PROBABILITIES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 def approx_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate percentiles of principal (Greenwald-Khanna sketch, rank error 1/accuracy)."""
     finite = loan_records(spark, root).where(is_finite("total_loan"))
-    probs = F.array(*[F.lit(p) for p in APPROX_PROBABILITIES])
+    probs = F.lit(list(APPROX_PROBABILITIES))
     q = finite.agg(F.percentile_approx("total_loan", probs, accuracy).alias("q"))
     rows = q.select(
         F.inline(F.transform(probs, lambda p, i: F.struct(p.alias("probability"), F.get("q", i).alias("total_loan"))))
