@@ -27,6 +27,9 @@ UNDETERMINED = "und"
 # Texts per matrix product: bounds the table of trigram counts.
 ROWS = 64
 
+# A text of at least this many characters must resemble its language at least this much.
+JUDGED_CHARS, LEAST_SCORE = 200, 0.3
+
 PREDICTED_SCHEMA = "doc_id long, held_out boolean, lang_pred string, score double"
 
 
@@ -152,6 +155,24 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
     return rows.mapInArrow(run, PREDICTED_SCHEMA)
 
 
+def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` is in one of the learned languages, with all their columns.
+
+    Rejected are texts without a letter, null texts, and texts long enough to judge that resemble none.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        identify = Identifier(prototypes)
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
+            langs, scores = identify(texts)
+            yield batch.filter(pa.array([
+                lang != UNDETERMINED and (score >= LEAST_SCORE or len(text) < JUDGED_CHARS)
+                for text, lang, score in zip(texts, langs, scores)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Learn from four fifths of the labelled documents and predict the language of all."""
     docs = documents(spark, root)
