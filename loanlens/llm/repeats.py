@@ -24,7 +24,7 @@ from loanlens.llm.word_hashes import hash_windows, hash_words
 PASSAGE = 50
 BLOCK = PASSAGE // 2
 # Characters per part of the hash space: bounds the windows that meet in one task.
-PART_CHARS = 24_000_000
+PART_CHARS = 8_000_000
 # A window that occurs this often within one batch counts as a hit, whoever holds its block.
 OFTEN = 64
 
@@ -136,7 +136,7 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
     """(part of a batch, document ids, texts); the first two columns are doc_id and text."""
     for batch in batches:
         texts = batch.column(1).to_pylist()
-        for a, b in slices([len(t) for t in texts], 8_000_000):
+        for a, b in slices([len(t) for t in texts]):
             part = batch.slice(a, b - a)
             yield part, part.column(0).to_numpy(), texts[a:b]
 
@@ -236,16 +236,18 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     copies of one document, and a passage cut at a place of one is cut there in all.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    named = docs.where("doc_id IS NOT NULL")
+    named, unnamed = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
     total = named.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(1, -(-total // PART_CHARS))
 
     def join(places: DataFrame, how: str) -> DataFrame:
         own = places.select(F.col("doc_id").alias("of"), "places").hint("shuffle_hash")
-        return docs.join(own, F.col("doc_id") == F.col("of"), how).select("doc_id", "text", "places")
+        # Both joins read the same rows and columns, so the texts are shuffled once.
+        return named.join(own, F.col("doc_id") == F.col("of"), how).select("doc_id", "text", "places")
 
     repeated = repeated_passages(join(anchor_hits(named, parts), "inner"), parts)
-    return join(repeated, "left").mapInArrow(_cut, CUT_SCHEMA)
+    whole = unnamed.withColumn("places", F.lit(None).cast("array<int>"))
+    return join(repeated, "left").union(whole).mapInArrow(_cut, CUT_SCHEMA)
 
 
 def cut_documents(spark: SparkSession, root: str) -> DataFrame:
