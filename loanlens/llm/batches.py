@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from itertools import islice
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+import loanlens
 
 # Characters handled at once: bounds the numpy arrays a task holds, whatever the batch size.
 SLICE_CHARS = 2_000_000
@@ -17,6 +24,27 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that it need not be installed there."""
+    sc = spark.sparkContext
+    if sc.applicationId not in _shipped:
+        _shipped.add(sc.applicationId)
+        package = os.path.dirname(os.path.abspath(loanlens.__file__))
+        archive = os.path.join(tempfile.mkdtemp(prefix="loanlens-package-"), "loanlens")
+        sc.addPyFile(shutil.make_archive(archive, "zip", os.path.dirname(package), os.path.basename(package)))
+
+
+def map_batches(
+    df: DataFrame, run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``df.mapInArrow``, with this package at hand in the tasks."""
+    ship_package(df.sparkSession)
+    return df.mapInArrow(run, schema)
+
+
 def slices(sizes: Sequence[int], limit: int = SLICE_CHARS) -> Iterator[tuple[int, int]]:
     """Cut items into consecutive runs of at most ``limit`` in total; a larger item stands alone."""
     start, total = 0, 0

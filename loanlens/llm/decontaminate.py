@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.batches import documents, ranges, slices
+from loanlens.llm.batches import documents, map_batches, ranges, slices
 from loanlens.llm.word_hashes import hash_windows
 
 GRAM = 12
@@ -159,7 +159,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([*columns, pa.array([r[4] for r in rows], pa.int32())],
                                                      names=["doc_id", "item_id", "start", "end", "edits"])
 
-        return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, LEAKS_SCHEMA)
+        return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, LEAKS_SCHEMA)
 
     found = [search(items) for items in benchmark_blocks(benchmark)]
     result = found[0]
@@ -180,7 +180,7 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                     clean[[a + leak[0] for leak in index.leaks(texts[a:b])]] = False
                 yield batch.filter(pa.array(clean))
 
-        docs = docs.mapInArrow(run, docs.schema)
+        docs = map_batches(docs, run, docs.schema)
     return docs
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.batches import documents, slices
+from loanlens.llm.batches import documents, map_batches, slices
 
 DIMENSIONS = 512
 # Letter classes: 0 is everything that is no letter, then a-z, then other letters by code point.
@@ -104,7 +104,7 @@ def learn_languages(labelled: DataFrame) -> dict[str, np.ndarray]:
                 "value": pa.array(vector.astype(np.int64))})
 
     rows = labelled.select("text", F.col("lang").cast("string")).dropna()
-    sums = rows.mapInArrow(run, "lang string, at int, value long").groupBy("lang", "at").agg(F.sum("value").alias("value"))
+    sums = map_batches(rows, run, "lang string, at int, value long").groupBy("lang", "at").agg(F.sum("value").alias("value"))
     prototypes: dict[str, np.ndarray] = {}
     for r in sums.collect():
         prototypes.setdefault(r["lang"], np.zeros(DIMENSIONS))[r["at"]] = r["value"]
@@ -152,7 +152,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> Da
                 names=["doc_id", "held_out", "lang_pred", "score"])
 
     rows = docs.select(F.col("doc_id").cast("long"), held_out().alias("held_out"), "text")
-    return rows.mapInArrow(run, PREDICTED_SCHEMA)
+    return map_batches(rows, run, PREDICTED_SCHEMA)
 
 
 def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
@@ -170,7 +170,7 @@ def keep_identified(docs: DataFrame, prototypes: dict[str, np.ndarray]) -> DataF
                 lang != UNDETERMINED and (score >= LEAST_SCORE or len(text) < JUDGED_CHARS)
                 for text, lang, score in zip(texts, langs, scores)], pa.bool_()))
 
-    return docs.mapInArrow(run, docs.schema)
+    return map_batches(docs, run, docs.schema)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.batches import WordCodes, documents, ranges, slices
+from loanlens.llm.batches import WordCodes, documents, map_batches, ranges, slices
 
 SPACE = "▁"
 NO_RANK = np.iinfo(np.int32).max
@@ -302,7 +302,7 @@ def encode(df: DataFrame, model: bytes, text: str = "text", to: str = "ids") ->
                 part = batch.slice(a, b - a)
                 yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*part.schema.names, to])
 
-    return kept.mapInArrow(run, schema)
+    return map_batches(kept, run, schema)
 
 
 def decode(df: DataFrame, model: bytes, ids: str = "ids", to: str = "text") -> DataFrame:
@@ -319,7 +319,7 @@ def decode(df: DataFrame, model: bytes, ids: str = "ids", to: str = "text") -> D
             texts = pa.array([t.decode() for t in codec.decode_all(flat, counts)], pa.string())
             yield pa.RecordBatch.from_arrays([*batch.columns, texts], names=[*batch.schema.names, to])
 
-    return kept.mapInArrow(run, schema)
+    return map_batches(kept, run, schema)
 
 
 def round_trip_digests(docs: DataFrame, model: bytes) -> DataFrame:
@@ -342,7 +342,7 @@ def round_trip_digests(docs: DataFrame, model: bytes) -> DataFrame:
                      pa.array(decoded, pa.string())],
                     names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, CODED_SCHEMA)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, CODED_SCHEMA)
 
 
 def coded_documents(spark: SparkSession, root: str) -> DataFrame:

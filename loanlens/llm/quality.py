@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.batches import Numbering, documents, slices
+from loanlens.llm.batches import Numbering, documents, map_batches, slices
 
 FEATURES = 4096
 # Documents that the scorer learns from, at most about this many; the vote counts cover all.
@@ -147,7 +147,7 @@ def learn_quality(docs: DataFrame) -> np.ndarray:
 
     texts = docs.select("text")
     # At most one row per pattern reaches the driver.
-    votes = texts.mapInArrow(vote, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n")).collect()
+    votes = map_batches(texts, vote, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n")).collect()
     patterns, counts = (np.array([r[k] for r in votes], np.int64) for k in (0, 1))
     good = fit_label_model(patterns, counts)
 
@@ -162,7 +162,7 @@ def learn_quality(docs: DataFrame) -> np.ndarray:
 
     share = min(1.0, TRAINING_DOCUMENTS / max(int(counts.sum()), 1))
     chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = chosen.mapInArrow(sample, "target double, at binary, value binary").collect()
+    rows = map_batches(chosen, sample, "target double, at binary, value binary").collect()
     return fit_scorer([(r["target"], np.frombuffer(r["at"], np.int16), np.frombuffer(r["value"], np.float32)) for r in rows])
 
 
@@ -199,7 +199,7 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
             score = np.where(features.any(axis=1), score, 0.0)
             yield pa.RecordBatch.from_arrays([part.column(0), pa.array(score), pa.array(score >= 0.5)], names=["doc_id", "score", "keep"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, SCORES_SCHEMA)
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, SCORES_SCHEMA)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

@@ -11,14 +11,14 @@ by itself stays there, so a passage in a third of all documents sends one entry
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.batches import documents, ranges, slices
+from loanlens.llm.batches import documents, map_batches, ranges, slices
 from loanlens.llm.word_hashes import hash_windows, hash_words
 
 PASSAGE = 50
@@ -96,14 +96,14 @@ def _places_by_document(ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
                                       names=["doc_id", "places"])
 
 
-def _local_hits(ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """Places that a batch has settled, in the form of packed rows: part -1, no hashes."""
-    own = _places_by_document(ids, places)
-    rows = [(np.array([i], np.int64).tobytes(), np.array(p, np.int32).tobytes()) for i, p in zip(*(c.to_pylist() for c in own.columns))]
-    none = pa.array([None] * len(rows), pa.binary())
+def _local_hits(parts: int, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """Places that a batch has settled, as packed rows without hashes, one per document."""
+    docs, held = (c.to_pylist() for c in _places_by_document(ids, places).columns)
+    none = pa.array([None] * len(docs), pa.binary())
     return pa.RecordBatch.from_arrays(
-        [pa.array([-1] * len(rows), pa.int32()), pa.array([r[0] for r in rows], pa.binary()),
-         pa.array([r[1] for r in rows], pa.binary()), none, none], names=["part", "ids", "places", "hashes", "marks"])
+        [pa.array([i % parts for i in docs], pa.int32()), pa.array([_planes(np.array([i], np.int64)) for i in docs], pa.binary()),
+         pa.array([_planes(np.array(p, np.int32)) for p in held], pa.binary()), none, none],
+        names=["part", "ids", "places", "hashes", "marks"])
 
 
 def _windows(texts: list[str], ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,26 +114,26 @@ def _windows(texts: list[str], ids: np.ndarray, size: int) -> tuple[np.ndarray,
     return ids[owner], starts - (np.cumsum(counts) - counts)[owner], hashes
 
 
-def _exchange(entries: DataFrame, settle) -> DataFrame:
-    """Bring the packed entries of each part together, settle them, and gather places by document."""
-    def run(table: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([_places_by_document(*settle(*_entries(table)))])
-
-    far = entries.where("part >= 0").groupBy("part").applyInArrow(run, HITS_SCHEMA)
+def _exchange(entries: DataFrame, settle: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+    """Bring the packed entries of each part together, settle them, and gather all places by document."""
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([int(np.frombuffer(i.as_py(), "<i8")[0]) for i in batch.column(0)], pa.int64()),
-                 pa.array([np.frombuffer(p.as_py(), "<i4") for p in batch.column(1)], pa.list_(pa.int32()))],
-                names=["doc_id", "places"])
+    def run(table: pa.Table) -> pa.Table:
+        open_rows = table.filter(table["hashes"].is_valid())
+        found = [_places_by_document(*settle(*_entries(open_rows)))] if open_rows.num_rows else []
+        done = table.filter(table["hashes"].is_null())
+        if done.num_rows:
+            found.append(pa.RecordBatch.from_arrays(
+                [pa.array([int(_numbers(i.as_py(), "<i8")[0]) for i in done["ids"]], pa.int64()),
+                 pa.array([_numbers(p.as_py(), "<i4") for p in done["places"]], pa.list_(pa.int32()))],
+                names=["doc_id", "places"]))
+        return pa.Table.from_batches(found)
 
-    near = entries.where("part < 0").select("ids", "places").mapInArrow(unpack, HITS_SCHEMA)
-    return far.union(near).groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    found = entries.groupBy("part").applyInArrow(run, HITS_SCHEMA)
+    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[str]]]:
-    """(part of a batch, document ids, texts); the first two columns are doc_id and text."""
+    """(part of a batch, document ids, texts); the first two columns are the id and the text."""
     for batch in batches:
         texts = batch.column(1).to_pylist()
         for a, b in slices([len(t) for t in texts]):
@@ -142,7 +142,10 @@ def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
 
 
 def anchor_hits(docs: DataFrame, parts: int) -> DataFrame:
-    """Places where a window of BLOCK words equals a fixed block of another document, or is such a block."""
+    """Places where a window of BLOCK words equals a fixed block of another document, or is such a block.
+
+    ``docs`` has id and text.
+    """
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, ids, texts in _batches(batches):
@@ -162,20 +165,20 @@ def anchor_hits(docs: DataFrame, parts: int) -> DataFrame:
             marks[groups.order] = groups.spread(np.logical_or, block)
             yield _packed(parts, ids[sent], places[sent], hashes[sent], np.where(np.isin(sent, settled), marks[sent], block[sent]))
             if len(settled):
-                yield _local_hits(ids[settled], places[settled])
+                yield _local_hits(parts, ids[settled], places[settled])
 
     def settle(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         groups = Groups(hashes, ids)
         hit = (groups.spread(np.maximum, ids) > groups.smallest) & groups.spread(np.logical_or, block)
         return ids[groups.order[hit]], places[groups.order[hit]]
 
-    return _exchange(docs.mapInArrow(probe, ENTRIES_SCHEMA), settle)
+    return _exchange(map_batches(docs, probe, ENTRIES_SCHEMA), settle)
 
 
 def repeated_passages(anchored: DataFrame, parts: int) -> DataFrame:
     """Places of the passages of PASSAGE words that also start in a document with a smaller id.
 
-    ``anchored`` has doc_id, text and the places of anchor hits.
+    ``anchored`` has id, text and the places of anchor hits.
     """
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,13 +202,13 @@ def repeated_passages(anchored: DataFrame, parts: int) -> DataFrame:
             sent = np.sort(groups.order[~groups.later])
             yield _packed(parts, ids[sent], places[sent], hashes[sent], np.zeros(len(sent), bool))
             if len(settled):
-                yield _local_hits(ids[settled], places[settled])
+                yield _local_hits(parts, ids[settled], places[settled])
 
     def settle(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         groups = Groups(hashes, ids)
         return ids[groups.order[groups.later]], places[groups.order[groups.later]]
 
-    return _exchange(anchored.select("doc_id", "text", "places").mapInArrow(extend, ENTRIES_SCHEMA), settle)
+    return _exchange(map_batches(anchored, extend, ENTRIES_SCHEMA), settle)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -235,19 +238,19 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     without a doc_id are neither searched nor cut. Rows that repeat a doc_id are taken as
     copies of one document, and a passage cut at a place of one is cut there in all.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-    named, unnamed = docs.where("doc_id IS NOT NULL"), docs.where("doc_id IS NULL")
+    docs = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    named, unnamed = docs.where("id IS NOT NULL"), docs.where("id IS NULL")
     total = named.agg(F.sum(F.length("text"))).first()[0] or 0
     parts = max(1, -(-total // PART_CHARS))
 
     def join(places: DataFrame, how: str) -> DataFrame:
-        own = places.select(F.col("doc_id").alias("of"), "places").hint("shuffle_hash")
+        own = places.hint("shuffle_hash")
         # Both joins read the same rows and columns, so the texts are shuffled once.
-        return named.join(own, F.col("doc_id") == F.col("of"), how).select("doc_id", "text", "places")
+        return named.join(own, F.col("id") == F.col("doc_id"), how).select("id", "text", "places")
 
     repeated = repeated_passages(join(anchor_hits(named, parts), "inner"), parts)
     whole = unnamed.withColumn("places", F.lit(None).cast("array<int>"))
-    return join(repeated, "left").union(whole).mapInArrow(_cut, CUT_SCHEMA)
+    return map_batches(join(repeated, "left").union(whole), _cut, CUT_SCHEMA)
 
 
 def cut_documents(spark: SparkSession, root: str) -> DataFrame:

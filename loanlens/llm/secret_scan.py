@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.batches import documents
+from loanlens.llm.batches import documents, map_batches
 from loanlens.session import fresh_folder
 
 # Kind, pattern, and the least length of the group that must reach it (0: the whole match).
@@ -92,7 +92,7 @@ def scan_versions(versions: DataFrame, ledger: str) -> DataFrame:
     # Building the hash table on the narrow side spares a sort of the texts.
     new = rows.join(carriers.hint("shuffle_hash"),
                     (F.col("blob") == F.col("new_blob")) & F.col("path").eqNullSafe(F.col("carrier")), "left_semi")
-    new.select("blob", "text").mapInArrow(_scan, LEDGER_SCHEMA).write.mode("append").parquet(ledger)
+    map_batches(new.select("blob", "text"), _scan, LEDGER_SCHEMA).write.mode("append").parquet(ledger)
     found = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger)
              .where((F.col("rules") == RULES_VERSION) & (F.size("spans") > 0))
              .dropDuplicates(["blob"]).select("blob", "spans"))

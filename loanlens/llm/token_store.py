@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.llm.batches import WordCodes, documents, slices
+from loanlens.llm.batches import WordCodes, documents, map_batches, slices
 from loanlens.session import fresh_folder
 
 # Ids per word and bits per id, by selector. The last selector is the escape for wide ids.
@@ -164,7 +164,7 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int, folder: str) ->
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
     ordered = rows.repartitionByRange("doc_id", "tie").sortWithinPartitions("doc_id", "tie")
-    ordered.select("doc_id", "text").mapInArrow(run, RECORD_SCHEMA).write.parquet(folder)
+    map_batches(ordered.select("doc_id", "text"), run, RECORD_SCHEMA).write.parquet(folder)
 
 
 def _records(spark: SparkSession, folder: str) -> tuple[DataFrame, dict[int, int]]:
@@ -201,7 +201,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                     [pa.array(doc_ids, pa.int64()), pa.array(start), pa.ListArray.from_arrays(offsets, ids)],
                     names=["doc_id", "start", "ids"])
 
-    return records.mapInArrow(run, IDS_SCHEMA)
+    return map_batches(records, run, IDS_SCHEMA)
 
 
 def token_positions(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,7 +218,7 @@ def token_positions(spark: SparkSession, folder: str) -> DataFrame:
                     [pa.array(doc_ids, pa.int64()), pa.array(start), pa.array(counts), pa.array(sums, pa.int64())],
                     names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    return records.mapInArrow(run, POSITION_SCHEMA)
+    return map_batches(records, run, POSITION_SCHEMA)
 
 
 def stored_documents(spark: SparkSession, root: str) -> DataFrame:

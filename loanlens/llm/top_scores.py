@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from loanlens.llm.batches import map_batches
 from loanlens.session import fresh_folder
 
 SCALE = 1024
@@ -82,7 +83,7 @@ def _histogram(candidates: DataFrame, block: QueryBlock, low: np.ndarray, high:
         cells = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"cell": cells, "n": counts[cells]})
 
-    return candidates.mapInArrow(run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
+    return map_batches(candidates, run, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect()
 
 
 def kth_scores(candidates: DataFrame, block: QueryBlock, k: int, largest: int) -> np.ndarray:
@@ -121,7 +122,7 @@ def _reaching(candidates: DataFrame, block: QueryBlock, limits: np.ndarray, k: i
                 [pa.array(block.ids[queries[q[best]]]), pa.array(ids[c[best]]), pa.array(found[best])],
                 names=["query_id", "vec_id", "score"])
 
-    return candidates.mapInArrow(run, RESULT_SCHEMA)
+    return map_batches(candidates, run, RESULT_SCHEMA)
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
