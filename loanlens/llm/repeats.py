@@ -29,7 +29,8 @@ PART_CHARS = 8_000_000
 OFTEN = 64
 
 ENTRIES_SCHEMA = "part int, ids binary, places binary, hashes binary, marks binary"
-HITS_SCHEMA = "doc_id long, places array<int>"
+FOUND_SCHEMA = "part int, ids binary, places binary"
+RUNS_SCHEMA = "doc_id long, starts array<int>, lengths array<int>"
 CUT_SCHEMA = "doc_id long, n_words long, n_removed long, kept string"
 
 
@@ -87,23 +88,39 @@ class Groups:
         return np.repeat(combine.reduceat(values[self.order], self.starts), self.sizes) if len(values) else values
 
 
-def _places_by_document(ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    order = np.lexsort((places, ids))
-    ids, places = ids[order], places[order]
-    docs, at = np.unique(ids, return_index=True)
-    offsets = np.append(at, len(ids)).astype(np.int32)
-    return pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.ListArray.from_arrays(offsets, places.astype(np.int32))],
-                                      names=["doc_id", "places"])
+def _found(parts: int, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """Settled places as packed rows, one for each part of the documents."""
+    order = np.lexsort((places, ids, ids % parts))
+    ids, places = ids[order], places[order].astype(np.int32)
+    used, at = np.unique(ids % parts, return_index=True)
+    ends = np.append(at[1:], len(ids))
+    return pa.RecordBatch.from_pydict({
+        "part": pa.array(used, pa.int32()),
+        "ids": pa.array([_planes(np.diff(ids[a:b], prepend=0)) for a, b in zip(at, ends)], pa.binary()),
+        "places": pa.array([_planes(places[a:b]) for a, b in zip(at, ends)], pa.binary())})
+
 
+def _settled_rows(parts: int, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    """The same among rows with hashes, where these have none."""
+    found = _found(parts, ids, places)
+    none = pa.array([None] * found.num_rows, pa.binary())
+    return pa.RecordBatch.from_arrays([*found.columns, none, none], names=["part", "ids", "places", "hashes", "marks"])
 
-def _local_hits(parts: int, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    """Places that a batch has settled, as packed rows without hashes, one per document."""
-    docs, held = (c.to_pylist() for c in _places_by_document(ids, places).columns)
-    none = pa.array([None] * len(docs), pa.binary())
-    return pa.RecordBatch.from_arrays(
-        [pa.array([i % parts for i in docs], pa.int32()), pa.array([_planes(np.array([i], np.int64)) for i in docs], pa.binary()),
-         pa.array([_planes(np.array(p, np.int32)) for p in held], pa.binary()), none, none],
-        names=["part", "ids", "places", "hashes", "marks"])
+
+def _runs(table: pa.Table) -> pa.Table:
+    """Each document's places as runs of consecutive words."""
+    ids = np.concatenate([np.cumsum(_numbers(i.as_py(), "<i8")) for i in table["ids"]])
+    places = np.concatenate([_numbers(p.as_py(), "<i4") for p in table["places"]])
+    order = np.lexsort((places, ids))
+    ids, places = ids[order], places[order]
+    new = np.ones(len(ids), bool)
+    new[1:] = (ids[1:] != ids[:-1]) | (places[1:] > places[:-1] + 1)
+    starts = np.flatnonzero(new)
+    lengths = places[np.append(starts[1:], len(ids)) - 1] - places[starts] + 1
+    docs, at = np.unique(ids[starts], return_index=True)
+    offsets = np.append(at, len(starts)).astype(np.int32)
+    return pa.table({"doc_id": docs, "starts": pa.ListArray.from_arrays(offsets, places[starts]),
+                     "lengths": pa.ListArray.from_arrays(offsets, lengths)})
 
 
 def _windows(texts: list[str], ids: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,22 +131,17 @@ def _windows(texts: list[str], ids: np.ndarray, size: int) -> tuple[np.ndarray,
     return ids[owner], starts - (np.cumsum(counts) - counts)[owner], hashes
 
 
-def _exchange(entries: DataFrame, settle: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def _exchange(entries: DataFrame, parts: int, settle: Callable[..., tuple[np.ndarray, np.ndarray]]) -> DataFrame:
     """Bring the packed entries of each part together, settle them, and gather all places by document."""
 
     def run(table: pa.Table) -> pa.Table:
+        found = [table.filter(table["hashes"].is_null()).select(["part", "ids", "places"])]
         open_rows = table.filter(table["hashes"].is_valid())
-        found = [_places_by_document(*settle(*_entries(open_rows)))] if open_rows.num_rows else []
-        done = table.filter(table["hashes"].is_null())
-        if done.num_rows:
-            found.append(pa.RecordBatch.from_arrays(
-                [pa.array([int(_numbers(i.as_py(), "<i8")[0]) for i in done["ids"]], pa.int64()),
-                 pa.array([_numbers(p.as_py(), "<i4") for p in done["places"]], pa.list_(pa.int32()))],
-                names=["doc_id", "places"]))
-        return pa.Table.from_batches(found)
+        if open_rows.num_rows:
+            found.append(pa.Table.from_batches([_found(parts, *settle(*_entries(open_rows)))]))
+        return pa.concat_tables(found)
 
-    found = entries.groupBy("part").applyInArrow(run, HITS_SCHEMA)
-    return found.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    return entries.groupBy("part").applyInArrow(run, FOUND_SCHEMA).groupBy("part").applyInArrow(_runs, RUNS_SCHEMA)
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, list[str]]]:
@@ -165,20 +177,20 @@ def anchor_hits(docs: DataFrame, parts: int) -> DataFrame:
             marks[groups.order] = groups.spread(np.logical_or, block)
             yield _packed(parts, ids[sent], places[sent], hashes[sent], np.where(np.isin(sent, settled), marks[sent], block[sent]))
             if len(settled):
-                yield _local_hits(parts, ids[settled], places[settled])
+                yield _settled_rows(parts, ids[settled], places[settled])
 
     def settle(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         groups = Groups(hashes, ids)
         hit = (groups.spread(np.maximum, ids) > groups.smallest) & groups.spread(np.logical_or, block)
         return ids[groups.order[hit]], places[groups.order[hit]]
 
-    return _exchange(map_batches(docs, probe, ENTRIES_SCHEMA), settle)
+    return _exchange(map_batches(docs, probe, ENTRIES_SCHEMA), parts, settle)
 
 
 def repeated_passages(anchored: DataFrame, parts: int) -> DataFrame:
     """Places of the passages of PASSAGE words that also start in a document with a smaller id.
 
-    ``anchored`` has id, text and the places of anchor hits.
+    ``anchored`` has id, text and the runs of anchor hits (starts, lengths).
     """
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,11 +198,11 @@ def repeated_passages(anchored: DataFrame, parts: int) -> DataFrame:
             words, counts = hash_words(texts)
             hashes, starts = hash_windows(words, counts, PASSAGE)
             # Passages that hold an anchor whole.
-            sizes = np.array([len(p) for p in part.column(2)], np.int64)
-            anchors = part.column(2).flatten().to_numpy() + np.repeat(np.cumsum(counts) - counts, sizes)
+            runs = np.array([len(r) for r in part.column(2)], np.int64)
+            anchors = part.column(2).flatten().to_numpy() + np.repeat(np.cumsum(counts) - counts, runs)
             marked = np.zeros(len(words) + 1, np.int64)
             np.add.at(marked, np.maximum(anchors - BLOCK, 0), 1)
-            np.add.at(marked, anchors + 1, -1)
+            np.add.at(marked, anchors + part.column(3).flatten().to_numpy(), -1)
             near = np.cumsum(marked)[starts] > 0
             hashes, starts = hashes[near], starts[near]
             if not len(starts):
@@ -202,26 +214,25 @@ def repeated_passages(anchored: DataFrame, parts: int) -> DataFrame:
             sent = np.sort(groups.order[~groups.later])
             yield _packed(parts, ids[sent], places[sent], hashes[sent], np.zeros(len(sent), bool))
             if len(settled):
-                yield _local_hits(parts, ids[settled], places[settled])
+                yield _settled_rows(parts, ids[settled], places[settled])
 
     def settle(ids: np.ndarray, places: np.ndarray, hashes: np.ndarray, _: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         groups = Groups(hashes, ids)
         return ids[groups.order[groups.later]], places[groups.order[groups.later]]
 
-    return _exchange(map_batches(anchored, extend, ENTRIES_SCHEMA), settle)
+    return _exchange(map_batches(anchored, extend, ENTRIES_SCHEMA), parts, settle)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     blanks = str.maketrans(dict.fromkeys("\t\n\v\f\r", " "))
     for batch in batches:
         out = []
-        for text, places in zip(batch.column(1).to_pylist(), batch.column(2)):
+        for text, starts, lengths in zip(batch.column(1).to_pylist(), batch.column(2), batch.column(3)):
             words = [w for w in text.translate(blanks).split(" ") if w]
             kept = words
-            if places.is_valid:
+            if starts.is_valid:
                 gone = np.zeros(len(words), bool)
-                starts = places.values.to_numpy().astype(np.int64)
-                covered = ranges(starts, np.full(len(starts), PASSAGE))
+                covered = ranges(starts.values.to_numpy(), lengths.values.to_numpy().astype(np.int64) + PASSAGE - 1)
                 gone[covered[covered < len(words)]] = True
                 kept = [words[i] for i in np.flatnonzero(~gone)]
             out.append((len(words), len(words) - len(kept), " ".join(kept)))
@@ -246,10 +257,11 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     def join(places: DataFrame, how: str) -> DataFrame:
         own = places.hint("shuffle_hash")
         # Both joins read the same rows and columns, so the texts are shuffled once.
-        return named.join(own, F.col("id") == F.col("doc_id"), how).select("id", "text", "places")
+        return named.join(own, F.col("id") == F.col("doc_id"), how).select("id", "text", "starts", "lengths")
 
     repeated = repeated_passages(join(anchor_hits(named, parts), "inner"), parts)
-    whole = unnamed.withColumn("places", F.lit(None).cast("array<int>"))
+    none = F.lit(None).cast("array<int>")
+    whole = unnamed.select("id", "text", none.alias("starts"), none.alias("lengths"))
     return map_batches(join(repeated, "left").union(whole), _cut, CUT_SCHEMA)
 
 
