@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -109,15 +110,46 @@ def unpack(words: np.ndarray, block_words: np.ndarray, total: int) -> np.ndarray
 
 
 class WordTokenizer:
-    """Word-wise encoding with a tokenizers file whose pieces never reach across white space."""
+    """Word-wise encoding with a tokenizers file whose pieces never reach across white space.
+
+    Marks at a word's end have tokens of their own, so ``end`` and ``end.`` share their letters' ids.
+    Words of letters are encoded side by side in one text and told apart by the word-end suffix.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_str(definition)
+        self.last = np.zeros(self.library.get_vocab_size(), bool)
+        for piece, i in self.library.get_vocab().items():
+            self.last[i] = piece.endswith("</w>")
+        self.parts = WordCodes(self._encode)
 
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        parts = []
+        for word in words:
+            letters = word.rstrip(punctuation)
+            # Some letters are no letters alone once they are in lower case.
+            parts += (letters, word[len(letters):]) if letters.lower().isalpha() else (word, "")
+        ids, counts = self.parts.lookup(parts)
+        return ids, counts.reshape(-1, 2).sum(axis=1)
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        plain = np.fromiter((w.lower().isalpha() for w in words), bool, len(words))
+        letters = [w for w, p in zip(words, plain) if p]
+        joined = np.array(self.library.encode(" ".join(letters), add_special_tokens=False).ids, np.int32)
+        ends = np.flatnonzero(self.last[joined]) + 1
+        if len(ends) != len(letters):  # a letter that falls apart when normalised
+            return self._each(words)
+        ids, counts = self._each([w for w, p in zip(words, plain) if not p])
+        sizes = np.empty(len(words), np.int64)
+        sizes[plain], sizes[~plain] = np.diff(ends, prepend=0), counts
+        out, own = np.empty(int(sizes.sum()), np.int32), np.repeat(plain, sizes)
+        out[own], out[~own] = joined, ids
+        return out, sizes
+
+    def _each(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         coded = [e.ids for e in self.library.encode_batch_fast(words, add_special_tokens=False)]
         counts = np.fromiter(map(len, coded), np.int64, len(coded))
         return np.fromiter((i for ids in coded for i in ids), np.int32, int(counts.sum())), counts
