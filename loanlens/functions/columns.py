@@ -38,6 +38,13 @@ def first_digit_run(c: str | Column) -> Column:
     return F.when(digits != "", digits)
 
 
+def number_exceeds(digits: str | Column, limit: int) -> Column:
+    """Whether a run of digits, however long, is a number above ``limit``."""
+    value = F.regexp_replace(col(digits), "^0+", "")
+    size = len(str(limit))
+    return (F.length(value) > size) | ((F.length(value) == size) & (value > str(limit)))
+
+
 def tenure_years(c: str | Column) -> Column:
     """The first digit run of a tenure text read as a whole number."""
     return first_digit_run(c).try_cast("int")

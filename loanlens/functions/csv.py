@@ -13,15 +13,17 @@ from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col
 
-# One field: a comma, then a quoted field or a run of non-commas. Lines are read with
-# a comma put in front, so every match is at least one character long and an empty
-# field can never hide the field after it.
-FIELD_PATTERN = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# One field: a comma, then text outside quotes and quoted parts, which may hold commas; a quote
+# that never closes reaches to the line's end. Lines are read with a comma put in front, so every
+# match is at least one character long and an empty field can never hide the field after it.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
+# A decimal number as exports write it, or NaN; no type suffix such as 5d.
+NUMBER_PATTERN = r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\s*$"
 
 
 def strip_carriage_return(line: str | Column) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(col(line), "\r$", "")
+    return F.regexp_replace(col(line), r"\r\z", "")
 
 
 def _unquote(field: Column) -> Column:
@@ -51,7 +53,7 @@ def parse_field(text: Column, spark_type: str) -> Column:
     if spark_type in ("int", "bigint"):
         return F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), text.try_cast(spark_type))
     if spark_type == "double":
-        return text.try_cast("double")
+        return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
     if spark_type == "timestamp":
         return text.try_cast("timestamp")
     if spark_type == "date":

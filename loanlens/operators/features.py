@@ -29,9 +29,9 @@ FILLED_COLUMNS = NUMERIC_FEATURES + (TENURE_NUMBER,)
 FEATURE_NAMES = NUMERIC_FEATURES + tuple(f"{c}_index" for c in CATEGORY_COLUMNS) + (TENURE_NUMBER,)
 
 LABEL = "is_default"
-# Dictionaries up to this many entries (tens of MB even for long texts) are broadcast;
-# larger ones are joined by shuffle.
-BROADCAST_DICTIONARY_ROWS = 100_000
+# Each column's most frequent values, up to this many, are broadcast. Only rows with a rarer value
+# are shuffled, and no rare value is a hot key.
+FREQUENT_VALUES = 10_000
 
 
 class NoValueError(ValueError):
@@ -93,16 +93,25 @@ def dictionary_summary(dictionary: DataFrame, columns=CATEGORY_COLUMNS) -> tuple
 
 
 def apply_dictionary(df: DataFrame, dictionary: DataFrame, codes_for_null: dict[str, int],
-                     dictionary_rows: int, columns=CATEGORY_COLUMNS) -> DataFrame:
-    """Add ``<column>_index`` codes by joining each column with its dictionary."""
+                     columns=CATEGORY_COLUMNS) -> DataFrame:
+    """Add ``<column>_index`` codes by joining each column with its dictionary.
+
+    Codes follow the frequency, so a column's first FREQUENT_VALUES codes are its most frequent
+    values; ``codes_for_null`` says how many values each column has.
+    """
     out = df
     for c in columns:
         entries = dictionary.where(F.col("column_name") == c).select(
             F.col("value").alias(f"_v_{c}"), F.col("code").alias(f"_code_{c}")
         ).where(F.col(f"_v_{c}").isNotNull())
-        if dictionary_rows <= BROADCAST_DICTIONARY_ROWS:
-            entries = F.broadcast(entries)
-        out = out.join(entries, out[c].cast("string") == entries[f"_v_{c}"], "left")
+        frequent = F.broadcast(entries.where(F.col(f"_code_{c}") < FREQUENT_VALUES))
+        rows, value = out, F.col(c).cast("string")
+        out = rows.join(frequent, value == F.col(f"_v_{c}"), "left")
+        if codes_for_null[c] > FREQUENT_VALUES:
+            is_rare = F.col(f"_code_{c}").isNull() & F.col(c).isNotNull()
+            rare = out.where(is_rare).select(*rows.columns).join(
+                entries.where(F.col(f"_code_{c}") >= FREQUENT_VALUES), value == F.col(f"_v_{c}"), "left")
+            out = out.where(~is_rare).unionByName(rare)
         out = out.withColumn(
             f"{c}_index", F.coalesce(F.col(f"_code_{c}"), F.lit(codes_for_null[c])).cast("double")
         ).drop(f"_v_{c}", f"_code_{c}")

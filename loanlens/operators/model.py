@@ -77,7 +77,7 @@ def prepare(loans: DataFrame, keep: tuple[str, ...] = ("loan_id",)) -> PreparedR
         raise curves.MissingClassError(f"both classes are needed: {p} positives of {n} labelled rows")
     dictionary = dictionary.persist(StorageLevel.MEMORY_AND_DISK)
     codes, size = dictionary_summary(dictionary)
-    built = apply_dictionary(filled_features(train, fills), dictionary, codes, size)
+    built = apply_dictionary(filled_features(train, fills), dictionary, codes)
     built = with_class_weights(built, balance_ratio(n, p))
     rows = built.select(
         *keep,
@@ -126,8 +126,7 @@ class DefaultRiskModel:
 
     def features(self, df: DataFrame) -> DataFrame:
         """Add the ``features`` array of the 26 inputs to any loan-shaped DataFrame."""
-        built = apply_dictionary(filled_features(df, self.fills), self.dictionary, self.codes_for_null,
-                                 self.dictionary_rows)
+        built = apply_dictionary(filled_features(df, self.fills), self.dictionary, self.codes_for_null)
         return built.withColumn("features", F.array(*feature_slots()))
 
     def score_features(self, df: DataFrame, features: str = "features") -> DataFrame:

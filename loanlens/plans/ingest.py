@@ -130,23 +130,15 @@ def csv_file_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def positional_amount_histogram(lines: DataFrame, field: int = AMOUNT_FIELD, width: int = HISTOGRAM_WIDTH,
-                                header_values: list[str] | None = None) -> DataFrame:
+def positional_amount_histogram(lines: DataFrame, field: int = AMOUNT_FIELD, width: int = HISTOGRAM_WIDTH) -> DataFrame:
     """Histogram of field ``field`` of every line of ``value`` text, read by position.
 
-    Lines whose field equals a header's field (the header text of that position,
-    found on line 1 or given) are dropped wherever they occur, as are blank and
-    short lines and amounts that are not finite numbers.
+    Blank and short lines and amounts that are not finite decimal numbers are dropped. That
+    includes every header, wherever it occurs, because a column's name is no number.
     """
     parsed = lines.withColumn("text", strip_carriage_return("value")).withColumn("fields", split_fields("text"))
     amount_text = F.get(F.col("fields"), field)
-    if header_values is None:
-        # Distinct header spellings of this position: one per layout, a handful at most.
-        header_values = [r[0] for r in parsed.where(F.col("line_no") == 1)
-                         .select(amount_text.alias("h")).where("h IS NOT NULL").distinct().collect()]
     usable = parsed.where((F.col("text") != "") & (F.size("fields") > field) & amount_text.isNotNull())
-    if header_values:
-        usable = usable.where(~amount_text.isin(header_values))
     # A finite decimal number: digits with an optional fraction, nothing else.
     amount = F.when(amount_text.rlike(DECIMAL_TEXT), amount_text.try_cast("double"))
     usable = usable.withColumn("_amount", amount).where(is_finite("_amount"))
@@ -178,7 +170,7 @@ WITH lines AS (
   SELECT file_name, line_no, regexp_replace(value, '\\r$', '') AS text FROM loan_csv_lines
 ), parsed AS (
   SELECT file_name, line_no, text,
-         regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+         regexp_extract_all(',' || text, ',((?:[^",]|"[^"]*(?:"|$))*)', 1) AS fields
   FROM lines
 ), headers AS (
   SELECT file_name, text AS header_text, len(fields) AS header_count,
@@ -205,7 +197,7 @@ FROM kinds GROUP BY file_name
 
 CSV_AMOUNT_HISTOGRAM_SQL = """
 WITH parsed AS (
-  SELECT line_no, text, regexp_extract_all(',' || text, ',("(?:[^"]|"")*"|[^,]*)', 1) AS fields
+  SELECT line_no, text, regexp_extract_all(',' || text, ',((?:[^",]|"[^"]*(?:"|$))*)', 1) AS fields
   FROM (SELECT line_no, regexp_replace(value, '\\r$', '') AS text FROM loan_csv_lines) AS l
 ), amounts AS (
   SELECT line_no, CASE WHEN f LIKE '"%"' AND length(f) >= 2
@@ -213,8 +205,7 @@ WITH parsed AS (
   FROM (SELECT line_no, fields[3] AS f FROM parsed WHERE text <> '' AND len(fields) >= 3) AS t
 ), usable AS (
   SELECT TRY_CAST(a AS DOUBLE) AS x FROM amounts
-  WHERE a <> '' AND a NOT IN (SELECT a FROM amounts WHERE line_no = 1 AND a <> '')
-    AND regexp_full_match(a, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+  WHERE regexp_full_match(a, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
 )
 SELECT CAST(floor(x / 1000.0) * 1000 AS BIGINT) AS lo, CAST(floor(x / 1000.0) * 1000 AS BIGINT) + 1000 AS hi,
        count(*) AS loans

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.csv import split_fields, strip_carriage_return
 from loanlens.operators import curves
 from loanlens.operators import model as mdl
 from loanlens.plans import ingest, modeling, reports
@@ -46,15 +45,9 @@ def long_tenure_job(spark: SparkSession, input_path: str, output_path: str) -> N
 def csv_amount_histogram_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Histogram of field 2 of raw CSV export files read as text lines.
 
-    Header lines are recognised by the header's own field 2, taken from the first
-    line read, and dropped wherever they repeat.
+    Header lines are dropped wherever they occur.
     """
-    lines = spark.read.text(input_path)
-    field = F.get(split_fields(strip_carriage_return("value")), ingest.AMOUNT_FIELD)
-    first = lines.limit(1).select(field.alias("h")).collect()
-    header_values = [first[0]["h"]] if first and first[0]["h"] is not None else []
-    hist = ingest.positional_amount_histogram(lines, header_values=header_values)
-    write_histogram_text(hist, output_path)
+    write_histogram_text(ingest.positional_amount_histogram(spark.read.text(input_path)), output_path)
 
 
 def loan_csv_ingest_job(spark: SparkSession, lines_path: str, loans_path: str, quarantine_path: str) -> None:

@@ -159,8 +159,9 @@ def feature_vector(spark: SparkSession, root: str) -> DataFrame:
     loans = loan_records(spark, root)
     train = feats.labelled(loans)
     _, _, dictionary, fills = feats.fitted_state(loans)
-    codes, size = feats.dictionary_summary(dictionary)
-    built = feats.apply_dictionary(feats.filled_features(train, fills), dictionary, codes, size)
+    dictionary = materialize(dictionary)  # read once for each category column
+    codes, _ = feats.dictionary_summary(dictionary)
+    built = feats.apply_dictionary(feats.filled_features(train, fills), dictionary, codes)
     return built.select("loan_id", LABEL, F.array(*feats.feature_slots()).alias("features"))
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import (
-    first_digit_run,
+    first_digit_run, number_exceeds,
     interest_owed as interest_owed_expr,
     is_finite,
     is_missing,
@@ -286,15 +286,15 @@ FROM (SELECT class, year_of_loan, count(*) AS loans,
 # ---------------------------------------------------------------- job tenure
 
 
-def tenure_digits_and_number(loans: DataFrame) -> DataFrame:
-    digits = first_digit_run("work_year")
-    return loans.withColumn("_digits", digits).withColumn("_years", digits.try_cast("long"))
+def long_tenures(loans: DataFrame, cutoff: int) -> DataFrame:
+    """Rows whose tenure number is over ``cutoff``, with its digits as ``_digits``."""
+    return loans.withColumn("_digits", first_digit_run("work_year")).where(number_exceeds("_digits", cutoff))
 
 
 def long_tenure_rows(loans: DataFrame, cutoff: int = TENURE_CUTOFF) -> DataFrame:
     """Rows whose first tenure number is over ``cutoff``; exactly 10 is shown as ``10+``."""
-    t = tenure_digits_and_number(loans).where(F.col("_years") > cutoff)
-    shown = F.when(F.col("_years") == 10, F.concat(F.col("_digits"), F.lit("+"))).otherwise(F.col("_digits"))
+    t = long_tenures(loans, cutoff)
+    shown = F.when(F.col("_digits").rlike("^0*10$"), F.concat(F.col("_digits"), F.lit("+"))).otherwise(F.col("_digits"))
     return t.select("user_id", "censor_status", shown.alias("work_year"))
 
 
@@ -305,18 +305,18 @@ def long_tenure(spark: SparkSession, root: str) -> DataFrame:
 
 LONG_TENURE_SQL = """
 SELECT user_id, censor_status,
-       CASE WHEN TRY_CAST(d AS BIGINT) = 10 THEN d || '+' ELSE d END AS work_year
+       CASE WHEN regexp_full_match(d, '0*10') THEN d || '+' ELSE d END AS work_year
 FROM (SELECT user_id, censor_status, regexp_extract(work_year, '[0-9]+', 0) AS d FROM loan_records) AS t
-WHERE d <> '' AND TRY_CAST(d AS BIGINT) > 5
+WHERE regexp_full_match(d, '0*([6-9]|[1-9][0-9]+)')
 """
 
 # The same job written against a registered view, as a SQL user would run it.
 LONG_TENURE_VIEW_SQL = """
 SELECT user_id, censor_status,
-       CASE WHEN CAST(d AS BIGINT) = 10 THEN concat(d, '+') ELSE d END AS work_year
+       CASE WHEN d RLIKE '^0*10$' THEN concat(d, '+') ELSE d END AS work_year
 FROM (SELECT user_id, censor_status, regexp_extract(work_year, '[0-9]+', 0) AS d
       FROM {view} WHERE work_year IS NOT NULL) AS t
-WHERE d <> '' AND TRY_CAST(d AS BIGINT) > 5
+WHERE d RLIKE '^0*([6-9]|[1-9][0-9]+)$'
 """
 
 
@@ -328,8 +328,7 @@ def long_tenure_sql(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tenure_status_shares(loans: DataFrame, cutoff: int = TENURE_CUTOFF) -> DataFrame:
-    selected = tenure_digits_and_number(loans).where(F.col("_years") > cutoff)
-    return shares(value_counts(selected, ["censor_status"])).select("censor_status", "loans", "fraction")
+    return shares(value_counts(long_tenures(loans, cutoff), ["censor_status"])).select("censor_status", "loans", "fraction")
 
 
 def tenure_status_share(spark: SparkSession, root: str) -> DataFrame:
@@ -353,7 +352,7 @@ def tenure_distribution(spark: SparkSession, root: str) -> DataFrame:
     return counts.select(
         "work_year",
         years.alias("years"),
-        F.coalesce(years > TENURE_CUTOFF, F.lit(False)).alias("long_tenure"),
+        F.coalesce(number_exceeds(first_digit_run("work_year"), TENURE_CUTOFF), F.lit(False)).alias("long_tenure"),
         "loans",
     )
 
@@ -528,9 +527,9 @@ def approximate_profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: records, nulls, NaNs, distinct non-null values and numeric range.
 
-    One scan fans each row out to (column, value) pairs. Numbers, dates and
-    timestamps are keyed as doubles (exact at these magnitudes; 0.0 and -0.0 are
-    one value, NaN one value), text as itself, so no value is formatted. The
+    One scan fans each row out to (column, value) pairs. Fractions are keyed as
+    doubles (0.0 and -0.0 are one value, NaN one value), whole numbers, dates and
+    timestamps as 64-bit integers, text as itself. The
     first grouping collapses repeated values map-side; the second summarises each
     column from its distinct values only.
     """
@@ -539,22 +538,27 @@ def profile_columns(df: DataFrame) -> DataFrame:
     for field in df.schema.fields:
         c, t = F.col(f"`{field.name}`"), field.dataType.simpleString()
         text = F.lit(None).cast("string")
-        if t == "double":
-            number = F.when(c == 0.0, F.lit(0.0)).otherwise(c)
+        whole = F.lit(None).cast("long")
+        if t in ("double", "float"):
+            number = F.when(c == 0.0, F.lit(0.0)).otherwise(c).cast("double")
+        elif t in ("tinyint", "smallint", "int", "bigint"):
+            number, whole = c.cast("double"), c.cast("long")
         elif t in NUMERIC_TYPES:
-            number = c.cast("double")
+            # Decimals may differ beyond a double's digits, so their text tells them apart.
+            number, text = c.cast("double"), c.cast("string")
         elif t == "date":
-            number = F.unix_date(c).cast("double")
+            number, whole = F.lit(None).cast("double"), F.unix_date(c).cast("long")
         elif t == "timestamp":
-            number = F.unix_micros(c).cast("double")
+            number, whole = F.lit(None).cast("double"), F.unix_micros(c)
         else:
             number, text = F.lit(None).cast("double"), c.cast("string")
         if t in NUMERIC_TYPES:
             numeric_columns.append(field.name)
-        pairs.append(F.struct(F.lit(field.name).alias("column_name"), text.alias("text"), number.alias("num")))
+        pairs.append(F.struct(F.lit(field.name).alias("column_name"), text.alias("text"), number.alias("num"),
+                              whole.alias("whole")))
     fanned = df.select(F.inline(F.array(*pairs)))
-    values = fanned.groupBy("column_name", "text", "num").agg(F.count(F.lit(1)).alias("n"))
-    present = F.col("text").isNotNull() | F.col("num").isNotNull()
+    values = fanned.groupBy("column_name", "text", "num", "whole").agg(F.count(F.lit(1)).alias("n"))
+    present = F.col("text").isNotNull() | F.col("num").isNotNull() | F.col("whole").isNotNull()
     clean = F.when(~F.isnan("num"), F.col("num"))
     summary = values.groupBy("column_name").agg(
         F.sum("n").alias("records"),

@@ -94,7 +94,8 @@ def latest_per_key(changelog: DataFrame, keys: Sequence[str]) -> DataFrame:
 def read_changelog(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not _is_directory(spark, path):
         return spark.createDataFrame([], schema + ", batch_id long")
-    return spark.read.parquet(path)
+    # With its schema given, a table that no batch has written a row to is empty.
+    return spark.read.schema(schema + ", batch_id long").parquet(path)
 
 
 def _run(query: StreamingQuery) -> None:
