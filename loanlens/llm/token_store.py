@@ -129,6 +129,8 @@ class WordTokenizer:
     def __call__(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         parts = []
         for word in words:
+            # The tokenizer ignores case; with ASCII, lower() does as it does.
+            word = word.lower() if word.isascii() and word.isalnum() else word
             letters = word.rstrip(punctuation)
             # Some letters are no letters alone once they are in lower case.
             parts += (letters, word[len(letters):]) if letters.lower().isalpha() else (word, "")
@@ -138,7 +140,7 @@ class WordTokenizer:
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         plain = np.fromiter((w.lower().isalpha() for w in words), bool, len(words))
         letters = [w for w, p in zip(words, plain) if p]
-        joined = np.array(self.library.encode(" ".join(letters), add_special_tokens=False).ids, np.int32)
+        joined = np.array(self.library.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, np.int32)
         ends = np.flatnonzero(self.last[joined]) + 1
         if len(ends) != len(letters):  # a letter that falls apart when normalised
             return self._each(words)
