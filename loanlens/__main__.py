@@ -2,6 +2,7 @@
 
 Jobs:
   industry_ranking IN OUT        industry<TAB>loans text, largest first
+  token_counts TEXT OUT          token<TAB>occurrences of text files, largest first
   amount_histogram IN OUT        ((lo,hi),loans) text lines, ascending
   employer_share IN OUT          employer_type,fraction CSV, largest first
   interest_owed IN OUT           user_id,total_money CSV
@@ -20,7 +21,7 @@ Streaming jobs (run until the source has no new files, then stop; rerun to resum
   stream_csv_ingest SOURCE OUT_DIR CHECKPOINT
   stream_default_scoring MODEL_DIR SOURCE TABLE CHECKPOINT
 
-IN is a Parquet table or a header CSV file (path ending in .csv).
+IN is a Parquet table, or a header CSV file or folder of such files.
 """
 
 from __future__ import annotations
@@ -35,6 +36,7 @@ from loanlens.streaming import feeds
 
 PATH_JOBS = {
     "industry_ranking": jobs.industry_ranking_job,
+    "token_counts": jobs.token_counts_job,
     "amount_histogram": jobs.amount_histogram_job,
     "employer_share": jobs.employer_share_job,
     "interest_owed": jobs.interest_owed_job,
@@ -62,6 +64,7 @@ def main(argv: list[str]) -> int:
         print("objective history:", report.model.objective_history)
         print(f"areaUnderROC={report.auc} maxFMeasure={report.best_f_measure} bestThreshold={report.best_threshold}")
         report.coefficients.show(30, truncate=False)
+        report.roc.orderBy("tpr", "fpr").show(truncate=False)
         return 0
     if name == "stream_default_scoring":
         model_dir, *paths = args

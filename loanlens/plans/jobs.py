@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import curves
 from loanlens.operators import model as mdl
+from loanlens.operators.distributions import token_counts
 from loanlens.plans import ingest, modeling, reports
 from loanlens.sources.loan_csv import read_loans
 from loanlens.sources.sinks import write_headerless_csv, write_histogram_text, write_ranking_text
@@ -23,6 +24,12 @@ def industry_ranking_job(spark: SparkSession, input_path: str, output_path: str)
     write_ranking_text(reports.rank_industries(read_loans(spark, input_path)), output_path)
 
 
+def token_counts_job(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """token<TAB>occurrences lines of the text files at ``input_path``, largest first across the part files."""
+    counts = token_counts(spark.read.text(input_path), "value").orderBy(F.desc("occurrences"), "token")
+    counts.select(F.concat_ws("\t", "token", "occurrences")).write.mode("errorifexists").text(output_path)
+
+
 def amount_histogram_job(spark: SparkSession, input_path: str, output_path: str) -> None:
     """((lo,hi),loans) lines ascending by lo across the part files."""
     write_histogram_text(reports.amount_histogram_of(read_loans(spark, input_path)), output_path)

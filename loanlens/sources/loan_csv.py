@@ -40,9 +40,14 @@ def cast_by_name(df: DataFrame, types: dict[str, str]) -> DataFrame:
 
 
 def read_loans(spark: SparkSession, path: str, types: dict[str, str] | None = None) -> DataFrame:
-    """A loan table from Parquet, or from header CSV when the path ends in .csv."""
-    if path.rstrip("/").lower().endswith(".csv"):
-        from loanlens.plans.ingest import LOAN_COLUMNS
+    """A loan table from Parquet, or from header CSV where no file at ``path`` ends in .parquet.
 
-        return cast_by_name(read_csv_text(spark, path), types or dict(LOAN_COLUMNS))
-    return spark.read.parquet(path)
+    A CSV path may name a file, compressed or not, or a folder of files with one header each.
+    """
+    # Only lists the files; their content is not read.
+    files = spark.read.format("binaryFile").load(path).inputFiles()
+    if any(name.lower().endswith(".parquet") for name in files):
+        return spark.read.parquet(path)
+    from loanlens.plans.ingest import LOAN_COLUMNS
+
+    return cast_by_name(read_csv_text(spark, path), types or dict(LOAN_COLUMNS))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanlens.plans import ingest, jobs, modeling, reports
+from loanlens.sources.loan_csv import read_loans
 from loanlens.sources.sinks import read_headerless_csv
 
 
@@ -31,6 +32,24 @@ def test_industry_ranking_text(spark, sf001, scratch):
         jobs.industry_ranking_job(spark, f"{sf001}/loan_records.parquet", out)
 
 
+def test_token_counts_of_text_files(spark, scratch):
+    source, out = os.path.join(scratch, "words"), os.path.join(scratch, "tokens")
+    spark.createDataFrame([("b a  b",), ("",), ("c\ta b",)], "value string").write.text(source)
+    jobs.token_counts_job(spark, source, out)
+    assert _lines(out) == ["b\t3", "a\t2", "c\t1"]
+
+
+def test_csv_loads_from_folders_and_compressed_files(spark, sf001, scratch):
+    loans = spark.read.parquet(f"{sf001}/loan_records.parquet").select("loan_id", "total_loan", "industry")
+    want = sorted(map(tuple, loans.collect()), key=str)
+    folder = os.path.join(scratch, "export")
+    exact = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    loans.repartition(3).write.options(header="true", compression="gzip", **exact).csv(folder)
+    assert sorted(map(tuple, read_loans(spark, folder).collect()), key=str) == want
+    parts = [read_loans(spark, part) for part in glob.glob(os.path.join(folder, "*.csv.gz"))]
+    assert len(parts) == 3 and sum(part.count() for part in parts) == len(want)
+
+
 def test_histogram_text_ordered_across_files(spark, sf001, scratch):
     out = os.path.join(scratch, "hist")
     jobs.amount_histogram_job(spark, f"{sf001}/loan_records.parquet", out)
