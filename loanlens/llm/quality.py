@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from loanlens.llm.batches import Numbering, documents, map_batches, slices
 
 FEATURES = 4096
-# Documents that the scorer learns from, at most about this many; the vote counts cover all.
+# Documents that the scorer learns from, at most this many; the vote counts cover all.
 TRAINING_DOCUMENTS = 10_000
+# Finds the first character of a word, with blanks as in str.split.
+WORD_START = r"(?U)[^\s\x1c-\x1f]"
 BAD, SILENT, GOOD = 0, 1, 2
 
 SCORES_SCHEMA = "doc_id long, score double, keep boolean"
@@ -137,7 +139,11 @@ def _texts(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[tuple[pa.
 
 
 def learn_quality(docs: DataFrame) -> np.ndarray:
-    """Weights of the linear scorer (the last one is the constant), learned from ``docs`` (text)."""
+    """Weights of the linear scorer (the last one is the constant), learned from ``docs`` (doc_id, text).
+
+    Texts without words teach nothing. The scorer learns from the TRAINING_DOCUMENTS rows with the
+    smallest hashes of id and text, where equal rows count as one.
+    """
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         traits, counts = WordTraits(), np.zeros(3 ** len(HEURISTICS), np.int64)
         for _, texts in _texts(batches, 0):
@@ -145,6 +151,7 @@ def learn_quality(docs: DataFrame) -> np.ndarray:
         seen = np.flatnonzero(counts)
         yield pa.RecordBatch.from_pydict({"pattern": seen, "n": counts[seen]})
 
+    docs = docs.where(F.col("text").rlike(WORD_START))
     texts = docs.select("text")
     # At most one row per pattern reaches the driver.
     votes = map_batches(texts, vote, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("n")).collect()
@@ -153,16 +160,18 @@ def learn_quality(docs: DataFrame) -> np.ndarray:
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         traits = WordTraits()
-        for _, texts in _texts(batches, 0):
+        for part, texts in _texts(batches, 1):
             pattern, features = examine(texts, traits)
             at = [np.flatnonzero(f) for f in features]
             yield pa.RecordBatch.from_pydict({
-                "target": pa.array(good[pattern]), "at": pa.array([a.astype(np.int16).tobytes() for a in at], pa.binary()),
+                "hash": part.column(0), "target": pa.array(good[pattern]), "at": pa.array([a.astype(np.int16).tobytes() for a in at], pa.binary()),
                 "value": pa.array([f[a].tobytes() for f, a in zip(features, at)], pa.binary())})
 
-    share = min(1.0, TRAINING_DOCUMENTS / max(int(counts.sum()), 1))
-    chosen = texts.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = map_batches(chosen, sample, "target double, at binary, value binary").collect()
+    hashed = docs.select(F.xxhash64("doc_id", "text").alias("hash"), "text")
+    smallest = hashed.select("hash").distinct().orderBy("hash").limit(TRAINING_DOCUMENTS).collect()
+    chosen = hashed.where(F.col("hash") <= (smallest[-1]["hash"] if smallest else None))
+    rows = map_batches(chosen, sample, "hash long, target double, at binary, value binary").dropDuplicates(["hash"]).collect()
+    rows.sort(key=lambda r: r["hash"])
     return fit_scorer([(r["target"], np.frombuffer(r["at"], np.int16), np.frombuffer(r["value"], np.float32)) for r in rows])
 
 

@@ -2,6 +2,7 @@
 
 import numpy as np
 
+from loanlens.llm import quality
 from loanlens.llm.quality import HEURISTICS, document_quality, fit_label_model, fit_scorer, score_quality
 
 
@@ -31,3 +32,19 @@ def test_odd_rows(spark):
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, score string")
     assert [r["score"] for r in score_quality(docs, weights).collect()] == [0.0, 0.5, 0.0, 0.5]
     assert score_quality(docs.limit(0), weights).count() == 0
+
+
+def test_no_group_fills_the_training_sample(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_DOCUMENTS", 60)
+    monkeypatch.setattr(quality, "fit_scorer", lambda rows: rows)
+    blank = [None, "", " \u3000\x1f\xa0"]
+    rows = [(i, blank[i % 3]) for i in range(300)] + [(i, "one text in many documents") for i in range(300, 600)]
+    rows += [(i, f"text number {'x' * (i - 599)}") for i in range(600, 900)] + [(900, "one row many times")] * 300
+    sample = quality.learn_quality(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
+    assert len(sample) == 60 and all(len(at) for _, at, _ in sample)
+    copies = sum(np.array_equal(at, quality_features("one text in many documents")) for _, at, _ in sample)
+    assert 15 < copies < 45
+
+
+def quality_features(text):
+    return np.flatnonzero(quality.examine([text], quality.WordTraits())[1][0])
