@@ -24,6 +24,8 @@ FEATURES = 4096
 TRAINING_DOCUMENTS = 10_000
 # Finds the first character of a word, with blanks as in str.split.
 WORD_START = r"(?U)[^\s\x1c-\x1f]"
+# Distinct words are counted in runs of this many words, which keeps texts of any length comparable.
+RUN = 1000
 BAD, SILENT, GOOD = 0, 1, 2
 
 SCORES_SCHEMA = "doc_id long, score double, keep boolean"
@@ -36,7 +38,7 @@ HEURISTICS = (
     ("plain", 0.60, 0.85, False),      # words of letters, with at most one mark at their end
     ("marks", 0.20, 0.08, True),       # words without any letter
     ("length", 12.0, 9.0, True),       # mean characters per word
-    ("distinct", 0.10, 0.30, False),   # distinct words among all, up to 1,000 of them
+    ("distinct", 0.10, 0.30, False),   # distinct words within each RUN words, among all
 )
 SYMBOL = re.compile(r"[#$%&*|<>{}\[\]\\^~=@_+]")
 PLAIN = re.compile(r"[\"'(]?[^\W\d_]+(?:['’-][^\W\d_]+)*[.,;:!?\"')]?")
@@ -89,7 +91,7 @@ def examine(texts: list[str], traits: WordTraits) -> tuple[np.ndarray, np.ndarra
     measures = {
         "symbols": share(found[:, 0]), "plain": share(found[:, 1]), "marks": share(found[:, 2]), "length": share(found[:, 3]),
         "repeats": share(same),
-        "distinct": np.array([len(set(ws[:1000])) / max(len(ws[:1000]), 1) for ws in lists]),
+        "distinct": np.array([sum(len(set(ws[k:k + RUN])) for k in range(0, len(ws), RUN)) for ws in lists]) / total,
     }
     pattern = np.zeros(len(texts), np.int64)
     for name, bad, good, high in HEURISTICS:

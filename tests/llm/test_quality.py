@@ -48,3 +48,10 @@ def test_no_group_fills_the_training_sample(spark, monkeypatch):
 
 def quality_features(text):
     return np.flatnonzero(quality.examine([text], quality.WordTraits())[1][0])
+
+
+def test_distinct_words_of_the_whole_text():
+    start = " ".join(f"word{i}" for i in range(1000))
+    texts = [start, start + " the same line again" * 5000, "the same line again " * 5000]
+    votes = quality.examine(texts, quality.WordTraits())[0] % 3  # the last heuristic's
+    assert HEURISTICS[-1][0] == "distinct" and votes.tolist() == [quality.GOOD, quality.BAD, quality.BAD]
