@@ -44,8 +44,8 @@ def _numbers(planes: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(size, -1).T).view(kind).reshape(-1)
 
 
-def _packed(parts: int, ids: np.ndarray, places: np.ndarray, hashes: np.ndarray, marks: np.ndarray) -> pa.RecordBatch:
-    """One row per part: document ids as differences, places, the hashes' upper five bytes, marks."""
+def _packed(parts: int, ids: np.ndarray, places: np.ndarray, hashes: np.ndarray, marks: np.ndarray, sent: int = 8) -> pa.RecordBatch:
+    """One row per part: document ids as differences, places, the upper ``sent`` bytes of the hashes, marks."""
     part = ((hashes & np.uint64(0xFFFFFF)) % np.uint64(parts)).astype(np.int32)
     order = np.argsort(part, kind="stable")
     used, at = np.unique(part[order], return_index=True)
@@ -53,7 +53,7 @@ def _packed(parts: int, ids: np.ndarray, places: np.ndarray, hashes: np.ndarray,
     for own in np.split(order, at[1:]) if len(used) else []:
         rows["ids"].append(_planes(np.diff(ids[own], prepend=0)))
         rows["places"].append(_planes(places[own].astype(np.int32)))
-        rows["hashes"].append(_planes(hashes[own])[3 * len(own):])
+        rows["hashes"].append(_planes(hashes[own])[(8 - sent) * len(own):])
         rows["marks"].append(np.packbits(marks[own]).tobytes())
     return pa.RecordBatch.from_pydict({"part": pa.array(used, pa.int32()), **{k: pa.array(v, pa.binary()) for k, v in rows.items()}})
 
@@ -65,7 +65,7 @@ def _entries(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nd
         ids.append(np.cumsum(_numbers(r["ids"], "<i8")))
         places.append(_numbers(r["places"], "<i4"))
         n = len(places[-1])
-        hashes.append(_numbers(bytes(3 * n) + r["hashes"], "<u8"))
+        hashes.append(_numbers(bytes(8 * n - len(r["hashes"])) + r["hashes"], "<u8"))
         marks.append(np.unpackbits(np.frombuffer(r["marks"], np.uint8), count=n).astype(bool))
     return np.concatenate(ids), np.concatenate(places), np.concatenate(hashes), np.concatenate(marks)
 
@@ -175,7 +175,8 @@ def anchor_hits(docs: DataFrame, parts: int) -> DataFrame:
             sent = np.sort(groups.order[~hit | first])
             marks = np.zeros(len(ids), bool)
             marks[groups.order] = groups.spread(np.logical_or, block)
-            yield _packed(parts, ids[sent], places[sent], hashes[sent], np.where(np.isin(sent, settled), marks[sent], block[sent]))
+            # Short hashes do here: a false anchor only makes more passages worth comparing.
+            yield _packed(parts, ids[sent], places[sent], hashes[sent], np.where(np.isin(sent, settled), marks[sent], block[sent]), 5)
             if len(settled):
                 yield _settled_rows(parts, ids[settled], places[settled])
 

@@ -54,3 +54,11 @@ def test_rows_without_or_with_repeated_ids(spark):
     found = sorted(((r["doc_id"], r["n_removed"]) for r in without_repeats(docs).collect()), key=str)
     assert found == [(5, 0), (5, 0), (9, 60), (None, 0)]
     assert without_repeats(docs.limit(0)).count() == 0
+
+
+def test_passages_with_similar_hashes_are_no_repeats(spark):
+    # The hashes of these two passages agree in their upper 40 bits; the third text makes both worth comparing.
+    one, other = ([f"w{i}" for i in range(k, k + 50)] for k in (6237, 11929))
+    texts = [one, other, one[:25] + other[:25]]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)
+    assert {r["doc_id"]: r["n_removed"] for r in without_repeats(docs).collect()} == {0: 0, 1: 0, 2: 0}
