@@ -194,13 +194,33 @@ def run_issue_month_counts(spark: SparkSession, source: str, table: str, checkpo
     _run(query)
 
 
+def issue_month_updates(loans: DataFrame) -> DataFrame:
+    """Loans per issue month over every record, late or not; those without an issue date
+    are a month of their own, null. The state holds one row per month."""
+    return loans.groupBy(F.trunc("issue_date", "month").alias("issue_month")).agg(F.count(F.lit(1)).alias("loans"))
+
+
+def run_issue_month_totals(spark: SparkSession, source: str, table: str, checkpoint: str,
+                           files_per_trigger: int | None = None) -> None:
+    stream = stream_parquet(spark, source, files_per_trigger)
+    _run(run_keyed_aggregate(issue_month_updates(stream), table, checkpoint))
+
+
+def issue_months_table(spark: SparkSession, table: str, delay: str = ISSUE_MONTH_WATERMARK) -> DataFrame:
+    """Every issue month so far, and whether it is closed: ``delay`` or more behind the newest one."""
+    months = latest_per_key(read_changelog(spark, table, "issue_month date, loans long"), ["issue_month"])
+    newest = months.agg(F.max("issue_month").alias("newest"))
+    closed = F.col("issue_month") <= F.col("newest") - F.expr(f"INTERVAL {delay}")
+    return months.crossJoin(F.broadcast(newest)).select(
+        "issue_month", "loans", F.coalesce(closed, F.lit(False)).alias("closed")
+    )
+
+
 def streaming_issue_month_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Loans per issue month, each month closed by a watermark; late records dropped."""
+    """Loans per issue month, closed or still open; together they are all records of the feed."""
     base = fresh_folder(spark, "issue_month_counts")
-    run_issue_month_counts(spark, table_path(root, LOAN_RECORDS), f"{base}/table", f"{base}/checkpoint")
-    return spark.read.parquet(f"{base}/table").select(
-        F.col("issue_month_start").cast("date").alias("issue_month"), "loans"
-    )
+    run_issue_month_totals(spark, table_path(root, LOAN_RECORDS), f"{base}/table", f"{base}/checkpoint")
+    return issue_months_table(spark, f"{base}/table")
 
 
 # ---------------------------------------------------------------- current outcomes

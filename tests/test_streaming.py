@@ -105,6 +105,27 @@ def test_issue_month_counts_close_with_watermark(spark, sf001, scratch):
         assert 0 < loans <= batch[month]
 
 
+def test_issue_months_add_up_to_the_feed(spark, odd, scratch):
+    loans = spark.read.parquet(f"{odd}/loan_records.parquet")
+    months = feeds.streaming_issue_month_counts(spark, odd).collect()
+    assert sum(r.loans for r in months) == loans.count()
+    assert [(r.loans, r.closed) for r in months if r.issue_month is None] == [(loans.where("issue_date IS NULL").count(), False)]
+    # The closed months are those that the watermark lets go.
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    feeds.run_issue_month_counts(spark, f"{odd}/loan_records.parquet", table, ckpt)
+    let_go = {(r.issue_month_start.date(), r.loans) for r in spark.read.parquet(table).collect()}
+    assert {(r.issue_month, r.loans) for r in months if r.closed} == let_go
+
+
+def test_issue_months_count_late_records(spark, sf001, scratch):
+    src = os.path.join(scratch, "src")
+    _split(spark, f"{sf001}/loan_records.parquet", src, 4, ["received_at"])
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+    feeds.run_issue_month_totals(spark, src, table, ckpt, files_per_trigger=1)
+    counted = {r.issue_month: r.loans for r in feeds.issue_months_table(spark, table).collect()}
+    assert counted == {r.issue_month: r.loans for r in reports.issue_month_volume(spark, sf001).collect()}
+
+
 def test_streaming_from_the_command_line(spark, sf0001, scratch):
     from loanlens.__main__ import main
 
