@@ -12,6 +12,7 @@ Jobs:
   default_model IN [MODEL]       fit, print the training report, optionally save
   default_scoring RECORDS APPLICATIONS SCORES [MODEL]
   upsert_outcomes REPORTS TABLE
+  merge_loans DELIVERY TABLE     keep one current row per loan
 
 Streaming jobs (run until the source has no new files, then stop; rerun to resume):
   stream_industry_counts SOURCE TABLE CHECKPOINT
@@ -45,6 +46,7 @@ PATH_JOBS = {
     "loan_csv_ingest": jobs.loan_csv_ingest_job,
     "default_scoring": jobs.default_scoring_job,
     "upsert_outcomes": jobs.upsert_outcomes,
+    "merge_loans": jobs.merge_loans,
     "stream_industry_counts": feeds.run_industry_counts,
     "stream_amount_histogram": feeds.run_amount_histogram,
     "stream_issue_month_counts": feeds.run_issue_month_counts,

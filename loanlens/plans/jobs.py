@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from loanlens.operators import curves
 from loanlens.operators import model as mdl
 from loanlens.operators.distributions import token_counts
-from loanlens.plans import ingest, modeling, reports
+from loanlens.plans import ingest, loan_book, modeling, reports
+from loanlens.sources.keyed_tables import read_latest, write_version
 from loanlens.sources.loan_csv import read_loans
 from loanlens.sources.sinks import write_headerless_csv, write_histogram_text, write_ranking_text
 
@@ -120,30 +121,9 @@ def score_with_saved_model(spark: SparkSession, model_path: str, applications_pa
 # ---------------------------------------------------------------- keyed outcome table
 
 
-def _versions(spark: SparkSession, table_path: str, complete_only: bool = True) -> list[int]:
-    """Version numbers under a keyed table; complete ones carry a _SUCCESS marker."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not name.startswith("version="):
-            continue
-        if complete_only and not fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            continue
-        found.append(int(name.split("=", 1)[1]))
-    return sorted(found)
-
-
 def read_outcome_table(spark: SparkSession, table_path: str) -> DataFrame | None:
     """The latest complete version of a keyed outcome table, or None before the first upsert."""
-    versions = _versions(spark, table_path)
-    if not versions:
-        return None
-    return spark.read.parquet(f"{table_path}/version={versions[-1]}")
+    return read_latest(spark, table_path)
 
 
 def upsert_outcomes(spark: SparkSession, reports_path: str, table_path: str) -> int:
@@ -153,9 +133,12 @@ def upsert_outcomes(spark: SparkSession, reports_path: str, table_path: str) ->
     incoming = modeling.outcome_state(spark.read.parquet(reports_path))
     current = read_outcome_table(spark, table_path)
     merged = incoming if current is None else modeling.merge_outcome_states(current, incoming)
-    # Number past every version folder, complete or not: an upsert that died half-way
-    # leaves its folder unread and in place, and this one never writes into it.
-    versions = _versions(spark, table_path, complete_only=False)
-    version = (versions[-1] + 1) if versions else 0
-    merged.write.mode("errorifexists").parquet(f"{table_path}/version={version}")
-    return version
+    return write_version(merged, table_path)
+
+
+# ---------------------------------------------------------------- keyed loan table
+
+
+def merge_loans(spark: SparkSession, delivery_path: str, table_path: str) -> int:
+    """Merge a delivery of loan records into the table keyed by loan_id; returns the new version number."""
+    return loan_book.merge_delivery(read_loans(spark, delivery_path), table_path)

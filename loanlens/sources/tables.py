@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 LOAN_RECORDS = "loan_records"
+LOAN_UPDATES = "loan_updates"
 LOAN_CSV_LINES = "loan_csv_lines"
 LOAN_APPLICATIONS = "loan_applications"
 APPLICATION_OUTCOMES = "application_outcomes"
@@ -23,6 +24,10 @@ def loan_records(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LOAN_RECORDS)
 
 
+def loan_updates(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, LOAN_UPDATES)
+
+
 def loan_csv_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LOAN_CSV_LINES)
 
