@@ -71,3 +71,9 @@ def uniform_hash(c: str | Column, seed: int) -> Column:
     """A repeatable number in [0, 1) that depends on the value of ``c`` alone."""
     scale = 1 << 53
     return F.pmod(F.xxhash64(col(c), F.lit(seed)), F.lit(scale)).cast("double") / F.lit(float(scale))
+
+
+def utc_date(timestamp: str | Column) -> Column:
+    """The day of a timestamp in UTC, whatever the session's time zone."""
+    days = F.floor(F.unix_micros(col(timestamp)) / F.lit(86_400_000_000))
+    return F.date_from_unix_date(days.cast("int"))

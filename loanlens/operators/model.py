@@ -176,15 +176,19 @@ class DefaultRiskModel:
         return cls(dictionary=dictionary, **state)
 
 
-def fit_prepared(prepared: PreparedRows, reg_param: float = REG_PARAM, elastic_net: float = ELASTIC_NET,
-                 max_iter: int = MAX_ITER) -> DefaultRiskModel:
-    """Fit weighted logistic regression with intercept and standardized features."""
-    data = prepared.rows
-    lr = LogisticRegression(
+def logistic_regression(reg_param: float = REG_PARAM, elastic_net: float = ELASTIC_NET,
+                        max_iter: int = MAX_ITER) -> LogisticRegression:
+    """Weighted logistic regression with intercept and standardized features, for prepared rows."""
+    return LogisticRegression(
         featuresCol="vec", labelCol="label", weightCol="weight", maxIter=max_iter, regParam=reg_param,
         elasticNetParam=elastic_net, standardization=True, fitIntercept=True, family="binomial",
     )
-    fitted = lr.fit(data)
+
+
+def fit_prepared(prepared: PreparedRows, reg_param: float = REG_PARAM, elastic_net: float = ELASTIC_NET,
+                 max_iter: int = MAX_ITER) -> DefaultRiskModel:
+    """Fit the logistic regression on prepared rows."""
+    fitted = logistic_regression(reg_param, elastic_net, max_iter).fit(prepared.rows)
     summary = fitted.summary
     return DefaultRiskModel(
         dictionary=prepared.dictionary,

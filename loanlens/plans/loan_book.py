@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import is_finite, is_positive
+from loanlens.functions.columns import is_finite, is_positive, utc_date
 from loanlens.session import fresh_folder
 from loanlens.sources.keyed_tables import read_latest, write_version
 from loanlens.sources.tables import loan_records, loan_updates
@@ -122,7 +122,7 @@ def default_curve(rows: DataFrame) -> DataFrame:
     """
     defaulted = F.min(F.when(is_positive("is_default"), F.col("received_at")))
     loans = current_versions(rows, defaulted_at=defaulted).where("issue_date IS NOT NULL")
-    months = F.months_between(F.trunc("defaulted_at", "month"), F.trunc("issue_date", "month")).cast("int")
+    months = F.months_between(F.trunc(utc_date("defaulted_at"), "month"), F.trunc("issue_date", "month")).cast("int")
     counts = loans.groupBy(F.trunc("issue_date", "quarter").alias("issue_quarter"),
                            F.greatest(months, F.when(months.isNotNull(), F.lit(0))).alias("age")
                            ).agg(F.count(F.lit(1)).alias("n"))

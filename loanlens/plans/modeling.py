@@ -360,7 +360,7 @@ def application_risk_by_industry(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _filled_value_sql(column: str) -> str:
+def filled_value_sql(column: str) -> str:
     if column == feats.TENURE_NUMBER:
         return "TRY_CAST(NULLIF(regexp_extract(work_year, '[0-9]+', 0), '') AS DOUBLE)"
     return f"CAST({column} AS DOUBLE)"
@@ -370,7 +370,7 @@ def _filled_value_sql(column: str) -> str:
 MODE_IMPUTE_SQL = (
     "WITH pairs AS (\n"
     + "\n  UNION ALL ".join(
-        f"SELECT '{c}' AS column_name, CAST(CAST({_filled_value_sql(c)} AS FLOAT) AS DOUBLE) AS v FROM loan_records"
+        f"SELECT '{c}' AS column_name, CAST(CAST({filled_value_sql(c)} AS FLOAT) AS DOUBLE) AS v FROM loan_records"
         for c in feats.FILLED_COLUMNS
     )
     + """
@@ -390,7 +390,7 @@ GROUP BY c.column_name, r.v
 FEATURE_CLASS_SEPARATION_SQL = (
     "WITH pairs AS (\n"
     + "\n  UNION ALL ".join(
-        f"SELECT '{c}' AS column_name, {_filled_value_sql(c)} AS v, is_default = 1 AS pos "
+        f"SELECT '{c}' AS column_name, {filled_value_sql(c)} AS v, is_default = 1 AS pos "
         "FROM loan_records WHERE is_default IS NOT NULL"
         for c in feats.FILLED_COLUMNS
     )
@@ -410,7 +410,7 @@ def _slot_sql(name: str) -> str:
         column = name[: -len("_index")]
         return (f"CAST(coalesce((SELECT code FROM codes WHERE column_name = '{column}' AND value = l.{column}), "
                 f"(SELECT c FROM null_codes WHERE column_name = '{column}')) AS DOUBLE)")
-    source = _filled_value_sql(name).replace("work_year", "l.work_year") if name == feats.TENURE_NUMBER \
+    source = filled_value_sql(name).replace("work_year", "l.work_year") if name == feats.TENURE_NUMBER \
         else f"CAST(l.{name} AS DOUBLE)"
     value = f"CAST(CAST({source} AS FLOAT) AS DOUBLE)"
     return (f"CASE WHEN {value} IS NULL OR isnan({value}) "
