@@ -43,9 +43,11 @@ def letter_classes() -> np.ndarray:
     return classes
 
 
-@lru_cache(maxsize=1)
 def gram_vectors() -> np.ndarray:
-    """The bound vector of every trigram; the trigram of three non-letters has none."""
+    """The bound vector of every trigram; the trigram of three non-letters has none.
+
+    The table is large and quickly made: each task makes its own, so a worker is rid of it afterwards.
+    """
     letters = np.random.default_rng(7).choice(np.array([-1, 1], np.float32), (CLASSES, DIMENSIONS))
     first, second = np.roll(letters, 2, axis=1), np.roll(letters, 1, axis=1)
     grams = first[:, None, None] * second[None, :, None] * letters[None, None]
@@ -74,10 +76,10 @@ def gram_counts(texts: list[str]) -> np.ndarray:
     return counts
 
 
-def profiles(texts: list[str]) -> Iterator[tuple[int, np.ndarray]]:
+def profiles(texts: list[str], grams: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """(index of the first text, vectors) for groups of texts."""
     for a in range(0, len(texts), ROWS):
-        yield a, gram_counts(texts[a:a + ROWS]).astype(np.float32) @ gram_vectors()
+        yield a, gram_counts(texts[a:a + ROWS]).astype(np.float32) @ grams
 
 
 def learn_languages(labelled: DataFrame) -> dict[str, np.ndarray]:
@@ -97,8 +99,9 @@ def learn_languages(labelled: DataFrame) -> dict[str, np.ndarray]:
                 for a, b in slices([len(t) for t in own]):
                     for c in range(a, b, ROWS):
                         total += gram_counts(own[c:min(b, c + ROWS)]).sum(axis=0)
+        grams = gram_vectors()
         for lang, total in sums.items():
-            vector = total.astype(np.float64) @ gram_vectors()
+            vector = total.astype(np.float64) @ grams
             yield pa.RecordBatch.from_pydict({
                 "lang": pa.array([lang] * DIMENSIONS, pa.string()), "at": pa.array(np.arange(DIMENSIONS, dtype=np.int32)),
                 "value": pa.array(vector.astype(np.int64))})
@@ -115,7 +118,7 @@ class Identifier:
     """Names the language of texts by the learned prototypes."""
 
     def __init__(self, prototypes: dict[str, np.ndarray]):
-        self.names = sorted(prototypes)
+        self.names, self.grams = sorted(prototypes), gram_vectors()
         self.vectors = np.array([prototypes[n] for n in self.names], np.float32).reshape(-1, DIMENSIONS)
 
     def __call__(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
@@ -125,7 +128,7 @@ class Identifier:
             return langs, scores
         held = [t or "" for t in texts]
         for a, b in slices([len(t) for t in held]):
-            for first, vectors in profiles(held[a:b]):
+            for first, vectors in profiles(held[a:b], self.grams):
                 norms = np.linalg.norm(vectors, axis=1)
                 cosines = vectors @ self.vectors.T / np.maximum(norms, 1e-9)[:, None]
                 best = cosines.argmax(axis=1)
