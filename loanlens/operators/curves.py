@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.functions.columns import col, is_positive
-from loanlens.operators.ordering import bounds_from, range_bounds_agg, running_totals
+from loanlens.operators.ordering import range_bounds, range_count, running_totals
 from loanlens.session import materialize
 
 
@@ -43,15 +43,12 @@ def score_points(df: DataFrame, score: str, label: str, groups: Sequence[str] =
 
 
 def summarize(points: DataFrame) -> tuple[int, int, list[float]]:
-    """(positives, negatives, score range bounds) in one pass; fails when a class is absent."""
-    row = points.agg(
-        F.sum("pos").alias("p"), F.sum("neg").alias("n"), range_bounds_agg("threshold").alias("q"),
-        F.count(F.lit(1)).alias("points"),
-    ).first()
+    """(positives, negatives, score range bounds); fails when a class is absent."""
+    row = points.agg(F.sum("pos").alias("p"), F.sum("neg").alias("n"), F.count(F.lit(1)).alias("points")).first()
     p, n = int(row["p"] or 0), int(row["n"] or 0)
     if p == 0 or n == 0:
         raise MissingClassError(f"both classes are needed: {p} positives, {n} negatives")
-    return p, n, bounds_from(row["q"], rows=row["points"])
+    return p, n, range_bounds(points, "threshold", range_count(row["points"]))
 
 
 def class_counts(points: DataFrame) -> tuple[int, int]:

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from loanlens.session import materialize
 
-DEFAULT_BUCKETS = 64
 # Ranges grow with the data: about this many rows per range, up to MAX_RANGES ranges.
 ROWS_PER_RANGE = 1_000_000
 MAX_RANGES = 4096
@@ -26,32 +25,19 @@ MAX_RANGES = 4096
 CHUNK = 64
 
 
-def range_bounds_agg(key: str, buckets: int = MAX_RANGES) -> Column:
-    """An aggregate giving the approximate quantiles that cut ``key`` into ranges."""
-    probs = [i / buckets for i in range(1, max(buckets, 2))]
-    # One array literal, not thousands of literal expressions: keeps code generation small.
-    return F.percentile_approx(F.col(key).cast("double"), F.lit(probs), 10_000)
-
-
-def bounds_from(values, rows: int | None = None, buckets: int | None = None) -> list[float]:
-    """Range bounds from quantiles at 1/MAX_RANGES steps, keeping as many ranges as
-    the row count calls for (``buckets`` overrides the choice)."""
-    values = list(values or [])
-    if not values:
-        return []
-    wanted = buckets or max(DEFAULT_BUCKETS, min(MAX_RANGES, -(-(rows or 0) // ROWS_PER_RANGE)))
-    step = max(1, (len(values) + 1) // max(wanted, 1))
-    picked = values[step - 1::step]
-    return sorted({float(v) for v in picked if v is not None})
+def range_count(rows: int) -> int:
+    """How many ranges that many rows call for."""
+    return max(1, min(MAX_RANGES, -(-rows // ROWS_PER_RANGE)))
 
 
-def _range_bounds(df: DataFrame, key: str, buckets: int | None) -> list[float]:
-    if buckets is not None and buckets <= 1:
-        return []
-    row = df.agg(range_bounds_agg(key).alias("q"), F.count(F.lit(1)).alias("n")).first()
-    if row is None:
+def range_bounds(df: DataFrame, key: str, ranges: int) -> list[float]:
+    """Approximate quantiles of ``key`` that cut it into ``ranges``; none for a single range."""
+    if ranges <= 1:
         return []
-    return bounds_from(row["q"], rows=row["n"], buckets=buckets)
+    # One array literal, not thousands of literal expressions: keeps code generation small.
+    probs = F.lit([i / ranges for i in range(1, ranges)])
+    values = df.agg(F.percentile_approx(F.col(key).cast("double"), probs, 10_000)).first()[0]
+    return sorted({float(v) for v in values or []})
 
 
 def _range_index(key: str, bounds: Sequence[float]) -> Column:
@@ -90,30 +76,30 @@ def running_totals(
 
     ``key`` must be a non-null number. Group keys may be null (null is a group).
     Without a tiebreak, rows fall into ranges of the key (ties always share a range);
-    ``bounds`` may carry range bounds already computed with :func:`range_bounds_agg`,
-    and the caller then passes rows that are already materialized. With a tiebreak,
+    ``bounds`` may carry bounds already computed with :func:`range_bounds`. With a tiebreak,
     Spark's range partitioner cuts the whole order, so even a key value shared by
     most rows spreads over many ranges.
     """
     key_order = F.desc(key) if descending else F.asc(key)
-    if tiebreak:
-        src = df if materialized else materialize(df)
-        parts = buckets or max(1, min(MAX_RANGES, -(-src.count() // ROWS_PER_RANGE)))
-        if parts == 1:
-            # Small enough for one range: no cut needed.
-            ranged = src.withColumn("_range", F.lit(0))
-        else:
-            cut = src.repartitionByRange(parts, *[F.asc_nulls_first(g) for g in groups], key_order, *tiebreak)
-            # The partition id is the range; materializing fixes it for every later read.
-            ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
+    src = df if materialized else materialize(df)  # read by the passes below
+    if bounds is None or tiebreak:
+        ranges = buckets or range_count(src.count())
+    if tiebreak and ranges > 1:
+        cut = src.repartitionByRange(ranges, *[F.asc_nulls_first(g) for g in groups], key_order, *tiebreak)
+        # The partition id is the range; materializing fixes it for every later read.
+        ranged = materialize(cut.withColumn("_range", F.spark_partition_id()))
         range_order = F.asc("_range")
     else:
-        if not materialized and bounds is None:
-            # The rows feed the bounds pass and both branches below: read them once.
-            df = materialize(df)
-        if bounds is None:
-            bounds = _range_bounds(df, key, buckets)
-        ranged = df.withColumn("_range", _range_index(key, bounds))
+        if tiebreak:
+            bounds = []
+        elif bounds is None:
+            bounds = range_bounds(src, key, ranges)
+        if not bounds:
+            # Small enough for one range: nothing to cut or to offset.
+            order = Window.partitionBy(*groups).orderBy(key_order, *tiebreak).rowsBetween(
+                Window.unboundedPreceding, Window.currentRow)
+            return src.select("*", *[F.sum(v).over(order).alias(f"{prefix}{v}") for v in values])
+        ranged = src.withColumn("_range", _range_index(key, bounds))
         range_order = F.desc("_range") if descending else F.asc("_range")
     within = (
         Window.partitionBy(*groups, "_range")

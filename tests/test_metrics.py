@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from loanlens.operators import curves
+from loanlens.operators import curves, ordering
 from loanlens.operators import features as feats
 from loanlens.plans import modeling as M
 from tests.compare import assert_same_rows, duckdb_rows
@@ -143,3 +143,14 @@ def test_undersample_keeps_minority_and_is_repeatable(spark, sf001):
     assert kept.where("is_default = 1").count() == m
     majority_kept = kept.where("is_default <> 1").count()
     assert abs(majority_kept - m) <= 0.05 * m
+
+
+def test_scores_cut_into_many_ranges_give_the_same_figures(spark, odd, monkeypatch):
+    loans = spark.read.parquet(f"{odd}/loan_records.parquet")
+    whole = curves.summarize_scores(loans, "interest", "is_default")
+    segments = sorted(map(str, curves.segment_auc(loans, "interest", "is_default", "class").collect()))
+    monkeypatch.setattr(ordering, "ROWS_PER_RANGE", 20)
+    cut = curves.summarize_scores(loans, "interest", "is_default")
+    assert (cut.auc, cut.best_f_measure, cut.best_threshold) == pytest.approx(
+        (whole.auc, whole.best_f_measure, whole.best_threshold), rel=1e-12)
+    assert sorted(map(str, curves.segment_auc(loans, "interest", "is_default", "class").collect())) == segments
