@@ -22,6 +22,8 @@ BINS = 1024
 # Queries per pass, held by the driver and by every task.
 QUERY_BLOCK = 1024
 CELLS = 4_000_000
+# Scores beyond this count as this: the search needs differences of two scores to fit 64 bits.
+LIMIT = (1 << 62) - 4096
 RESULT_SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -29,11 +31,12 @@ def whole_vectors(vectors: DataFrame) -> DataFrame:
     """(vec_id, values) with each component x as floor(1024 * x).
 
     Left out are rows whose id or vector is null, and vectors with a null, infinite or NaN component.
+    Components too large for 64 bits take the largest value that fits.
     """
     x = F.col("embedding").cast("array<double>")
     bad = F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
     return vectors.where(F.col("vec_id").isNotNull() & x.isNotNull() & ~bad).select(
-        F.col("vec_id").cast("long"), F.transform(x, lambda v: F.floor(v * SCALE)).alias("values"))
+        F.col("vec_id").cast("long"), F.transform(x, lambda v: F.greatest(F.floor(v * SCALE), F.lit(1 - (1 << 63)))).alias("values"))
 
 
 class QueryBlock:
@@ -68,6 +71,10 @@ class QueryBlock:
                     # Doubles hold whole numbers below 2**53 exactly and multiply much faster.
                     kind = np.float64 if bound < 1 << 53 else np.int64
                     scores = (matrix.astype(kind) @ values.T.astype(kind)).astype(np.int64)
+                    if bound > LIMIT:
+                        # Whole numbers wrap around, which is harmless as long as the sum itself fits.
+                        rough = matrix.astype(np.float64) @ values.T.astype(np.float64)
+                        scores = np.where(np.abs(rough) < LIMIT, scores.clip(-LIMIT, LIMIT), np.where(rough > 0, LIMIT, -LIMIT))
                     yield queries, ids[own], scores, self.ids[queries][:, None] != ids[own][None]
 
 
@@ -88,7 +95,7 @@ def _histogram(candidates: DataFrame, block: QueryBlock, low: np.ndarray, high:
 
 def kth_scores(candidates: DataFrame, block: QueryBlock, k: int, largest: int) -> np.ndarray:
     """Each query's k-th best score, or a value below all scores if it has fewer candidates."""
-    reach = np.array([int(n) * largest for n in block.norms], np.int64)
+    reach = np.array([min(int(n) * largest, LIMIT) for n in block.norms], np.int64)
     low, high, width = -reach, reach + 1, (2 * reach + BINS) // BINS
     wanted, short = np.full(len(reach), k), np.zeros(len(reach), bool)
     while True:
@@ -130,6 +137,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
 
     ``vectors`` has vec_id and embedding; only vectors of the query's length are compared, and rows
     with the query's own id are not. Queries are taken in blocks, so any number of them is served.
+    Scores are exact up to ``LIMIT`` and end there.
     """
     spark = vectors.sparkSession
     rows = whole_vectors(vectors)

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import functions as F
 
 from loanlens.llm import top_scores
-from loanlens.llm.top_scores import top_k
+from loanlens.llm.top_scores import LIMIT, top_k
 
 
 def brute_force(rows, k):
@@ -42,3 +42,16 @@ def test_fewer_rows_than_asked_for(spark):
     assert sorted(map(tuple, top_k(df, F.col("vec_id") == 0).collect())) == [(0, 1, 1, 2 << 20), (0, 2, 2, -3 << 20)]
     assert top_k(df.limit(0), F.col("vec_id") == 0).count() == 0
     assert top_k(df.where("vec_id = 0"), F.col("vec_id") == 0).count() == 0
+
+
+def test_huge_components_leave_other_scores_exact(spark):
+    vectors = {0: [1.0, 0.0], 1: [2.0, 1.0], 2: [0.0, 1e14], 3: [-3.0, 1e300], 4: [0.5, -1e300], 100: [0.0, 1e12]}
+    frame = spark.createDataFrame(list(vectors.items()), "vec_id long, embedding array<double>")
+    whole = {i: [max(min(math.floor(1024 * x), 2**63 - 1), 1 - 2**63) for x in v] for i, v in vectors.items()}
+    wanted = set()
+    for q in (0, 100):
+        scores = {i: sum(a * b for a, b in zip(whole[q], v)) for i, v in whole.items() if i != q}
+        scores = {i: max(min(s, LIMIT), -LIMIT) for i, s in scores.items()}
+        best = sorted(scores, key=lambda i: (-scores[i], i))[:3]
+        wanted |= {(q, rank, i, scores[i]) for rank, i in enumerate(best, 1)}
+    assert {tuple(r) for r in top_k(frame, F.col("vec_id") % 100 == 0, 3).collect()} == wanted
