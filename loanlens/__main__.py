@@ -9,6 +9,8 @@ Jobs:
   long_tenure IN OUT             user_id,censor_status,work_year CSV
   csv_amount_histogram IN OUT    histogram of raw export files by field position
   loan_csv_ingest LINES LOANS QUARANTINE
+  export_reports FOLDER OUT      all reports of a folder of CSV export files, plain or compressed
+  expected_loss RECORDS APPLICATIONS OUT [RATES]
   default_model IN [MODEL]       fit, print the training report, optionally save
   default_scoring RECORDS APPLICATIONS SCORES [MODEL]
   upsert_outcomes REPORTS TABLE
@@ -30,9 +32,10 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from loanlens.operators.model import DefaultRiskModel
-from loanlens.plans import jobs
+from loanlens.plans import expected_loss, export_reports, jobs
 from loanlens.streaming import feeds
 
 PATH_JOBS = {
@@ -44,6 +47,8 @@ PATH_JOBS = {
     "long_tenure": jobs.long_tenure_job,
     "csv_amount_histogram": jobs.csv_amount_histogram_job,
     "loan_csv_ingest": jobs.loan_csv_ingest_job,
+    "export_reports": export_reports.export_folder_job,
+    "expected_loss": expected_loss.expected_loss_job,
     "default_scoring": jobs.default_scoring_job,
     "upsert_outcomes": jobs.upsert_outcomes,
     "merge_loans": jobs.merge_loans,
@@ -66,7 +71,7 @@ def main(argv: list[str]) -> int:
         print("objective history:", report.model.objective_history)
         print(f"areaUnderROC={report.auc} maxFMeasure={report.best_f_measure} bestThreshold={report.best_threshold}")
         report.coefficients.show(30, truncate=False)
-        report.roc.orderBy("tpr", "fpr").show(truncate=False)
+        report.thresholds.orderBy(F.desc("best"), "tpr", "fpr").show(truncate=False)
         return 0
     if name == "stream_default_scoring":
         model_dir, *paths = args

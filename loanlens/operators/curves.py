@@ -164,6 +164,23 @@ def f_measure_curve(df: DataFrame, score: str, label: str) -> DataFrame:
     return cum.select("threshold", _f_measure(p, n).alias("f_measure"))
 
 
+def threshold_report(df: DataFrame, score: str, label: str) -> DataFrame:
+    """ROC point and F-measure at every distinct score, and whether it is the best threshold.
+
+    Best is the highest F-measure, at the highest threshold among exact ties. The ROC origin has
+    neither threshold nor F-measure. ``df`` isn't read again once this returns.
+    """
+    points = score_points(df, score, label)
+    p, n, bounds = summarize(points)
+    curve = cumulative_points(points, bounds=bounds).select(
+        "threshold", (F.col("cum_neg") / F.lit(float(n))).alias("fpr"), (F.col("cum_pos") / F.lit(float(p))).alias("tpr"),
+        _f_measure(p, n).alias("f_measure"))
+    best = curve.agg(F.max(F.struct("f_measure", "threshold")).alias("best")).first()["best"]["threshold"]
+    origin = df.sparkSession.createDataFrame(
+        [(None, 0.0, 0.0, None, False)], "threshold double, fpr double, tpr double, f_measure double, best boolean")
+    return curve.withColumn("best", F.col("threshold") == F.lit(best)).unionByName(origin)
+
+
 def best_threshold(curve: DataFrame) -> DataFrame:
     """The largest f_measure and its threshold; the highest threshold among exact ties."""
     return curve.orderBy(F.desc("f_measure"), F.desc("threshold")).limit(1).select("threshold", "f_measure")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from loanlens.operators import curves
 from loanlens.operators import model as mdl
-from loanlens.operators.distributions import token_counts
 from loanlens.plans import ingest, loan_book, modeling, reports
+from loanlens.session import materialize
 from loanlens.sources.keyed_tables import read_latest, write_version
 from loanlens.sources.loan_csv import read_loans
 from loanlens.sources.sinks import write_headerless_csv, write_histogram_text, write_ranking_text
@@ -25,10 +25,15 @@ def industry_ranking_job(spark: SparkSession, input_path: str, output_path: str)
     write_ranking_text(reports.rank_industries(read_loans(spark, input_path)), output_path)
 
 
-def token_counts_job(spark: SparkSession, input_path: str, output_path: str) -> None:
-    """token<TAB>occurrences lines of the text files at ``input_path``, largest first across the part files."""
-    counts = token_counts(spark.read.text(input_path), "value").orderBy(F.desc("occurrences"), "token")
-    counts.select(F.concat_ws("\t", "token", "occurrences")).write.mode("errorifexists").text(output_path)
+def token_counts_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
+    """token<TAB>occurrences lines of the text files at ``input_path``, in ranking order across the part files.
+
+    Returns the ranking: token, occurrences, position.
+    """
+    ranking = materialize(reports.rank_tokens(spark.read.text(input_path), "value"))
+    lines = ranking.orderBy("position").select(F.concat_ws("\t", "token", "occurrences"))
+    lines.write.mode("errorifexists").text(output_path)
+    return ranking
 
 
 def amount_histogram_job(spark: SparkSession, input_path: str, output_path: str) -> None:
@@ -72,7 +77,7 @@ class TrainingReport:
     model: mdl.DefaultRiskModel
     coefficients: DataFrame
     objective_history: DataFrame
-    roc: DataFrame
+    thresholds: DataFrame
     auc: float
     best_f_measure: float
     best_threshold: float
@@ -87,9 +92,7 @@ def default_model_job(spark: SparkSession, input_path: str, model_path: str | No
     """
     model, prepared = mdl.fit_default_model(read_loans(spark, input_path), keep_prepared=True)
     try:
-        scored = mdl.training_scores(model, prepared)
-        roc = curves.roc_curve(scored, "score", mdl.LABEL).persist()
-        roc.count()
+        thresholds = curves.threshold_report(mdl.training_scores(model, prepared), "score", mdl.LABEL)
         auc, best_f, best_t = modeling.training_report(model, prepared)
     finally:
         prepared.rows.unpersist()
@@ -98,7 +101,7 @@ def default_model_job(spark: SparkSession, input_path: str, model_path: str | No
     )
     if model_path:
         model.save(model_path)
-    return TrainingReport(model, model.coefficient_rows(spark), history, roc, auc, best_f, best_t)
+    return TrainingReport(model, model.coefficient_rows(spark), history, thresholds, auc, best_f, best_t)
 
 
 def default_scoring_job(spark: SparkSession, records_path: str, applications_path: str, scores_path: str,

@@ -235,6 +235,15 @@ def model_training_summary(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def model_threshold_report(spark: SparkSession, root: str) -> DataFrame:
+    """ROC point and F-measure at every threshold of the model's scores on its training rows."""
+    model, prepared = mdl.fit_default_model(loan_records(spark, root), keep_prepared=True)
+    try:
+        return curves.threshold_report(mdl.training_scores(model, prepared), "score", LABEL)
+    finally:
+        prepared.release()
+
+
 def regularization_path(spark: SparkSession, root: str, reg_params=REGULARIZATION_PATH) -> DataFrame:
     """Refit at each penalty on the same prepared rows (prepared once, persisted)."""
     prepared = mdl.prepare(loan_records(spark, root))

@@ -70,6 +70,12 @@ GROUP BY token
 """
 
 
+def rank_tokens(df: DataFrame, text: str) -> DataFrame:
+    """Occurrences of each token with 1-based positions, most frequent first, ties by token."""
+    ranked = rank_by_count(token_counts(df, text), "token", "occurrences")
+    return ranked.select("token", "occurrences", F.col("position").cast("long").alias("position"))
+
+
 def distinct_industries(spark: SparkSession, root: str) -> DataFrame:
     """The distinct industry values, null included once if present."""
     return loan_records(spark, root).select("industry").distinct()
@@ -421,7 +427,7 @@ def segment_default_rates(spark: SparkSession, root: str) -> DataFrame:
     labelled = loan_records(spark, root).where(F.col("is_default").isNotNull())
     value_of = {
         "year_of_loan": F.col("year_of_loan").cast("string"),
-        "work_year_number": first_digit_run("work_year").try_cast("decimal(38,0)").cast("string"),
+        "work_year_number": F.regexp_replace(first_digit_run("work_year"), "^0+([0-9])", "$1"),
     }
     pairs = F.array(*[
         F.struct(F.lit(d).alias("dimension"), value_of.get(d, F.col(d)).cast("string").alias("value"))
@@ -444,7 +450,7 @@ pairs AS (
   UNION ALL SELECT 'industry', industry, is_default FROM labelled
   UNION ALL SELECT 'year_of_loan', CAST(year_of_loan AS VARCHAR), is_default FROM labelled
   UNION ALL SELECT 'work_year_number',
-     CAST(TRY_CAST(NULLIF(regexp_extract(work_year, '[0-9]+', 0), '') AS HUGEINT) AS VARCHAR), is_default
+     regexp_replace(NULLIF(regexp_extract(work_year, '[0-9]+', 0), ''), '^0+([0-9])', '\\1'), is_default
      FROM labelled
 )
 SELECT dimension, value, count(*) AS loans, count(*) FILTER (WHERE is_default = 1) AS defaults,

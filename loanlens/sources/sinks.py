@@ -4,10 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def claim_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path`` for a job with several outputs; fails when it already exists."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(folder):
+        raise FileExistsError(path)
+    fs.mkdirs(folder)
+
+
 def write_ranking_text(ranking: DataFrame, path: str, key: str = "industry", count: str = "loans",
                        order: str = "position") -> None:
     """One text file of ``key<TAB>count`` lines in ranking order; null keys as empty text.

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -102,16 +103,37 @@ def _run(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-def run_keyed_aggregate(updates: DataFrame, table: str, checkpoint: str, once: bool = True) -> StreamingQuery:
-    """Run a streaming aggregation in update mode into a batch-partitioned changelog."""
-    writer = (
+class FeedStopped(Exception):
+    """Ends a run that was asked to stop after some batches."""
+
+
+def run_keyed_aggregate(updates: DataFrame, table: str, checkpoint: str, batches: int | None = None) -> None:
+    """Run a streaming aggregation in update mode into a batch-partitioned changelog.
+
+    The run ends when all available rows are processed, or after ``batches`` batches. The batch it is
+    stopped at has written nothing and isn't committed, so the next run starts with it. Spark logs such a
+    stop as the error that ended the query.
+    """
+    written = []
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        if len(written) == batches:
+            raise FeedStopped
+        write_batch_partition(batch, batch_id, table)
+        written.append(batch_id)
+
+    query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, batch_id: write_batch_partition(batch, batch_id, table))
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
     )
-    if once:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    try:
+        query.awaitTermination()
+    except StreamingQueryException as error:
+        if FeedStopped.__name__ not in str(error):
+            raise
 
 
 # ---------------------------------------------------------------- running counts
@@ -134,7 +156,7 @@ def amount_histogram_updates(loans: DataFrame, width: int = HISTOGRAM_WIDTH) ->
 def run_industry_counts(spark: SparkSession, source: str, table: str, checkpoint: str,
                         files_per_trigger: int | None = None) -> None:
     stream = stream_parquet(spark, source, files_per_trigger)
-    _run(run_keyed_aggregate(industry_count_updates(stream), table, checkpoint))
+    run_keyed_aggregate(industry_count_updates(stream), table, checkpoint)
 
 
 def industry_counts_table(spark: SparkSession, table: str) -> DataFrame:
@@ -149,15 +171,31 @@ def streaming_industry_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_amount_histogram(spark: SparkSession, source: str, table: str, checkpoint: str,
-                         files_per_trigger: int | None = None) -> None:
+                         files_per_trigger: int | None = None, batches: int | None = None) -> None:
     stream = stream_parquet(spark, source, files_per_trigger)
-    _run(run_keyed_aggregate(amount_histogram_updates(stream), table, checkpoint))
+    run_keyed_aggregate(amount_histogram_updates(stream), table, checkpoint, batches)
 
 
-def amount_histogram_table(spark: SparkSession, table: str) -> DataFrame:
-    return latest_per_key(read_changelog(spark, table, "lo long, hi long, loans long"), ["lo"]).select(
-        "lo", "hi", "loans"
-    )
+def amount_histogram_table(spark: SparkSession, table: str, last_batch: int | None = None) -> DataFrame:
+    """The current histogram, or the one that stood after ``last_batch``."""
+    changes = read_changelog(spark, table, "lo long, hi long, loans long")
+    if last_batch is not None:
+        changes = changes.where(F.col("batch_id") <= last_batch)
+    return latest_per_key(changes, ["lo"]).select("lo", "hi", "loans")
+
+
+def restarted_amount_histogram(spark: SparkSession, source: str, batches: int, files_per_trigger: int = 1) -> DataFrame:
+    """Keep the histogram of ``source``, stop after ``batches`` batches, restart from the checkpoint and
+    finish: lo, hi, loans, and loans_at_stop, what the table held when the first run had stopped."""
+    base = fresh_folder(spark, "restarted_histogram")
+    table, checkpoint = f"{base}/table", f"{base}/checkpoint"
+    run_amount_histogram(spark, source, table, checkpoint, files_per_trigger, batches)
+    last = read_changelog(spark, table, "lo long, hi long, loans long").agg(F.max("batch_id")).first()[0]
+    run_amount_histogram(spark, source, table, checkpoint, files_per_trigger)
+    # Without any change before the stop, the table was empty then.
+    stopped = amount_histogram_table(spark, table, -1 if last is None else last)
+    return amount_histogram_table(spark, table).join(
+        stopped.select("lo", F.col("loans").alias("loans_at_stop")), "lo", "left").fillna(0, ["loans_at_stop"])
 
 
 def streaming_amount_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -203,7 +241,7 @@ def issue_month_updates(loans: DataFrame) -> DataFrame:
 def run_issue_month_totals(spark: SparkSession, source: str, table: str, checkpoint: str,
                            files_per_trigger: int | None = None) -> None:
     stream = stream_parquet(spark, source, files_per_trigger)
-    _run(run_keyed_aggregate(issue_month_updates(stream), table, checkpoint))
+    run_keyed_aggregate(issue_month_updates(stream), table, checkpoint)
 
 
 def issue_months_table(spark: SparkSession, table: str, delay: str = ISSUE_MONTH_WATERMARK) -> DataFrame:
@@ -235,7 +273,7 @@ def outcome_updates(reports: DataFrame) -> DataFrame:
 def run_current_outcomes(spark: SparkSession, source: str, table: str, checkpoint: str,
                          files_per_trigger: int | None = None) -> None:
     stream = stream_parquet(spark, source, files_per_trigger)
-    _run(run_keyed_aggregate(outcome_updates(stream), table, checkpoint))
+    run_keyed_aggregate(outcome_updates(stream), table, checkpoint)
 
 
 def current_outcomes_table(spark: SparkSession, table: str) -> DataFrame:

@@ -35,8 +35,11 @@ def test_industry_ranking_text(spark, sf001, scratch):
 def test_token_counts_of_text_files(spark, scratch):
     source, out = os.path.join(scratch, "words"), os.path.join(scratch, "tokens")
     spark.createDataFrame([("b a  b",), ("",), ("c\ta b",)], "value string").write.text(source)
-    jobs.token_counts_job(spark, source, out)
+    ranking = jobs.token_counts_job(spark, source, out)
     assert _lines(out) == ["b\t3", "a\t2", "c\t1"]
+    assert sorted(map(tuple, ranking.collect())) == [("a", 2, 2), ("b", 3, 1), ("c", 1, 3)]
+    with pytest.raises(Exception, match="already exists"):
+        jobs.token_counts_job(spark, source, out)
 
 
 def test_csv_loads_from_folders_and_compressed_files(spark, sf001, scratch):
@@ -143,7 +146,9 @@ def test_model_job_reports(spark, sf0001):
     report = jobs.default_model_job(spark, f"{sf0001}/loan_records.parquet")
     assert report.coefficients.count() == 27
     assert report.objective_history.count() == len(report.model.objective_history) >= 1
-    roc = report.roc.where("threshold IS NOT NULL").orderBy("threshold").first()
+    assert [(r.threshold, r.f_measure) for r in report.thresholds.where("best").collect()] == [
+        (report.best_threshold, report.best_f_measure)]
+    roc = report.thresholds.where("threshold IS NOT NULL").orderBy("threshold").first()
     assert (roc.fpr, roc.tpr) == (1.0, 1.0)
     assert 0.0 <= report.auc <= 1.0
 

@@ -161,3 +161,12 @@ def test_approximate_profile_close_to_exact(spark, sf001):
         assert (r.records, r.nulls, r.nans, r.min_value, r.max_value) == \
             (e.records, e.nulls, e.nans, e.min_value, e.max_value)
         assert abs(r.distinct_values - e.distinct_values) <= max(1, 0.1 * e.distinct_values)
+
+
+def test_segment_of_a_very_long_tenure_number(spark, odd, scratch):
+    # Made up for the test: a tenure of 45 digits behind two zeros, and one of zeros only.
+    row = spark.read.parquet(f"{odd}/loan_records.parquet").where("is_default IS NOT NULL").limit(1)
+    rows = row.withColumn("work_year", F.explode(F.array(F.lit("00" + "9" * 45 + " years"), F.lit("000"))))
+    rows.write.parquet(f"{scratch}/loan_records.parquet")
+    found = R.segment_default_rates(spark, scratch).where("dimension = 'work_year_number'").collect()
+    assert sorted(r.value for r in found) == ["0", "9" * 45]

@@ -57,6 +57,16 @@ def test_amount_histogram_stream(spark, odd, scratch):
     assert _rows(feeds.amount_histogram_table(spark, table), cols) == _rows(reports.amount_histogram(spark, odd), cols)
 
 
+def test_amount_histogram_stops_and_restarts(spark, odd, scratch):
+    src = os.path.join(scratch, "src")
+    _split(spark, f"{odd}/loan_records.parquet", src, 4, ["received_at"])
+    rows = feeds.restarted_amount_histogram(spark, src, 2).collect()
+    want = {r.lo: (r.hi, r.loans) for r in reports.amount_histogram(spark, odd).collect()}
+    assert {r.lo: (r.hi, r.loans) for r in rows} == want
+    assert all(0 <= r.loans_at_stop <= r.loans for r in rows)
+    assert 0 < sum(r.loans_at_stop for r in rows) < sum(r.loans for r in rows)
+
+
 def test_current_outcomes_stream(spark, odd, scratch):
     src = os.path.join(scratch, "src")
     _split(spark, f"{odd}/application_outcomes.parquet", src, 4, ["observed_at"])
