@@ -51,8 +51,8 @@ def reduce_texts(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes[kept], np.bincount(owner[kept], minlength=len(texts)), kept - (np.cumsum(sizes) - sizes)[owner[kept]]
 
 
-def banded_distance(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[int, int]:
-    """(fewest edits that turn ``item`` into a stretch of ``text``, where the stretch ends).
+def banded_costs(item: np.ndarray, text: np.ndarray, low: int, high: int) -> tuple[np.ndarray, np.ndarray]:
+    """(fewest edits that turn ``item`` into a stretch of ``text``, where the stretch ends), for every diagonal it may end on.
 
     The stretch starts on a diagonal from ``low`` to ``high`` and the alignment stays on them.
     """
@@ -66,8 +66,7 @@ def banded_distance(item: np.ndarray, text: np.ndarray, low: int, high: int) ->
         gap = np.append(cost[1:], len(item)) + 1
         cost = np.minimum(cost + ~same, gap)
         cost = np.minimum.accumulate(cost - steps) + steps
-    best = int(cost.argmin())
-    return int(cost[best]), int(diagonals[best]) + len(item)
+    return cost, diagonals + len(item)
 
 
 class Benchmark:
@@ -86,15 +85,22 @@ class Benchmark:
         if held:
             flat = np.concatenate(self.texts).astype(np.uint64)
             grams, starts = hash_windows(flat, self.sizes, GRAM)
-            order = np.argsort(grams, kind="stable")
             item = np.searchsorted(np.cumsum(self.sizes), starts, side="right")
-            self.item, self.place = item[order], (starts - (np.cumsum(self.sizes) - self.sizes)[item])[order]
-            self.grams, self.first, self.count = np.unique(grams[order], return_index=True, return_counts=True)
+            place = starts - (np.cumsum(self.sizes) - self.sizes)[item]
+            order = np.lexsort((place, item, grams))
+            grams, item, place = grams[order], item[order], place[order]
+            # One entry for each q-gram of an item, with the first and the last place where it has it.
+            new = np.append(True, (grams[1:] != grams[:-1]) | (item[1:] != item[:-1]))
+            self.item, self.low, self.high = item[new], place[new], place[np.append(new[1:], True)]
+            self.grams, self.first, self.count = np.unique(grams[new], return_index=True, return_counts=True)
             self.seen = np.zeros(1 << FILTER_BITS, bool)
             self.seen[self.grams >> np.uint64(64 - FILTER_BITS)] = True
 
     def leaks(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
-        """(index of the text, index of the item, start, end, edits) of every passage found."""
+        """(index of the text, index of the item, start, end, edits) of every passage found.
+
+        Copies of an item that overlap or adjoin are one passage.
+        """
         if not self.texts:
             return
         flat, sizes, places = reduce_texts(texts)
@@ -103,34 +109,47 @@ class Benchmark:
         at = np.minimum(np.searchsorted(self.grams, grams[likely]), len(self.grams) - 1)
         hit = self.grams[at] == grams[likely]
         at, starts = at[hit], starts[likely[hit]]
+        if not len(at):
+            return
         found = ranges(self.first[at], self.count[at])
         item = self.item[found]
         ends = np.cumsum(sizes)
         owner = np.searchsorted(ends, starts, side="right")
         # Diagonals within the text, shifted to be positive.
-        diagonal = np.repeat(starts - (ends - sizes)[owner], self.count[at]) - self.place[found] + self.sizes[item]
-        owner = np.repeat(owner, self.count[at])
-        # Bands twice as wide as the budget, each overlapping the next by half.
+        place = np.repeat(starts - (ends - sizes)[owner], self.count[at]) + self.sizes[item]
+        pairs, pair = np.unique(np.repeat(owner, self.count[at]) * len(self.texts) + item, return_inverse=True)
+        # Band b holds two strips of diagonals, b - 1 and b, so that each band overlaps the next by half.
+        # A q-gram that the item repeats counts in all bands between its first and last diagonal: this
+        # may add regions to align but loses none, and repetitive texts take no longer than others.
         half = self.edits[item] + 1
-        keys = np.concatenate([np.stack([owner, item, (diagonal + s * half) // (2 * half) * 2 + s]) for s in (0, 1)], axis=1)
-        order = np.lexsort(keys[::-1])
-        keys = keys[:, order]
-        new = np.ones(keys.shape[1], bool)
-        new[1:] = (keys[:, 1:] != keys[:, :-1]).any(axis=0)
-        first = np.flatnonzero(new)
-        enough = np.diff(np.append(first, keys.shape[1])) >= self.least[keys[1, first]] if len(first) else first
-        known: set[tuple[int, int, int]] = set()
-        for o, i, band in keys[:, first[enough]].T.tolist():
-            half, size, edits = int(self.edits[i]) + 1, int(self.sizes[i]), int(self.edits[i])
-            low = (band // 2) * 2 * half - (band % 2) * half - size
-            begin = int(ends[o] - sizes[o])
-            text = flat[begin + max(0, low - edits):min(int(ends[o]), begin + low + 2 * half + size + edits)]
-            shift = max(0, low - edits)
-            distance, end = banded_distance(self.texts[i], text, low - edits - shift, low + 2 * half + edits - shift)
-            end = min(end + shift, int(sizes[o]))
-            if distance <= edits and (o, i, end) not in known:
-                known.add((o, i, end))
-                yield o, i, int(places[begin + max(0, end - size)]), int(places[begin + end - 1]) + 1, distance
+        first, last = (place - self.high[found]) // half, (place - self.low[found]) // half + 2
+        span = int(last.max()) + 1
+        keys, at_key = np.unique(np.concatenate([pair * span + first, pair * span + last]), return_inverse=True)
+        shared = np.cumsum(np.bincount(at_key[:len(first)], minlength=len(keys)) - np.bincount(at_key[len(first):], minlength=len(keys)))
+        enough = shared >= self.least[pairs[keys // span] % len(self.texts)]
+        # Regions of neighbouring bands with enough shared q-grams; those whose alignments would meet are one.
+        opened = np.flatnonzero(enough & ~np.append(False, enough[:-1]))
+        closed = np.flatnonzero(~enough & np.append(False, enough[:-1]))
+        begin, stop = keys[opened], keys[closed]
+        apart = (begin[1:] // span != begin[:-1] // span) | (begin[1:] - stop[:-1] >= 3)
+        begin, stop = begin[np.append(True, apart)[:len(begin)]], stop[np.append(apart, True)[:len(stop)]]
+        for low, high in zip(begin.tolist(), stop.tolist()):
+            o, i = divmod(int(pairs[low // span]), len(self.texts))
+            yield from self._align(flat[ends[o] - sizes[o]:ends[o]], places[ends[o] - sizes[o]:ends[o]], o, i, low % span, high % span)
+
+    def _align(self, text: np.ndarray, places: np.ndarray, o: int, i: int, first: int, stop: int) -> Iterator[tuple[int, int, int, int, int]]:
+        """Passages of item ``i`` in a reduced text whose diagonals lie in the bands ``first`` to ``stop - 1``."""
+        size, edits = int(self.sizes[i]), int(self.edits[i])
+        low, high = (first - 1) * (edits + 1) - size - edits, stop * (edits + 1) - size + edits
+        shift = max(0, low)
+        costs, ends = banded_costs(self.texts[i], text[shift:max(0, high + size)], low - shift, high - shift)
+        near = np.flatnonzero(costs <= edits)
+        for part in np.split(near, np.flatnonzero(np.diff(near) > size) + 1) if len(near) else ():
+            best = part[costs[part] == costs[part].min()]
+            # Ties within the budget are the same copy; further apart, they are copies that overlap.
+            last = best[-1] if best[-1] - best[0] > edits else best[0]
+            start, end = (min(int(ends[k]) + shift, len(text)) for k in (best[0], last))
+            yield o, i, int(places[max(0, start - size)]), int(places[end - 1]) + 1, int(costs[best[0]])
 
 
 def benchmark_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int | None, str]]]:

@@ -1,11 +1,12 @@
 """Benchmark passages: planted copies are found within the edit budget, and nothing else."""
 
 import random
+import time
 
 import numpy as np
 
 from loanlens.llm import decontaminate
-from loanlens.llm.decontaminate import Benchmark, banded_distance, find_leaks, reduce_texts, without_leaks
+from loanlens.llm.decontaminate import Benchmark, banded_costs, find_leaks, reduce_texts, without_leaks
 
 
 def plain_distance(item, text):
@@ -34,13 +35,13 @@ def sentence(rng, n):
     return " ".join("".join(rng.choices("aeinrst", k=rng.randint(2, 9))) for _ in range(n))
 
 
-def test_banded_distance_equals_the_full_table():
+def test_banded_costs_equal_the_full_table():
     rng = random.Random(1)
     for _ in range(150):
         item = "".join(rng.choices("abcd", k=rng.randint(1, 30)))
         text = "".join(rng.choices("abcd", k=rng.randint(0, 12))) + edit(rng, item, rng.randint(0, 3)) + "ab"
-        distance, _ = banded_distance(np.array([*map(ord, item)]), np.array([*map(ord, text)]), -len(item), len(text))
-        assert distance == plain_distance(item, text)
+        costs, _ = banded_costs(np.array([*map(ord, item)]), np.array([*map(ord, text)]), -len(item), len(text))
+        assert costs.min() == plain_distance(item, text)
 
 
 def test_finds_what_the_full_table_finds():
@@ -58,6 +59,17 @@ def test_finds_what_the_full_table_finds():
     assert found == wanted and len(wanted) > 25
 
 
+def test_repetitive_texts_are_one_passage_and_take_seconds():
+    index = Benchmark([(0, "ha " * 100), (1, "a passage that is only here once")])
+    text = "Well: " + "ha " * 330_000 + "and a passage that is only here once."
+    begun = time.monotonic()
+    found = sorted(index.leaks([text, "ha " * 90]))
+    assert time.monotonic() - begun < 30
+    first, second = found
+    assert first == (0, 0, 6, 6 + 3 * 330_000 - 1, 0)
+    assert second[:2] == (0, 1) and text[second[2]:second[3]] == "a passage that is only here once"
+
+
 def test_rows_and_blocks(spark, monkeypatch):
     monkeypatch.setattr(decontaminate, "BLOCK_CHARS", 60)
     passage = "The quick brown fox jumps over the lazy dog, and then it sleeps."
