@@ -49,6 +49,31 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return f"{storage_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+class WorkTables:
+    """Tables that a run writes for its own later steps, in a new folder of the shared storage.
+
+    Each can be dropped once nothing reads it any more. Only tables written through the same object
+    are ever dropped.
+    """
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._folder = spark, fresh_folder(spark, name)
+        self._written: set[str] = set()
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as a new table and read it from there."""
+        path = f"{self._folder}/{name}"
+        df.write.mode("errorifexists").parquet(path)
+        self._written.add(name)
+        return self._spark.read.parquet(path)
+
+    def drop(self, name: str) -> None:
+        """Delete the files of a table that this object wrote; any other name is an error."""
+        self._written.remove(name)
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{name}")
+        path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def local_session(cores: int = 8, app: str = "loanlens") -> SparkSession:
     """A local-mode session with the settings the jobs are tuned for."""
     return (

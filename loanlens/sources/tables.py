@@ -9,6 +9,7 @@ LOAN_UPDATES = "loan_updates"
 LOAN_CSV_LINES = "loan_csv_lines"
 LOAN_APPLICATIONS = "loan_applications"
 APPLICATION_OUTCOMES = "application_outcomes"
+RUN_FOLDERS = "run_folders"
 
 
 def table_path(root: str, name: str) -> str:
@@ -38,3 +39,7 @@ def loan_applications(spark: SparkSession, root: str) -> DataFrame:
 
 def application_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, APPLICATION_OUTCOMES)
+
+
+def run_folders(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, RUN_FOLDERS)

@@ -7,7 +7,8 @@ import math
 
 import duckdb
 
-TABLES = ("loan_records", "loan_updates", "loan_csv_lines", "loan_applications", "application_outcomes")
+TABLES = ("loan_records", "loan_updates", "loan_csv_lines", "loan_applications", "application_outcomes",
+          "run_folders")
 
 
 def duckdb_rows(root: str, sql: str):

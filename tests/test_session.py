@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from loanlens.session import fresh_folder, materialize, storage_root
+import os
+
+import pytest
+
+from loanlens.session import WorkTables, fresh_folder, materialize, storage_root
 
 
 def test_storage_root_is_the_configured_checkpoint_folder(spark):
@@ -17,3 +21,21 @@ def test_materialize_keeps_rows_and_cuts_lineage(spark):
     kept = materialize(df)
     assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, df.collect()))
     assert "Exchange" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
+def test_work_tables_drop_only_what_they_wrote(spark):
+    tables, others = WorkTables(spark, "work"), WorkTables(spark, "work")
+    first = tables.write(spark.range(5), "first")
+    second = tables.write(first.selectExpr("id * 2 AS id"), "second")
+    kept = others.write(spark.range(3), "first")
+    path = first.inputFiles()[0].removeprefix("file://")
+    assert os.path.exists(path)
+    tables.drop("first")
+    assert not os.path.exists(os.path.dirname(path))
+    assert second.count() == 5 and kept.count() == 3
+    for name in ("first", "third", "../work", ""):
+        with pytest.raises(KeyError):
+            tables.drop(name)
+    with pytest.raises(Exception, match="already exists|PATH_ALREADY_EXISTS"):
+        tables.write(spark.range(1), "second")
+    assert second.count() == 5
