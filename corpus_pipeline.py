@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, folder of the tables) and returns a DataFrame. Its result is written to
 shared storage as Parquet and read again as the next stage's ``docs``, so a lost executor never sends
-the work back beyond the stage before. All stages but the last return the columns of ``documents``.
+the work back beyond the stage before, and the stage's own input is dropped. All stages but the last
+return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanlens.llm import decontaminate, language, near_copies, pieces, secret_scan
-from loanlens.session import fresh_folder
+from loanlens.session import WorkTables, fresh_folder
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -53,8 +54,10 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 def run(spark: SparkSession, root: str) -> DataFrame:
     """Apply all stages to the ``documents`` table under ``root``."""
     docs = spark.read.parquet(f"{root.rstrip('/')}/documents.parquet")
-    folder = fresh_folder(spark, "corpus")
+    tables, before = WorkTables(spark, "corpus"), None
     for name, stage in STAGES:
-        stage(spark, docs, root).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = tables.write(stage(spark, docs, root), name)
+        if before:
+            tables.drop(before)
+        before = name
     return docs
