@@ -15,8 +15,9 @@ from pyspark.sql.types import StructType
 
 import loanlens
 
-# Characters handled at once: bounds the numpy arrays a task holds, whatever the batch size.
-SLICE_CHARS = 2_000_000
+# Characters handled at once: bounds the numpy arrays a task holds, whatever the batch size. Arrays of this
+# size also stay near the processor: larger ones take more time for each character.
+SLICE_CHARS = 500_000
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
