@@ -39,8 +39,8 @@ def attach_history(applications: DataFrame, records: DataFrame) -> DataFrame:
     Columns: loan_id, user_id, earlier_loans, earlier_defaults. Records received at the same time or
     later don't count; unknown borrowers get zeros.
     """
-    users = applications.select("user_id").distinct()
-    changes = history_changes(records.join(users, "user_id", "left_semi"))
+    # Records of other borrowers stay in: to filter them by borrower would gather each account in one task.
+    changes = history_changes(records)
     questions = applications.select("user_id", F.unix_micros("received_at").alias("at"), F.lit(0).alias("loans"),
                                     F.lit(0).alias("defaults"), "loan_id")
     # At equal times the application comes first, so it doesn't see those changes.

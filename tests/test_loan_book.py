@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanlens.plans import borrowers, jobs, loan_book
 from loanlens.sources.keyed_tables import read_latest
@@ -52,6 +54,21 @@ def test_merging_again_in_parts_or_reversed_changes_nothing(spark, sf0001, scrat
     assert {tuple(map(str, r)) for r in read_latest(spark, f"{scratch}/reversed").collect()} == wanted
 
 
+def test_history_never_gathers_an_account_in_one_task(spark, monkeypatch):
+    plans = []
+    monkeypatch.setattr(borrowers, "running_totals", lambda rows, *_, **__: plans.append(rows) or rows.withColumns(
+        {"cum_loans": F.lit(0), "cum_defaults": F.lit(0)}))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.createDataFrame([(1, 7, time(1), 0)], "loan_id long, user_id long, received_at timestamp, is_default int")
+        borrowers.attach_history(rows, rows)
+        plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "hashpartitioning(user_id" in plan and not re.search(r"hashpartitioning\(user_id#\d+L?, \d+\)", plan)
+
+
 def test_history_counts_only_what_was_known(spark):
     records = [(7, 1, time(1), 0), (7, 1, time(3), 1), (7, 1, time(5), None), (7, 1, time(7), 0), (7, 2, time(4), None),
                (7, 3, time(6), 1), (7, 3, time(6), 0), (8, 4, time(1), 1)]
