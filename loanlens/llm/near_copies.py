@@ -1,15 +1,18 @@
 """Group near-duplicate documents by weighted min-wise sampling.
 
-A document is its set of five-word shingles, weighted by term frequency and inverse document
-frequency. Consistent weighted sampling draws samples from the set so that two documents
-agree on a sample with the probability of their weighted Jaccard similarity. Documents that agree on
-a whole band of samples are candidates; their exact similarity decides, and linked documents form
-classes. Exact copies are grouped by content first, so only different texts are compared.
+A document is its set of five-word shingles. Two weightings are used side by side: term frequency
+alone, and term frequency times the inverse document frequency of every shingle. Consistent weighted
+sampling draws samples from the set so that two documents agree on a sample with the probability of
+their weighted Jaccard similarity. Documents that agree on a whole band of samples are candidates;
+their similarity over all shingles decides, by the weighting under which they are closer. So texts that
+differ in widespread passages only are linked, and a large group of near copies holds together although
+the text it shares is widespread. Linked documents form classes. Exact copies are grouped by content
+first, so only different texts are compared.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -23,18 +26,17 @@ from loanlens.session import fresh_folder, materialize
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# Two documents at the threshold share a band with probability 0.9998.
+# Two documents at the threshold share a band of a weighting with probability 0.9998.
 BANDS, ROWS = 16, 4
 SAMPLES = BANDS * ROWS
-# Shingles in at least this share of all documents weigh less, by their inverse document frequency;
-# all rarer ones weigh 1. A smaller share would take weight from the text that a large group of
-# near copies has in common, and so split the group.
-FREQUENT = 0.5
+# Sampling rounds the logarithm of a weight to a multiple of STEP, at most LEVELS of them from 0.
+STEP, LEVELS = 0.1, 40
 # In buckets of more members, each is compared with the bucket's hubs instead of with every other.
 PAIRED_MEMBERS = 12
 HUBS = 16
-# Counters that tell rare shingles from common ones, shared by all shingles of the same remainder.
-SLOTS = 1 << 20
+# Counters of the documents that hold a shingle, shared by all shingles of the same remainder, and how many are sent at once.
+SLOTS = 1 << 21
+PIECE = 1 << 14
 # Documents that a shingle's holders meet in one group of a join; more are spread over several.
 MET_AT_ONCE = 256
 
@@ -72,101 +74,107 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch.slice(a, b - a), texts[a:b]
 
 
-def frequent_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles in at least FREQUENT of all documents, and their weights ln(N/df) / ln(1/FREQUENT).
+def slot_counts(held: DataFrame, slots: Callable[[pa.RecordBatch], Iterator[np.ndarray]]) -> np.ndarray:
+    """How many sets hold a shingle of each slot; ``slots`` gives those of a batch, one for each distinct shingle of a set."""
 
-    A first pass finds candidates that are frequent within parts of the corpus, which must then
-    hold half the share overall: no frequent shingle is missed, and their number is bounded by the
-    mean length of a document over that share. A second pass counts the candidates exactly.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(SLOTS, np.uint32)
+        for batch in batches:
+            for found in slots(batch):
+                np.add.at(counts, found, 1)
+        pieces = counts.reshape(-1, PIECE)
+        used = np.flatnonzero(pieces.any(axis=1))
+        yield pa.RecordBatch.from_pydict({"piece": used.astype(np.int32), "counts": pa.array([pieces[i].tobytes() for i in used], pa.binary())})
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.zeros(PIECE, np.int64)
+        for batch in rows.to_batches():
+            for counts in batch.column(1):
+                total += np.frombuffer(counts.as_py(), np.uint32)
+        return pa.table({"piece": rows["piece"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+
+    found = map_batches(held, count, "piece int, counts binary").groupBy("piece").applyInArrow(add, "piece int, counts binary").toArrow()
+    result = np.zeros((SLOTS // PIECE, PIECE), np.int64)
+    for piece, counts in zip(found["piece"].to_pylist(), found["counts"].to_pylist()):
+        result[piece] = np.frombuffer(counts, np.int64)
+    return result.reshape(-1)
+
+
+def document_frequencies(docs: DataFrame) -> np.ndarray:
+    """In how many documents the shingles of each slot occur, at least 1.
+
+    A shingle's count includes the others of its slot. What these add on average is taken off again, so
+    that in a large corpus the rare ones still differ from those in many documents.
     """
-    total = docs.count()
-
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in _texts(batches):
-            values, n = np.unique(shingles(texts)[0], return_counts=True)
-            often = n >= max(2, FREQUENT / 2 * len(texts))
-            yield pa.RecordBatch.from_pydict({"shingle": values[often].view(np.int64), "n": n[often]})
-
-    columns = "shingle long, n long"
-    texts_only = docs.select("text")
-    sums = map_batches(texts_only, local, columns).groupBy("shingle").agg(F.sum("n").alias("n"))
-    rows = sums.where(F.col("n") >= max(2, FREQUENT / 2 * total)).select("shingle").collect()
-    likely = np.sort(np.array([r[0] for r in rows], np.int64).view(np.uint64))
-    if not len(likely):
-        return likely, np.empty(0)
-
-    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(len(likely), np.int64)
-        for _, texts in _texts(batches):
-            values = shingles(texts)[0]
-            at = np.minimum(np.searchsorted(likely, values), len(likely) - 1)
-            counts += np.bincount(at[likely[at] == values], minlength=len(likely))
-        yield pa.RecordBatch.from_pydict({"shingle": likely.view(np.int64), "n": counts})
-
-    rows = map_batches(texts_only, exact, columns).groupBy("shingle").agg(F.sum("n").alias("n")).collect()
-    found = sorted((r["shingle"] % (1 << 64), r["n"]) for r in rows if r["n"] >= max(2, FREQUENT * total))
-    df = np.array([n for _, n in found], float)
-    # A shingle of every document keeps a little weight, so no text is left without any.
-    return np.array([s for s, _ in found], np.uint64), np.maximum(np.log(total / np.maximum(df, 1)) / -np.log(FREQUENT), 0.01)
-
-
-def weights(values: np.ndarray, counts: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """Weight of each shingle: (1 + ln count) times its inverse document frequency."""
+
+    def slots(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for _, texts in _texts([batch]):
+            yield (shingles(texts)[0] >> np.uint64(32)) % np.uint64(SLOTS)
+
+    counts = slot_counts(docs.select("text"), slots)
+    return np.maximum(counts - counts.sum() // SLOTS, 1)
+
+
+def inverse_frequencies(docs: DataFrame) -> np.ndarray:
+    """Inverse document frequency of the shingles of each slot, as a share of that of a shingle in one document."""
+    total = max(docs.count(), 1)
+    return (np.log1p(total / document_frequencies(docs)) / np.log1p(total)).astype(np.float32)
+
+
+def weights(values: np.ndarray, counts: np.ndarray, idf: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """Weight of each shingle: (1 + ln count) times its factor in ``idf`` (shingles ascending, factors), or 1."""
     result = 1 + np.log(counts)
-    keys, idf = frequent
+    keys, factors = idf
     if len(keys):
         at = np.minimum(np.searchsorted(keys, values), len(keys) - 1)
-        result *= np.where(keys[at] == values, idf[at], 1)
+        result *= np.where(keys[at] == values, factors[at], 1)
     return result
 
 
 @lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, ...]:
-    """A pool of the random variables of weighted sampling: r, ln c, beta, and the keys at weight 1."""
+def _draws() -> np.ndarray:
+    """Random draws of weighted sampling for every rounded weight, 65,536 each.
+
+    The upper half of a draw is its key, the smallest of which is the sample; the lower half goes into the sample's name.
+    """
     rng = np.random.default_rng(5)
     r, c, beta = rng.gamma(2, 1, 1 << 16), np.log(rng.gamma(2, 1, 1 << 16)), rng.random(1 << 16)
-    return r, c, beta, _key(c + r * beta - r)
-
-
-def _key(log_a: np.ndarray) -> np.ndarray:
-    """Numbers in the order of ``log_a``, in the upper half of a word."""
-    return np.exp(log_a).astype(np.float32).view(np.uint32).astype(np.uint64) << np.uint64(32)
+    draws = np.empty((2 * LEVELS + 1, 1 << 16), np.uint64)
+    for row, level in zip(draws, range(-LEVELS, LEVELS + 1)):
+        t = np.floor(STEP * level / r + beta)
+        key = np.exp(c - r * (t - beta) - r).astype(np.float32).view(np.uint32).astype(np.uint64)
+        row[:] = key << np.uint64(32) | t.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B1) & np.uint64(0xFFFFFFFF)
+    return draws.reshape(-1)
 
 
 def samples(values: np.ndarray, weight: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """SAMPLES consistent weighted samples of each set; set i begins at starts[i]."""
-    r, c, beta, unit = _draws()
-    low = np.uint64(0xFFFFFFFF)
-    other = np.flatnonzero(weight != 1)
-    log_w = np.log(weight[other])
+    draws = _draws()
+    level = np.clip(np.rint(np.log(weight) / STEP), -LEVELS, LEVELS).astype(np.int64) + LEVELS << 16
     out = np.empty((len(starts), SAMPLES), np.uint64)
     for k in range(SAMPLES):
         h = values * (mix(np.array([k + 1], np.uint64))[0] | np.uint64(1))
-        pick = (h >> np.uint64(48)).astype(np.int64)
-        name = (h >> np.uint64(16)) & low
-        key = unit[pick]
-        if len(other):
-            p = pick[other]
-            t = np.floor(log_w / r[p] + beta[p])
-            key[other] = _key(c[p] - r[p] * (t - beta[p]) - r[p])
-            name[other] ^= t.astype(np.int64).view(np.uint64) * np.uint64(0x9E3779B1) & low
-        out[:, k] = np.minimum.reduceat(key | name, starts)
+        name = (h >> np.uint64(16)) & np.uint64(0xFFFFFFFF)
+        drawn = draws.take(level | (h >> np.uint64(48)).view(np.int64), mode="clip")  # all are within bounds
+        out[:, k] = np.minimum.reduceat(drawn ^ name, starts)
     return out
 
 
-def sign(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """Content digest and band hashes of every document; without words it has no bands."""
+def sign(docs: DataFrame, idf: np.ndarray) -> DataFrame:
+    """Content digest and band hashes of every document, BANDS for each weighting; without words it has no bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in _texts(batches):
             values, counts, sizes = shingles(texts)
-            bands = np.empty((0, BANDS), np.uint64)
+            bands = np.empty((0, 2 * BANDS), np.uint64)
             if len(values):
                 starts = (np.cumsum(sizes) - sizes)[sizes > 0]
-                drawn = samples(values, weights(values, counts, frequent), starts).reshape(-1, BANDS, ROWS)
-                factors = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)).reshape(BANDS, ROWS) | np.uint64(1)
+                plain = 1 + np.log(counts)
+                rare = plain * idf[(values >> np.uint64(32)) % np.uint64(SLOTS)]
+                drawn = np.concatenate([samples(values, w, starts) for w in (plain, rare)], axis=1).reshape(-1, 2 * BANDS, ROWS)
+                factors = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64)).reshape(2 * BANDS, ROWS) | np.uint64(1)
                 bands = mix((mix(drawn) * factors).sum(axis=2, dtype=np.uint64))
-            offsets = np.concatenate([[0], np.cumsum((sizes > 0) * BANDS)]).astype(np.int32)
+            offsets = np.concatenate([[0], np.cumsum((sizes > 0) * 2 * BANDS)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0), part.column(1), pa.ListArray.from_arrays(offsets, bands.reshape(-1).view(np.int64))],
                 names=["doc_id", "content", "bands"])
@@ -206,13 +214,13 @@ def candidate_pairs(crowded: DataFrame) -> DataFrame:
     return paired.union(linked).distinct()
 
 
-def weighted_jaccard(a: np.ndarray, b: np.ndarray, frequent: tuple[np.ndarray, np.ndarray]) -> float:
+def weighted_jaccard(a: np.ndarray, b: np.ndarray, idf: tuple[np.ndarray, np.ndarray]) -> float:
     """Similarity of two lists of shingles, each repeated as often as it occurs."""
     values, place = np.unique(np.concatenate([a, b]), return_inverse=True)
     sides = []
     for own in (place[:len(a)], place[len(a):]):
         n = np.bincount(own, minlength=len(values))
-        sides.append(np.where(n > 0, weights(values, np.maximum(n, 1), frequent), 0))
+        sides.append(np.where(n > 0, weights(values, np.maximum(n, 1), idf), 0))
     return float(np.minimum(*sides).sum() / max(np.maximum(*sides).sum(), 1e-12))
 
 
@@ -236,14 +244,22 @@ def shingle_sets(docs: DataFrame, pairs: DataFrame) -> DataFrame:
     return docs.sparkSession.read.parquet(folder)
 
 
-def compared(sets: DataFrame, pairs: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """``pairs`` (a, b) with their weighted Jaccard similarity."""
-    keys, idf = frequent[0] >> np.uint64(32), frequent[1]
+def similarity(a: np.ndarray, b: np.ndarray, idf: np.ndarray) -> float:
+    """Similarity by term frequency or, where that is below SIMILARITY, with ``idf`` (by slot) if this is more."""
+    plain = weighted_jaccard(a, b, (a[:0], idf[:0]))
+    if plain >= SIMILARITY:
+        return plain
+    keys = np.union1d(a, b)
+    return max(plain, weighted_jaccard(a, b, (keys, idf[keys % SLOTS])))
+
+
+def compared(sets: DataFrame, pairs: DataFrame, idf: np.ndarray) -> DataFrame:
+    """``pairs`` (a, b) with their similarity."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = [weighted_jaccard(np.frombuffer(x.as_py(), "<u4").astype(np.uint64), np.frombuffer(y.as_py(), "<u4").astype(np.uint64),
-                                        (keys, idf)) for x, y in zip(batch.column(2), batch.column(3))]
+            similar = [similarity(np.frombuffer(x.as_py(), "<u4"), np.frombuffer(y.as_py(), "<u4"), idf)
+                       for x, y in zip(batch.column(2), batch.column(3))]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(similar, pa.float64())], names=["a", "b", "similarity"])
 
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
@@ -273,50 +289,37 @@ def components(links: DataFrame) -> DataFrame:
         state = now
 
 
-def slot_counts(sets: DataFrame) -> np.ndarray:
-    """How often the shingles of each slot occur in ``sets``, each set counting its distinct ones."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            held = [np.unique(np.frombuffer(x.as_py(), "<u4")) for x in batch.column(0)]
-            slots, n = np.unique(np.concatenate([np.empty(0, np.uint32), *held]) % SLOTS, return_counts=True)
-            yield pa.RecordBatch.from_pydict({"slot": slots.astype(np.int32), "n": n})
-
-    found = map_batches(sets.select("shingles"), count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros(SLOTS, np.int64)
-    counts[found["slot"].to_numpy()] = found["n"].to_numpy()
-    return counts
-
-
-def rare_shingles(sets: DataFrame, frequent: tuple[np.ndarray, np.ndarray]) -> DataFrame:
-    """(doc_id, shingle, before, total): the shingles that could be the first a near copy has in common.
+def rare_shingles(sets: DataFrame, idf: np.ndarray) -> DataFrame:
+    """(doc_id, shingle, before, total, idf_before, idf_total): shingles that could be the first a near copy has in common.
 
     All sets are put in one order, rare shingles first. ``before`` is the weight of a set's shingles
-    ahead of this one. Where it exceeds 1 - SIMILARITY of the total, too little is left to share.
+    ahead of this one. Where it exceeds 1 - SIMILARITY of the total by both weightings, too little is left to share.
     """
-    counts = slot_counts(sets)
-    keys, idf = frequent[0] >> np.uint64(32), frequent[1]
+    counts = slot_counts(sets.select("shingles"), lambda batch: (
+        np.unique(np.frombuffer(x.as_py(), "<u4")) % SLOTS for x in batch.column(0)))
+    columns = ("before", "total", "idf_before", "idf_total")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, held in zip(batch.column(0).to_pylist(), batch.column(1)):
                 values, n = np.unique(np.frombuffer(held.as_py(), "<u4"), return_counts=True)
-                often = counts[values % SLOTS]
-                order = np.lexsort((values, often))
-                weight = weights(values.astype(np.uint64), n, (keys, idf))[order]
-                before, total = np.cumsum(weight) - weight, weight.sum()
+                order = np.lexsort((values, counts[values % SLOTS]))
+                values, plain = values[order], 1 + np.log(n[order])
+                near, figures = np.zeros(len(values), bool), []
+                for weight in (plain, plain * idf[values % SLOTS]):
+                    before, total = np.cumsum(weight) - weight, weight.sum()
+                    near |= before <= (1 - SIMILARITY + 1e-6) * total
+                    figures += [before, np.full(len(values), total)]
                 # A shingle alone in its slot is in no other set.
-                kept = (before <= (1 - SIMILARITY + 1e-6) * total) & (often[order] > 1)
+                kept = near & (counts[values % SLOTS] > 1)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": np.full(kept.sum(), doc), "shingle": values[order][kept].astype(np.int64),
-                    "before": before[kept], "total": np.full(kept.sum(), total)})
+                    "doc_id": np.full(kept.sum(), doc), "shingle": values[kept].astype(np.int64),
+                    **{c: x[kept] for c, x in zip(columns, figures)}})
 
-    return map_batches(sets.select("doc_id", "shingles"), cut, "doc_id long, shingle long, before double, total double")
+    return map_batches(sets.select("doc_id", "shingles"), cut, "doc_id long, shingle long, " + ", ".join(f"{c} double" for c in columns))
 
 
-def settle_buckets(
-    crowded: DataFrame, first: DataFrame, roots: DataFrame, sets: DataFrame, frequent: tuple[np.ndarray, np.ndarray]
-) -> DataFrame:
+def settle_buckets(crowded: DataFrame, first: DataFrame, roots: DataFrame, sets: DataFrame, idf: np.ndarray) -> DataFrame:
     """``roots`` (node, root) after the links that the hubs of large buckets left unseen.
 
     A large bucket is open while its members lie in several components. Members of open buckets meet
@@ -328,7 +331,7 @@ def settle_buckets(
         "bucket", "doc_id", F.coalesce("root", "doc_id").alias("root"))
     still_open = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
     involved = materialize(placed.join(still_open, "bucket").select("doc_id", "root").distinct())
-    rare = materialize(rare_shingles(sets.join(involved, "doc_id", "left_semi"), frequent).join(involved, "doc_id"))
+    rare = materialize(rare_shingles(sets.join(involved, "doc_id", "left_semi"), idf).join(involved, "doc_id"))
 
     largest = (rare.groupBy("shingle", "root").agg(F.count(F.lit(1)).alias("n"))
                .groupBy("shingle").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
@@ -336,11 +339,13 @@ def settle_buckets(
     holders = rare.join(largest, "shingle")
     left = holders.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).alias("x")
     right = holders.where("root != main").withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts")).alias("y")
-    enough = f"least(x.total - x.before, y.total - y.before) >= {SIMILARITY / (1 + SIMILARITY) - 1e-6} * (x.total + y.total)"
-    met = left.join(right, F.expr(f"x.shingle = y.shingle AND x.part = y.part AND x.root != y.root AND {enough}"))
+    enough = " OR ".join(
+        f"least(x.{w}total - x.{w}before, y.{w}total - y.{w}before) >= {SIMILARITY / (1 + SIMILARITY) - 1e-6} * (x.{w}total + y.{w}total)"
+        for w in ("", "idf_"))
+    met = left.join(right, F.expr(f"x.shingle = y.shingle AND x.part = y.part AND x.root != y.root AND ({enough})"))
     pairs = materialize(met.select(F.least("x.doc_id", "y.doc_id").alias("a"), F.greatest("x.doc_id", "y.doc_id").alias("b"))
                         .distinct().join(first.select("a", "b"), ["a", "b"], "left_anti"))
-    near = materialize(compared(sets, pairs, frequent).where(F.col("similarity") >= SIMILARITY))
+    near = materialize(compared(sets, pairs, idf).where(F.col("similarity") >= SIMILARITY))
     return roots if near.isEmpty() else components(near.select("a", "b").union(roots))
 
 
@@ -352,9 +357,9 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     one document with several texts, and yield one row.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")).where("doc_id IS NOT NULL")
-    frequent = frequent_shingles(docs)
+    idf = inverse_frequencies(docs)
     folder = fresh_folder(docs.sparkSession, "signatures")
-    sign(docs, frequent).write.parquet(folder)
+    sign(docs, idf).write.parquet(folder)
     signed = docs.sparkSession.read.parquet(folder)
     worded = signed.where(F.size("bands") > 0)
     # Equal texts have equal bands, so any copy's bands serve for all.
@@ -364,10 +369,10 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     crowded = materialize(shared_buckets(distinct))
     pairs = materialize(candidate_pairs(crowded))
     sets = shingle_sets(docs, pairs)
-    first = materialize(compared(sets, pairs, frequent))
+    first = materialize(compared(sets, pairs, idf))
     near = first.where(F.col("similarity") >= SIMILARITY).select("a", "b")
     same = copies.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
-    roots = settle_buckets(crowded, first, components(near.union(same)), sets, frequent)
+    roots = settle_buckets(crowded, first, components(near.union(same)), sets, idf)
     ids = signed.select("doc_id").distinct()
     return ids.join(roots, ids["doc_id"] == roots["node"], "left").select(
         "doc_id", F.coalesce("root", "doc_id").alias("class_id"))

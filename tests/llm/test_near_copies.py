@@ -4,7 +4,9 @@ import random
 
 import numpy as np
 
-from loanlens.llm.near_copies import SAMPLES, duplicate_classes, keep_one_of_each, samples, shingles, weighted_jaccard
+from loanlens.llm.near_copies import (
+    SAMPLES, SLOTS, document_frequencies, duplicate_classes, keep_one_of_each, samples, shingles, weighted_jaccard,
+)
 from loanlens.llm.word_hashes import hash_windows, hash_words
 
 NONE = (np.empty(0, np.uint64), np.empty(0))
@@ -100,3 +102,20 @@ def test_one_document_of_each_class_stays(spark):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(
         [(1, text + " end", "b"), (None, text, "c"), (7, None, "d"), (8, "", None), (9, "other", "e")], key=str)
     assert keep_one_of_each(docs.limit(0)).count() == 0
+
+
+def test_widespread_passages_weigh_less(spark):
+    # Each article stands in two templates that half of all texts share: 0.6 similar by words, 0.84 if common ones weigh less.
+    rng = random.Random(8)
+    templates = [invented(rng, 60), invented(rng, 60)]
+    texts = [" ".join(template + article) for article in ([f"a{i}x{k}" for k in range(200)] for i in range(100)) for template in templates]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert dict(map(tuple, duplicate_classes(docs).collect())) == {i: i - i % 2 for i in range(200)}
+
+
+def test_every_shingle_has_its_document_frequency(spark):
+    texts = ["a b c d e f", "a b c d e x", "a b c d e f a b c d e", None, "y"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = document_frequencies(docs)
+    slots = [(shingles([t])[0] >> np.uint64(32)) % np.uint64(SLOTS) for t in ("a b c d e", "b c d e f", "b c d e x", "y")]
+    assert [found[s].tolist() for s in slots] == [[3], [2], [1], [1]]
