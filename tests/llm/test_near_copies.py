@@ -111,6 +111,7 @@ def test_widespread_passages_weigh_less(spark):
     texts = [" ".join(template + article) for article in ([f"a{i}x{k}" for k in range(200)] for i in range(100)) for template in templates]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert dict(map(tuple, duplicate_classes(docs).collect())) == {i: i - i % 2 for i in range(200)}
+    assert sorted(r["doc_id"] for r in keep_one_of_each(docs).collect()) == list(range(0, 200, 2))
 
 
 def test_every_shingle_has_its_document_frequency(spark):
