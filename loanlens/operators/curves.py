@@ -17,7 +17,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanlens.functions.columns import col, is_positive
+from loanlens.functions.columns import col, is_missing, is_positive
 from loanlens.operators.ordering import range_bounds, range_count, running_totals
 from loanlens.session import materialize
 
@@ -32,10 +32,11 @@ def usable_rows(df: DataFrame, score: str, label: str) -> DataFrame:
 
 def score_points(df: DataFrame, score: str, label: str, groups: Sequence[str] = ()) -> DataFrame:
     """One row per (group, distinct score): pos and neg row counts."""
-    rows = usable_rows(df, score, label).select(
-        *groups, F.col(score).cast("double").alias("threshold"), is_positive(label).alias("_positive")
-    )
-    points = rows.groupBy(*groups, "threshold").agg(
+    # Taken out of an array of one, a row's score is computed once. As a plain column its whole expression would be
+    # repeated in each condition on it, and a model's score then grows beyond what the JVM compiles.
+    point = F.struct(F.col(score).cast("double").alias("threshold"), is_positive(label).alias("_positive"))
+    rows = df.where(col(label).isNotNull()).select(*groups, F.inline(F.array(point)))
+    points = rows.where(~is_missing("threshold")).groupBy(*groups, "threshold").agg(
         F.count_if(F.col("_positive")).alias("pos"), F.count_if(~F.col("_positive")).alias("neg")
     )
     # One row per distinct score: small, and read by several passes below.

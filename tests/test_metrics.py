@@ -154,3 +154,16 @@ def test_scores_cut_into_many_ranges_give_the_same_figures(spark, odd, monkeypat
     assert (cut.auc, cut.best_f_measure, cut.best_threshold) == pytest.approx(
         (whole.auc, whole.best_f_measure, whole.best_threshold), rel=1e-12)
     assert sorted(map(str, curves.segment_auc(loans, "interest", "is_default", "class").collect())) == segments
+
+
+def test_each_score_is_computed_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def risk(n):
+        computed.add(1)
+        return None if n == 3 else float("nan") if n == 4 else n / 2.0
+
+    rows = spark.range(40).select(risk("id").alias("score"), (F.col("id") % 2).cast("int").alias("label"))
+    assert curves.summarize_scores(rows, "score", "label").positives == 19
+    assert computed.value == 40
