@@ -58,12 +58,18 @@ class FittedCandidate:
     codes_for_null: dict[str, int]
     fills: dict[str, float]
 
+    def inputs(self, loans: DataFrame) -> DataFrame:
+        """``loans`` with the learner's inputs as ``vec``."""
+        built = feats.apply_dictionary(feats.filled_features(loans, self.fills), self.dictionary, self.codes_for_null)
+        return built.select(*loans.columns, array_to_vector(F.array(*feats.feature_slots())).alias("vec"))
+
+    def with_score(self, inputs: DataFrame, name: str = "score") -> DataFrame:
+        """``inputs`` (with ``vec``) and the default probability of each as ``name``."""
+        return self.fitted.transform(inputs).select(*inputs.columns, vector_to_array("probability")[1].alias(name))
+
     def score(self, loans: DataFrame) -> DataFrame:
         """``loans`` with the default probability of each as ``score``."""
-        built = feats.apply_dictionary(feats.filled_features(loans, self.fills), self.dictionary, self.codes_for_null)
-        inputs = built.select(*loans.columns, array_to_vector(F.array(*feats.feature_slots())).alias("vec"))
-        scored = self.fitted.transform(inputs)
-        return scored.select(*loans.columns, vector_to_array("probability")[1].alias("score"))
+        return self.with_score(self.inputs(loans)).drop("vec")
 
     def save(self, path: str) -> None:
         spark = self.dictionary.sparkSession
@@ -97,11 +103,14 @@ def cross_validated_auc(loans: DataFrame, candidates: Sequence[Candidate] = CAND
     for fold in range(folds):
         prepared = mdl.prepare(loans.where(fold_of(folds=folds) != fold))
         try:
-            held_out = loans.where(fold_of(folds=folds) == fold)
-            for candidate in candidates:
-                scored = fit_candidate(candidate, prepared).score(held_out)
-                scored.select(F.lit(f"{fold} {candidate.name}").alias("run"), "score", mdl.LABEL).write.mode(
-                    "append").parquet(f"{folder}/scores")
+            fitted = [fit_candidate(candidate, prepared) for candidate in candidates]
+            # The candidates of a fold share their inputs, so these are built once for all.
+            scored = fitted[0].inputs(loans.where(fold_of(folds=folds) == fold)).select(mdl.LABEL, "vec")
+            for i, one in enumerate(fitted):
+                scored = one.with_score(scored, f"score_{i}")
+            runs = [F.struct(F.lit(f"{fold} {one.name}").alias("run"), F.col(f"score_{i}").alias("score"))
+                    for i, one in enumerate(fitted)]
+            scored.select(mdl.LABEL, F.inline(F.array(*runs))).write.mode("append").parquet(f"{folder}/scores")
         finally:
             prepared.release()
     # One row per fold and candidate.

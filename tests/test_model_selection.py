@@ -46,3 +46,12 @@ def test_held_out_loans_are_not_trained_on(spark, odd, monkeypatch):
         scored = model.score_features(model.features(loans.where(selection.fold_of() == fold)))
         area.append(curves.auc_value(scored, "score", "is_default"))
     assert areas["weak_penalty"] == pytest.approx(sum(area) / 3)
+
+
+def test_candidates_of_a_fold_share_the_held_out_inputs(spark, odd, monkeypatch):
+    built = []
+    apply = selection.feats.apply_dictionary
+    monkeypatch.setattr(selection.feats, "apply_dictionary", lambda *given: built.append(given) or apply(*given))
+    loans = loan_records(spark, odd).where("is_default IS NOT NULL")
+    areas = selection.cross_validated_auc(loans, selection.CANDIDATES[:2])
+    assert sorted(areas) == ["reference", "weak_penalty"] and len(built) == selection.FOLDS
